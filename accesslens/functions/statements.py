@@ -9,14 +9,21 @@ The rules are plain, case-sensitive text splitting with no SQL grammar:
 * col_name_list = items split on ``","``, each piece stripped of U+0000..U+0020.
 
 Splitting drops trailing empty pieces and keeps leading ones, and pieces count
-from 0. A NULL text or a missing piece makes the statement malformed. Spark's
-``split`` keeps trailing empty pieces, so each step first removes the trailing
-delimiters that would only produce them; the result is then identical.
+from 0, so piece 1 exists only when the delimiter occurs and some piece after
+it is non-empty. A NULL text or a missing piece makes the statement malformed.
 
 Everything is a built-in expression, so parsing runs in whole-stage codegen with
-no Python, and Spark's subexpression elimination evaluates each shared split once.
+no Python. The splits over the whole text are plain string searches (linear,
+no regex); regular expressions only touch the short select list and table
+name. Every intermediate value is computed unconditionally and the result is
+masked once at the end, so Spark's subexpression elimination evaluates each
+search once per row.
 """
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,17 +34,38 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _target(cmd: Column) -> Column:
-    return F.get(F.split(F.regexp_replace(cmd, r"(FROM )+\z", ""), "FROM "), 1)
+@dataclass(frozen=True)
+class _Piece:
+    """Piece 1 of a text split on a literal delimiter: its value and whether it exists."""
+
+    value: Column
+    exists: Column
+
+
+def _piece_one(text: Column, delim: str) -> _Piece:
+    pos = F.instr(text, delim)
+    rest = F.substr(text, pos + F.lit(len(delim)))
+    exists = (pos > 0) & (F.replace(rest, F.lit(delim), F.lit("")) != F.lit(""))
+    return _Piece(F.substring_index(rest, delim, 1), exists)
+
 
+@dataclass(frozen=True)
+class _Parts:
+    target: _Piece
+    db: Column
+    tab: _Piece
+    items: _Piece
 
-def _table_parts(cmd: Column) -> Column:
-    return F.split(F.regexp_replace(_target(cmd), r"\.+\z", ""), r"\.")
 
+def _parts(cmd: Column) -> _Parts:
+    target = _piece_one(cmd, "FROM ")
+    tab = _piece_one(target.value, ".")
+    items = _piece_one(F.substring_index(cmd, " FROM", 1), "SELECT ")
+    return _Parts(target, F.substring_index(target.value, ".", 1), tab, items)
 
-def _items(cmd: Column) -> Column:
-    head = F.get(F.split(cmd, " FROM"), 0)
-    return F.get(F.split(F.regexp_replace(head, r"(SELECT )+\z", ""), "SELECT "), 1)
+
+def _ok(cmd: Column, p: _Parts) -> Column:
+    return F.coalesce(cmd.isNotNull() & p.target.exists & p.tab.exists & p.items.exists, F.lit(False))
 
 
 def _split_items(items: Column) -> Column:
@@ -49,23 +77,30 @@ def _split_items(items: Column) -> Column:
     )
 
 
+def _tab_name(tab: Column) -> Column:
+    # Java-style '$' also matches before a final line break, so 't;\n' gives 't\n'.
+    return F.regexp_replace(tab, ";$", "")
+
+
 def table_ref(cmd) -> Column:
     """Struct ``(db_name, tab_name)`` read by the statement; fields NULL when malformed."""
     cmd = _col(cmd)
-    parts = _table_parts(cmd)
-    ok = ~malformed(cmd)
-    # Java-style '$' also matches before a final line break, so 't;\n' gives 't\n'.
-    tab = F.regexp_replace(F.get(parts, 1), ";$", "")
-    return F.struct(
-        F.when(ok, F.get(parts, 0)).alias("db_name"),
-        F.when(ok, tab).alias("tab_name"),
-    )
+    p = _parts(cmd)
+    ok = _ok(cmd, p)
+    return F.struct(F.when(ok, p.db).alias("db_name"), F.when(ok, _tab_name(p.tab.value)).alias("tab_name"))
 
 
 def column_refs(cmd) -> Column:
     """Select list of the statement in order, repeats kept; NULL when malformed."""
     cmd = _col(cmd)
-    return F.when(~malformed(cmd), _split_items(_items(cmd)))
+    p = _parts(cmd)
+    return F.when(_ok(cmd, p), _split_items(p.items.value))
+
+
+def malformed(cmd) -> Column:
+    """True when the statement cannot be read (never NULL)."""
+    cmd = _col(cmd)
+    return ~_ok(cmd, _parts(cmd))
 
 
 def malformed_reason(cmd) -> Column:
@@ -75,20 +110,15 @@ def malformed_reason(cmd) -> Column:
     in the target) or 'no_select_list' (no piece after 'SELECT ').
     """
     cmd = _col(cmd)
+    p = _parts(cmd)
     return (
         F.when(cmd.isNull(), F.lit("null_cmd"))
-        .when(_target(cmd).isNull(), F.lit("no_target"))
-        .when(F.get(_table_parts(cmd), 1).isNull(), F.lit("no_table"))
-        .when(_items(cmd).isNull(), F.lit("no_select_list"))
+        .when(~p.target.exists, F.lit("no_target"))
+        .when(~p.tab.exists, F.lit("no_table"))
+        .when(~p.items.exists, F.lit("no_select_list"))
     )
 
 
-def malformed(cmd) -> Column:
-    """True when the statement cannot be read (never NULL)."""
-    cmd = _col(cmd)
-    return cmd.isNull() | F.get(_table_parts(cmd), 1).isNull() | _items(cmd).isNull()
-
-
 def statement_refs(cmd, on_error: str = "null") -> Column:
     """Struct ``(db_name, tab_name, col_name_list, malformed)`` for a statement.
 
@@ -96,19 +126,17 @@ def statement_refs(cmd, on_error: str = "null") -> Column:
     ``on_error="fail"`` raises an error that shows the statement, failing the job.
     """
     cmd = _col(cmd)
-    ref = table_ref(cmd)
-    bad = malformed(cmd)
+    p = _parts(cmd)
+    ok = _ok(cmd, p)
     value = F.struct(
-        ref["db_name"].alias("db_name"),
-        ref["tab_name"].alias("tab_name"),
-        column_refs(cmd).alias("col_name_list"),
-        bad.alias("malformed"),
+        F.when(ok, p.db).alias("db_name"),
+        F.when(ok, _tab_name(p.tab.value)).alias("tab_name"),
+        F.when(ok, _split_items(p.items.value)).alias("col_name_list"),
+        (~ok).alias("malformed"),
     )
     if on_error == "null":
         return value
     if on_error == "fail":
-        message = F.concat(
-            F.lit("malformed statement: "), F.coalesce(cmd, F.lit("NULL"))
-        )
-        return F.when(bad, F.raise_error(message)).otherwise(value)
+        message = F.concat(F.lit("malformed statement: "), F.coalesce(cmd, F.lit("NULL")))
+        return F.when(ok, value).otherwise(F.raise_error(message))
     raise ValueError(f"on_error must be 'null' or 'fail', not {on_error!r}")

@@ -21,17 +21,44 @@ class MalformedStatementError(ValueError):
     """The log holds a statement that the text rules cannot read."""
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields fewer tasks.
+
+    A log held in a few large row groups scans as a few tasks, and the
+    per-row parsing is CPU work; a round-robin exchange lets every core take
+    part. A scan of many files is already wide and is left untouched.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parse_log(log: DataFrame, precision: str = "millis", on_error: str = "null") -> DataFrame:
-    """The log's six columns plus ``ts``, the statement references and ``node_id``."""
-    refs = log.withColumn("_refs", statement_refs("cmd", on_error=on_error))
-    return refs.select(
-        *LOG_COLUMNS,
+    """The log's six columns plus ``ts``, the statement references and ``node_id``.
+
+    The parsed values are computed in one projection, where shared splits
+    are evaluated once, and come out of a one-row ``inline``. Filters
+    that later jobs put on them (``ts IS NOT NULL``, ``node_id IS NOT
+    NULL``, ...) then stay above the parse instead of being pushed beneath
+    it, where they would run the whole parse a second time.
+    """
+    refs = statement_refs("cmd", on_error=on_error)
+    parsed = F.struct(
         parse_log_timestamp("timestamp", precision).alias("ts"),
-        F.col("_refs.db_name").alias("db_name"),
-        F.col("_refs.tab_name").alias("tab_name"),
-        F.col("_refs.col_name_list").alias("col_name_list"),
-        F.col("_refs.malformed").alias("malformed"),
-    ).withColumn("node_id", node_key("resp_h", "resp_p", "db_name", "tab_name"))
+        refs["db_name"].alias("db_name"),
+        refs["tab_name"].alias("tab_name"),
+        refs["col_name_list"].alias("col_name_list"),
+        refs["malformed"].alias("malformed"),
+    )
+    return (
+        spread(log.select(*LOG_COLUMNS))
+        .select(*LOG_COLUMNS, parsed.alias("_parsed"))
+        .select(*LOG_COLUMNS, F.inline(F.array("_parsed")))
+        .withColumn("node_id", node_key("resp_h", "resp_p", "db_name", "tab_name"))
+    )
 
 
 def access_events(log: DataFrame, precision: str = "millis", on_error: str = "null") -> DataFrame:

@@ -188,9 +188,14 @@ def _plan(df) -> str:
 def test_events_plan_is_one_stage_without_python(spark, sf001):
     df = event_ops.access_events(spark.read.parquet(f"{sf001}/query_log.parquet"))
     plan = _plan(df)
-    assert "Exchange" not in plan
+    # No shuffle by key; only a round-robin spread when the scan is narrower than the cores.
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
+    assert all("RoundRobinPartitioning" in line for line in plan.splitlines() if "Exchange" in line)
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert "WholeStageCodegen" in plan or "*(" in plan
+    df.write.format("noop").mode("overwrite").save()
+    df.collect()
+    final = _plan(df)
+    assert "isFinalPlan=true" in final and "*(" in final
 
 
 def test_statement_refs_scan_reads_only_cmd(spark, sf001):
