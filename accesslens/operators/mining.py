@@ -144,11 +144,7 @@ def similar_tables(snapshot: DataFrame, threshold: float = 0.9, min_columns: int
         "node_id", F.array_distinct(F.filter("col_name_list", lambda x: x.isNotNull())).alias("cols")
     ).where(F.size("cols") >= min_columns)
     # Repeated node keys form one set: the union of their lists.
-    sets = (
-        sets.select("node_id", F.explode("cols").alias("col"))
-        .distinct()
-        .cache()
-    )
+    sets = sets.select("node_id", F.explode("cols").alias("col")).distinct()
     freq = sets.groupBy("col").agg(F.count(F.lit(1)).alias("_f"))
     ordered = (
         sets.join(freq, "col")

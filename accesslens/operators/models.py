@@ -17,7 +17,7 @@ from accesslens.operators.coverage import catalog_columns
 
 
 def client_profile_clusters(
-    events: DataFrame, snapshot: DataFrame, k: int = 8, seed: int = 7, num_features: int = 1 << 18
+    events: DataFrame, snapshot: DataFrame, k: int = 8, seed: int = 7, num_features: int = 1 << 16
 ) -> DataFrame:
     """Cluster client hosts by the tables and catalogued columns they read.
 
@@ -26,7 +26,7 @@ def client_profile_clusters(
     catalogued column). Tokens are hashed into a sparse vector, weighted by
     TF-IDF, scaled to unit length and clustered with k-means, so clients
     running the same application land together. Returns ``orig_h, cluster,
-    n_events, n_nodes, n_columns``.
+    n_events, n_nodes, n_columns``. Needs the session's checkpoint folder.
     """
     rows = events.where(F.col("orig_h").isNotNull() & F.col("node_id").isNotNull())
     table_tokens = rows.select("orig_h", F.col("node_id").alias("token"))
@@ -52,9 +52,13 @@ def client_profile_clusters(
         .groupBy("orig_h")
         .agg(F.collect_list("token").alias("tokens"))
     )
+    bags = bags.checkpoint(eager=True)
     tf = HashingTF(inputCol="tokens", outputCol="_tf", numFeatures=num_features, binary=True).transform(bags)
     idf = IDF(inputCol="_tf", outputCol="_tfidf").fit(tf).transform(tf)
     features = Normalizer(inputCol="_tfidf", outputCol="features").transform(idf).select("orig_h", "features")
+    # One row per client: cut the lineage once so the k-means passes read the
+    # vectors instead of re-running the parse and joins behind them.
+    features = features.checkpoint(eager=True)
     n_clients = features.count()
     model = KMeans(k=max(1, min(k, n_clients)), seed=seed, featuresCol="features").fit(features)
     assigned = model.transform(features).select("orig_h", F.col("prediction").cast("int").alias("cluster"))
