@@ -1,16 +1,28 @@
 """Graph jobs over the bipartite access graph (clients — tables).
 
-Both jobs iterate DataFrame joins and aggregates until they converge. The
-working tables are cut from their lineage with reliable checkpoints in the
-session's checkpoint folder every round, so plans stay small and a lost
-executor only recomputes the current round.
+Both jobs iterate DataFrame joins and aggregates until they converge. Each
+round's small working table is kept in executor storage for the next round,
+and every few rounds it is written as a reliable checkpoint in the session's
+checkpoint folder, so plans stay short and a lost executor recomputes at most
+a few rounds.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Rounds between reliable checkpoints; rounds in between stay in executor storage.
+CHECKPOINT_EVERY = 5
+
+
+def _keep(df: DataFrame, round_no: int) -> DataFrame:
+    """Hold a round's table for the next round; cut its lineage every few rounds."""
+    if round_no % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
 
 def access_edges(events: DataFrame) -> DataFrame:
     """Distinct (client, node) pairs of events with both set."""
@@ -32,17 +44,18 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """
     edges = edges.checkpoint(eager=True)
     labels = edges.select("client").distinct().withColumn("label", F.col("client")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         node_labels = edges.join(labels, "client").groupBy("node").agg(F.min("label").alias("label"))
-        fresh = (
-            edges.join(node_labels, "node").groupBy("client").agg(F.min("label").alias("label"))
-        ).checkpoint(eager=True)
+        fresh = _keep(
+            edges.join(node_labels, "node").groupBy("client").agg(F.min("label").alias("label")), round_no
+        )
         changed = (
             fresh.join(labels.withColumnRenamed("label", "_old"), "client")
             .where(F.col("label") != F.col("_old"))
             .limit(1)
             .count()
         )
+        labels.unpersist()
         labels = fresh
         if changed == 0:
             break
@@ -66,7 +79,7 @@ def client_node_components(events: DataFrame) -> DataFrame:
 
 
 def node_coaccess_rank(
-    events: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rounds: int = 300
+    events: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rounds: int = 300
 ) -> DataFrame:
     """PageRank of nodes in the co-access graph, without building node pairs.
 
@@ -77,7 +90,8 @@ def node_coaccess_rank(
     r(b)/W(b) over c's nodes. Each round is therefore two aggregates over
     the (client, node) edges, linear in their number, however many nodes a
     client reads. Rank of nodes with W = 0 is spread evenly. Iterates to a
-    maximum relative change below ``tol``.
+    maximum relative change below ``tol``; the remaining error is at most
+    about ``tol / (1 - damping)`` relative.
     """
     edges = access_edges(events).checkpoint(eager=True)
     degree = edges.groupBy("client").agg(F.count(F.lit(1)).alias("_deg"))
@@ -99,11 +113,11 @@ def node_coaccess_rank(
     else:
         start = F.lit(1.0 / n)
     ranks = nodes.select("node", "_w", "_k", start.alias("rank")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    dangling = ranks.where(F.col("_w") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    for round_no in range(max_rounds):
         ranks = ranks.withColumn(
             "_c", F.when(F.col("_w") > 0, F.col("rank") / F.col("_w")).otherwise(F.lit(0.0))
         )
-        dangling = ranks.where(F.col("_w") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         per_client = edges.join(ranks.select("node", "_c"), "node").groupBy("client").agg(
             F.sum("_c").alias("_s")
         )
@@ -123,8 +137,13 @@ def node_coaccess_rank(
                 )
             ).alias("_new"),
         )
-        fresh = fresh.checkpoint(eager=True)
-        delta = fresh.agg(F.max(F.abs(F.col("_new") - F.col("rank")) / F.col("_new"))).first()[0]
+        fresh = _keep(fresh, round_no)
+        # One pass gives the change of this round and the dangling mass of the next.
+        delta, dangling = fresh.agg(
+            F.max(F.abs(F.col("_new") - F.col("rank")) / F.col("_new")),
+            F.coalesce(F.sum(F.when(F.col("_w") == 0, F.col("_new"))), F.lit(0.0)),
+        ).first()
+        ranks.unpersist()
         ranks = fresh.select("node", "_w", "_k", F.col("_new").alias("rank"))
         if delta is None or delta < tol:
             break

@@ -3,9 +3,9 @@
 A plain ``Window.partitionBy(key).orderBy(ts)`` puts every row of a key into one
 task. Here a key's timeline is cut into short time buckets instead: the
 ordered work runs per (key, bucket), and only one summary row per (key,
-bucket) is ordered per key to carry the previous bucket's last time and the
-last session start across bucket edges. The number of rows ordered in one task
-is then bounded by the bucket width, not by the key's total volume.
+bucket) is ordered per key, to carry the previous bucket's last time and the
+last session start across bucket edges. The rows one task orders are then
+bounded by the bucket width, not by the key's total volume.
 """
 
 from __future__ import annotations
@@ -14,57 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def session_starts(
-    df: DataFrame, key: str, ts: str, gap_seconds: int, bucket_seconds: int = 300
-) -> DataFrame:
-    """Map each distinct (key, ts) to the start of its session.
-
-    A session ends when the next time of the same key is more than
-    ``gap_seconds`` later; exactly ``gap_seconds`` continues it. Equal times
-    share a session. Returns ``key, ts, session_start`` plus ``_n`` (rows of
-    ``df`` with that key and time).
-    """
-    gap_micros = gap_seconds * 1_000_000
-    bucket_micros = bucket_seconds * 1_000_000
-    times = (
-        df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-        .groupBy(key, ts)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_us", F.unix_micros(ts))
-        .withColumn("_b", F.floor(F.col("_us") / F.lit(bucket_micros)))
-    )
-    in_bucket = Window.partitionBy(key, "_b").orderBy("_us")
-    times = times.withColumn("_prev", F.lag("_us").over(in_bucket))
-
-    # One summary row per (key, bucket): its first and last time.
-    buckets = times.groupBy(key, "_b").agg(
-        F.min("_us").alias("_first"), F.max("_us").alias("_last")
-    )
-    per_key = Window.partitionBy(key).orderBy("_b")
-    buckets = buckets.withColumn("_prev_last", F.lag("_last").over(per_key))
-
-    times = times.join(buckets.select(key, "_b", "_prev_last"), [key, "_b"])
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_last"))
-    is_start = prev.isNull() | (F.col("_us") - prev > F.lit(gap_micros))
-    times = times.withColumn("_start", F.when(is_start, F.col("_us")))
-    times = times.withColumn(
-        "_start_in_bucket",
-        F.max("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)),
-    )
-
-    # Carry the last session start of earlier buckets into buckets that open mid-session.
-    last_start = times.groupBy(key, "_b").agg(F.max("_start").alias("_bucket_start"))
-    carried = last_start.withColumn(
-        "_carry",
-        F.last("_bucket_start", ignorenulls=True).over(
-            per_key.rowsBetween(Window.unboundedPreceding, -1)
-        ),
-    ).select(key, "_b", "_carry")
-    times = times.join(carried, [key, "_b"])
-    start_us = F.coalesce(F.col("_start_in_bucket"), F.col("_carry"))
-    return times.select(key, ts, "_n", F.timestamp_micros(start_us).alias("session_start"))
-
-
 def sessionize(
     events: DataFrame,
     key: str = "orig_h",
@@ -73,33 +22,57 @@ def sessionize(
     distinct_col: str = "node_id",
     bucket_seconds: int = 300,
 ) -> DataFrame:
-    """One row per session: ``key, session_start, session_end, n_events, n_nodes``.
+    """One row per session: ``key, session_start, session_end, n_events, n_<distinct_col>s``.
 
-    ``n_nodes`` counts distinct non-NULL ``distinct_col`` values in the session.
+    A session ends when the next time of the same key is more than
+    ``gap_seconds`` later; exactly ``gap_seconds`` continues it, and equal
+    times share a session. ``n_nodes`` counts distinct non-NULL
+    ``distinct_col`` values of the session.
     """
-    starts = session_starts(events, key, ts, gap_seconds, bucket_seconds)
-    sessions = starts.groupBy(key, "session_start").agg(
-        F.max(ts).alias("session_end"), F.sum("_n").alias("n_events")
+    gap = F.lit(gap_seconds * 1_000_000)
+    # One row per (key, time, value) with its event count: repeats collapse map-side.
+    rows = (
+        events.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+        .groupBy(key, ts, distinct_col)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_us", F.unix_micros(ts))
+        .withColumn("_b", F.floor(F.col("_us") / F.lit(bucket_seconds * 1_000_000)))
     )
-    # Distinct values per (key, ts) first, then per session: the join key
-    # (key, ts) spreads a busy key over many tasks.
-    values = (
-        events.where(F.col(key).isNotNull() & F.col(ts).isNotNull() & F.col(distinct_col).isNotNull())
-        .select(key, ts, distinct_col)
-        .distinct()
+    in_bucket = Window.partitionBy(key, "_b").orderBy("_us")
+    prev = F.lag("_us").over(in_bucket)
+    rows = rows.withColumn("_gap_start", F.when(F.col("_us") - prev > gap, F.col("_us")))
+    rows = rows.withColumn(
+        "_run_start", F.max("_gap_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
+    )
+
+    # Per (key, bucket): first and last time and the last start found inside it.
+    buckets = rows.groupBy(key, "_b").agg(
+        F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.max("_gap_start").alias("_inner")
     )
-    per_session = (
-        values.join(starts.select(key, ts, "session_start"), [key, ts])
-        .groupBy(key, "session_start")
-        .agg(F.countDistinct(distinct_col).alias("n_nodes"))
+    per_key = Window.partitionBy(key).orderBy("_b")
+    prev_last = F.lag("_last").over(per_key)
+    buckets = buckets.withColumn(
+        "_opens", prev_last.isNull() | (F.col("_first") - prev_last > gap)
+    ).withColumn(
+        "_last_start",
+        F.coalesce(F.col("_inner"), F.when(F.col("_opens"), F.col("_first"))),
     )
-    return (
-        sessions.join(per_session, [key, "session_start"], "left")
-        .select(
-            key,
-            "session_start",
-            "session_end",
-            F.col("n_events").cast("bigint").alias("n_events"),
-            F.coalesce(F.col("n_nodes"), F.lit(0)).cast("bigint").alias("n_nodes"),
+    buckets = buckets.select(
+        key,
+        "_b",
+        F.when(F.col("_opens"), F.col("_first"))
+        .otherwise(
+            F.last("_last_start", ignorenulls=True).over(per_key.rowsBetween(Window.unboundedPreceding, -1))
         )
+        .alias("_entry"),
+    )
+
+    # A row's session starts at the last start before it in its bucket, else at
+    # the session the bucket was entered in.
+    start = F.coalesce(F.col("_run_start"), F.col("_entry"))
+    assigned = rows.join(buckets, [key, "_b"]).withColumn("session_start", F.timestamp_micros(start))
+    return assigned.groupBy(key, "session_start").agg(
+        F.max(ts).alias("session_end"),
+        F.sum("_n").cast("bigint").alias("n_events"),
+        F.countDistinct(distinct_col).cast("bigint").alias("n_nodes"),
     )
