@@ -39,14 +39,18 @@ def frequent_column_sets(
     Apriori over distinct column sets: identical sets are weighted once; pairs
     are formed only from a set's frequent single columns, and triples only
     from columns of frequent pairs whose three sub-pairs are all frequent.
-    Nodes with fewer than ``min_events`` events are skipped.
+    Nodes with fewer than ``min_events`` events are skipped. Needs the
+    session's checkpoint folder.
     """
     sets = events.where(F.col("node_id").isNotNull() & F.col("col_name_list").isNotNull()).select(
         "node_id", F.array_sort(F.array_distinct("col_name_list")).alias("items")
     )
     weighted = sets.groupBy("node_id", "items").agg(F.count(F.lit(1)).alias("_w"))
     totals = weighted.groupBy("node_id").agg(F.sum("_w").alias("_n")).where(F.col("_n") >= min_events)
-    weighted = weighted.join(totals, "node_id")
+    # Distinct sets with weights are far fewer than events and feed every
+    # later step: cut them from the log's lineage once instead of re-reading
+    # and re-parsing the log in each branch.
+    weighted = weighted.join(totals, "node_id").checkpoint(eager=True)
     # Support test in integers: count / n >= min_support.
     scale = 10_000
     need = F.lit(int(round(min_support * scale)))
@@ -211,11 +215,11 @@ def unknown_column_suggestions(
     code points. Two names within distance 2 share a string reachable by at
     most two deletions from each, so candidates meet on those deletion
     variants and only they get an exact distance. Least distance wins, ties
-    by name.
+    by name. Needs the session's checkpoint folder.
     """
     if max_distance != 2:
         raise ValueError("deletion variants are built for distance 2")
-    unknown = unknown_columns(events, snapshot)
+    unknown = unknown_columns(events, snapshot).checkpoint(eager=True)
     catalog = (
         catalog_nodes(snapshot)
         .select("node_id", F.explode("col_name_list").alias("suggestion"))
