@@ -36,9 +36,12 @@ def frequent_column_sets(
 ) -> DataFrame:
     """Sets of 2 or 3 columns read together by at least ``min_support`` of a node's events.
 
-    Apriori over distinct column sets: identical sets are weighted once; pairs
-    are formed only from a set's frequent single columns, and triples only
-    from columns of frequent pairs whose three sub-pairs are all frequent.
+    Apriori over distinct column sets ("transactions", each weighted by how
+    many events read exactly that set). Pairs are formed only from a
+    transaction's frequent single columns, and triples only from pairs of
+    the transaction that are frequent themselves, with all three sub-pairs
+    frequent. Every membership test is an equi-join keyed by node and
+    transaction, so no task holds a node's whole list of frequent sets.
     Nodes with fewer than ``min_events`` events are skipped. Needs the
     session's checkpoint folder.
     """
@@ -48,9 +51,13 @@ def frequent_column_sets(
     weighted = sets.groupBy("node_id", "items").agg(F.count(F.lit(1)).alias("_w"))
     totals = weighted.groupBy("node_id").agg(F.sum("_w").alias("_n")).where(F.col("_n") >= min_events)
     # Distinct sets with weights are far fewer than events and feed every
-    # later step: cut them from the log's lineage once instead of re-reading
-    # and re-parsing the log in each branch.
-    weighted = weighted.join(totals, "node_id").checkpoint(eager=True)
+    # later step: cut them from the log's lineage once (which also fixes the
+    # transaction ids) instead of re-reading and re-parsing the log per branch.
+    transactions = (
+        weighted.join(totals, "node_id")
+        .withColumn("_t", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
     # Support test in integers: count / n >= min_support.
     scale = 10_000
     need = F.lit(int(round(min_support * scale)))
@@ -58,80 +65,51 @@ def frequent_column_sets(
     def frequent(count):
         return count * F.lit(scale) >= need * F.col("_n")
 
+    items = transactions.select("node_id", "_t", "_n", "_w", F.explode("items").alias("item"))
     singles = (
-        weighted.select("node_id", "_n", "_w", F.explode("items").alias("item"))
-        .groupBy("node_id", "_n", "item")
+        items.groupBy("node_id", "_n", "item")
         .agg(F.sum("_w").alias("_c"))
         .where(frequent(F.col("_c")))
-        .groupBy("node_id")
-        .agg(F.collect_list("item").alias("_f1"))
+        .select("node_id", "item")
     )
-    reduced = weighted.join(singles, "node_id").select(
-        "node_id", "_n", "_w", F.array_sort(F.array_intersect("items", "_f1")).alias("items")
+    reduced = (
+        items.join(singles, ["node_id", "item"], "left_semi")
+        .groupBy("node_id", "_t", "_n", "_w")
+        .agg(F.array_sort(F.collect_list("item")).alias("items"))
     )
+    pairs = reduced.select(
+        "node_id", "_t", "_n", "_w", F.explode(_pairs_of(F.col("items"))).alias("p")
+    ).select("node_id", "_t", "_n", "_w", F.col("p.a").alias("a"), F.col("p.b").alias("b"))
     pair_counts = (
-        reduced.select("node_id", "_n", "_w", F.explode(_pairs_of(F.col("items"))).alias("p"))
-        .groupBy("node_id", "_n", "p")
-        .agg(F.sum("_w").alias("_c"))
-        .where(frequent(F.col("_c")))
+        pairs.groupBy("node_id", "_n", "a", "b")
+        .agg(F.sum("_w").alias("n_events"))
+        .where(frequent(F.col("n_events")))
     )
     pairs_out = pair_counts.select(
         "node_id",
-        F.array(F.col("p.a"), F.col("p.b")).alias("items"),
-        F.col("_c").alias("n_events"),
-        (F.col("_c") / F.col("_n")).alias("support"),
-    )
-    frequent_pairs = pair_counts.groupBy("node_id").agg(F.collect_list("p").alias("_f2"))
-    with_pairs = reduced.join(frequent_pairs, "node_id").select(
-        "node_id",
-        "_n",
-        "_w",
-        "_f2",
-        F.array_sort(
-            F.array_distinct(
-                F.flatten(
-                    F.transform(
-                        F.filter(_pairs_of(F.col("items")), lambda p: F.array_contains(F.col("_f2"), p)),
-                        lambda p: F.array(p["a"], p["b"]),
-                    )
-                )
-            )
-        ).alias("items"),
-    )
-    n = F.size("items")
-
-    def pair(x, y):
-        return F.struct(x.alias("a"), y.alias("b"))
-
-    triples = F.when(
-        n >= 3,
-        F.flatten(
-            F.flatten(
-                F.transform(
-                    F.sequence(F.lit(0), n - 3),
-                    lambda i: F.transform(
-                        F.sequence(i + 1, n - 2),
-                        lambda j: F.transform(
-                            F.sequence(j + 1, n - 1),
-                            lambda k: F.array(F.col("items")[i], F.col("items")[j], F.col("items")[k]),
-                        ),
-                    ),
-                )
-            )
-        ),
-    ).otherwise(F.array().cast("array<array<string>>"))
-    candidate = F.filter(
-        triples,
-        lambda t: F.array_contains(F.col("_f2"), pair(t[0], t[1]))
-        & F.array_contains(F.col("_f2"), pair(t[0], t[2]))
-        & F.array_contains(F.col("_f2"), pair(t[1], t[2])),
+        F.array("a", "b").alias("items"),
+        "n_events",
+        (F.col("n_events") / F.col("_n")).alias("support"),
+    )
+    kept = pairs.join(pair_counts.select("node_id", "a", "b"), ["node_id", "a", "b"], "left_semi")
+    ab = kept.select("node_id", "_t", "_n", "_w", "a", "b")
+    ac = kept.select("node_id", "_t", "a", F.col("b").alias("c"))
+    bc = kept.select("node_id", "_t", F.col("a").alias("b"), F.col("b").alias("c"))
+    triples = (
+        ab.join(ac, ["node_id", "_t", "a"])
+        .where(F.col("b") < F.col("c"))
+        .join(bc, ["node_id", "_t", "b", "c"], "left_semi")
     )
     triples_out = (
-        with_pairs.select("node_id", "_n", "_w", F.explode(candidate).alias("items"))
-        .groupBy("node_id", "_n", "items")
+        triples.groupBy("node_id", "_n", "a", "b", "c")
         .agg(F.sum("_w").alias("n_events"))
         .where(frequent(F.col("n_events")))
-        .select("node_id", "items", "n_events", (F.col("n_events") / F.col("_n")).alias("support"))
+        .select(
+            "node_id",
+            F.array("a", "b", "c").alias("items"),
+            "n_events",
+            (F.col("n_events") / F.col("_n")).alias("support"),
+        )
     )
     return pairs_out.unionByName(triples_out)
 
