@@ -10,7 +10,7 @@ from accesslens.sources.files import InputTables
 
 
 def _bag(df):
-    return sorted((r[0], tuple(r[1])) for r in df.collect())
+    return sorted(((r[0] is None, r[0] or ""), tuple(r[1])) for r in df.collect())
 
 
 def test_snapshot_ignores_order_and_partitioning(spark, odd, sf001):
