@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions.text import statement_template
-from accesslens.functions.timestamps import utc_date
+from accesslens.functions.timestamps import hour_start, utc_date
 from accesslens.operators.sessions import sessionize
 
 
@@ -133,6 +133,26 @@ def access_rollup(parsed: DataFrame) -> DataFrame:
     )
 
 
+def server_hourly_load(parsed: DataFrame) -> DataFrame:
+    """Per database server and UTC hour of event time: statements, clients, tables, unreadable.
+
+    Rows need a server and a readable time. ``n_statements`` counts log rows,
+    repeats included; ``n_clients`` and ``n_nodes`` count distinct non-NULL
+    client hosts and node keys; ``n_malformed`` counts unreadable statements.
+    """
+    rows = parsed.where(
+        F.col("resp_h").isNotNull() & F.col("resp_p").isNotNull() & F.col("ts").isNotNull()
+    ).withColumn("hour_start", hour_start("ts"))
+    keys = ["resp_h", "resp_p", "hour_start"]
+    main = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_statements"),
+        F.countDistinct("orig_h").alias("n_clients"),
+        F.sum(F.col("malformed").cast("bigint")).alias("n_malformed"),
+    )
+    nodes = rows.groupBy(*keys).agg(F.countDistinct("node_id").alias("n_nodes"))
+    return main.join(nodes, keys).select(*keys, "n_statements", "n_clients", "n_nodes", "n_malformed")
+
+
 def client_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Each client's events split into sessions by more than ``gap_seconds`` of silence."""
     return sessionize(events, "orig_h", "ts", gap_seconds, "node_id")

@@ -106,9 +106,15 @@ def access_events_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(EVENTS_TABLE, EVENTS_SCHEMA)
 
 
-def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine table written by :func:`access_events_quarantine`."""
+def quarantined_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw log rows that cannot become usable events, with the reason; stored as quarantine.
+
+    The same split as :func:`access_events_quarantine`: 'malformed_cmd',
+    else 'bad_timestamp', else 'missing_server'.
+    """
     store = TableStore.for_inputs(spark, data_dir)
+    _, quarantined = event_ops.quarantine_split(InputTables(spark, data_dir).query_log())
+    store.overwrite(QUARANTINE_TABLE, quarantined)
     return store.read(QUARANTINE_TABLE).select(*LOG_COLUMNS, "reason")
 
 

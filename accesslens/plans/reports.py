@@ -94,6 +94,11 @@ def server_access_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.server_access_summary(_parsed(spark, data_dir))
 
 
+def server_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statements, clients, tables and unreadable statements per server and UTC hour."""
+    return usage.server_hourly_load(_parsed(spark, data_dir))
+
+
 def access_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statement counts rolled up table → database → server → total."""
     return usage.access_rollup(_parsed(spark, data_dir))

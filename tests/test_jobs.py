@@ -109,7 +109,7 @@ def test_strict_job_fails_and_keeps_stored_table(spark):
 
 def test_quarantine_law(spark, sf001):
     events = core.access_events_quarantine(spark, sf001)
-    quarantined = core.quarantined_rows(spark, sf001)
+    quarantined = core.quarantined_log_rows(spark, sf001)
     total = spark.read.parquet(f"{sf001}/query_log.parquet").count()
     assert events.count() + quarantined.count() == total
     reasons = {r.reason for r in quarantined.select("reason").distinct().collect()}
