@@ -25,14 +25,29 @@ def upsert_events(stored: DataFrame, new: DataFrame) -> DataFrame:
 
     New rows with a NULL key are left out (see :func:`unmergeable_events`).
     One new row is kept per key.
+
+    Only stored rows whose ``ts`` lies within the new keys' time range can
+    share a key with them, so only that slice goes through the anti-join;
+    the rest of the stored table passes through without a shuffle. The range
+    is computed first (one small action) and applied as literal bounds, so a
+    Parquet scan of the stored table skips row groups outside it.
     """
     merged = (
         new.where(F.col("ts").isNotNull() & F.col("node_id").isNotNull())
         .dropDuplicates(["ts", "node_id"])
         .select(*EVENT_COLUMNS)
     )
-    kept = stored.join(merged.select("ts", "node_id"), ["ts", "node_id"], "left_anti").select(*EVENT_COLUMNS)
-    return kept.unionByName(merged)
+    lo, hi = new.where(F.col("ts").isNotNull() & F.col("node_id").isNotNull()).agg(
+        F.min("ts"), F.max("ts")
+    ).first()
+    stored = stored.select(*EVENT_COLUMNS)
+    if lo is None:
+        return stored.unionByName(merged)
+    in_range = F.col("ts").between(F.lit(lo), F.lit(hi)) & F.col("node_id").isNotNull()
+    untouched = stored.where(~F.coalesce(in_range, F.lit(False)))
+    candidates = stored.where(in_range)
+    kept = candidates.join(merged.select("ts", "node_id"), ["ts", "node_id"], "left_anti")
+    return untouched.unionByName(kept).unionByName(merged)
 
 
 def unmergeable_events(new: DataFrame) -> DataFrame:

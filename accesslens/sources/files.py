@@ -61,7 +61,8 @@ def read_typed(
         # Text formats carry no types of their own: declare them and fail fast.
         reader = spark.read.schema(schema).options(mode="FAILFAST", **options)
         return reader.format(fmt).load(path).select(*[f.name for f in schema.fields])
-    found = spark.read.options(**options).format(fmt).load(path).schema
+    df = spark.read.options(**options).format(fmt).load(path)
+    found = df.schema
     by_name = {f.name: f.dataType for f in found.fields}
     problems = []
     for field in schema.fields:
@@ -74,7 +75,6 @@ def read_typed(
             )
     if problems:
         raise SchemaMismatchError(f"{path}: " + "; ".join(problems))
-    df = spark.read.options(**options).format(fmt).load(path)
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
     if with_position:
         cols += [

@@ -204,3 +204,24 @@ def test_statement_refs_scan_reads_only_cmd(spark, sf001):
     df = event_ops.statement_refs_table(InputTables(spark, sf001).query_log())
     plan = _plan(df)
     assert "ReadSchema: struct<cmd:string>" in plan
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_event_upsert_brute_force(spark, data_root, scale):
+    from accesslens.sources.files import InputTables
+
+    folder = f"{data_root}/{scale}"
+    tables = InputTables(spark, folder)
+
+    def norm(r):
+        return tuple(tuple(x) if isinstance(x, list) else x for x in r)
+
+    stored = [norm(r) for r in tables.stored_events().collect()]
+    new = [norm(r) for r in event_ops.access_events(tables.query_log()).collect()]
+    new_keys = {(r[0], r[1]) for r in new if r[0] is not None and r[1] is not None}
+    got = Counter(norm(r) for r in maintenance.events_upsert(spark, folder).collect())
+    kept = Counter(r for r in stored if (r[0], r[1]) not in new_keys)
+    assert not kept - got
+    rest = got - kept
+    assert sorted((r[0], r[1]) for r in rest.elements()) == sorted(new_keys)
+    assert set(rest) <= set(new)
