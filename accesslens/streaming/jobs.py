@@ -151,13 +151,23 @@ def access_events_time(log: DataFrame) -> DataFrame:
 
 
 def stream_client_sessions(
-    spark: SparkSession, source: str, root: str, available_now: bool = True, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    root: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+    mode: str = "complete",
 ) -> StreamingQuery:
     """Client activity sessions (gap 30 minutes), kept current as rows arrive.
 
-    Session windows merge when a late row bridges two sessions, which Spark
-    supports in complete mode: each batch writes the current session table,
-    and the latest batch holds the answer.
+    Session windows merge when a late row bridges two sessions. In
+    ``mode="complete"`` each batch writes the whole current session table and
+    the latest batch holds the answer, open sessions included; state grows
+    with the number of sessions, which suits runs over a bounded log. For a
+    stream that runs indefinitely use ``mode="append"``: a session is written
+    once, when the watermark (allowed lateness) has passed its end, and its
+    state is dropped then, so state stays bounded; read it with
+    :func:`read_closed_sessions`.
     """
     events = access_events(log_stream(spark, source, max_files_per_trigger)).where(
         F.col("ts").isNotNull() & F.col("orig_h").isNotNull()
@@ -178,10 +188,24 @@ def stream_client_sessions(
             F.size("_nodes").cast("bigint").alias("n_nodes"),
         )
     )
-    writer = sessions.writeStream.outputMode("complete").foreachBatch(_changelog_writer(root))
+    if mode == "append":
+        writer = sessions.writeStream.format("parquet").outputMode("append").option(
+            "path", _path(root, "sessions")
+        )
+    elif mode == "complete":
+        writer = sessions.writeStream.outputMode("complete").foreachBatch(_changelog_writer(root))
+    else:
+        raise ValueError(f"mode must be 'complete' or 'append', not {mode!r}")
     return _start(writer, root, available_now)
 
 
+def read_closed_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions written by ``stream_client_sessions(mode="append")``."""
+    return spark.read.parquet(_path(root, "sessions")).select(
+        "orig_h", "session_start", "session_end", "n_events", "n_nodes"
+    )
+
+
 def read_client_sessions(spark: SparkSession, root: str) -> DataFrame:
     """The session table as of the latest committed batch."""
     changes = spark.read.parquet(_path(root, "changes"))
@@ -209,11 +233,18 @@ def stream_new_pair_alerts(
     without a readable time gets its time filled in when a timed event
     arrives, so the alert table holds one row per new pair.
     """
-    seen = (
+    # A stream-static join reads its static side again in every batch: read
+    # the history once, keep only its distinct pairs in the job's folder, and
+    # join against that much smaller table.
+    pairs_path = _path(root, "history_pairs")
+    (
         history.where(F.col("orig_h").isNotNull() & F.col("node_id").isNotNull())
         .select("orig_h", "node_id")
         .distinct()
+        .write.mode("overwrite")
+        .parquet(pairs_path)
     )
+    seen = spark.read.parquet(pairs_path)
     events = access_events(log_stream(spark, source, max_files_per_trigger)).where(
         F.col("orig_h").isNotNull() & F.col("node_id").isNotNull()
     )

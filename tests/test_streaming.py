@@ -102,3 +102,17 @@ def test_hourly_counts_restart(spark, data_root, split_log):
     )
     got = got.select("node_id", "window_start", "n_events")
     assert _rows(got) == _rows(want)
+
+
+def test_sessions_append_mode_emits_only_closed_sessions(spark, data_root, split_log):
+    got = _run_in_steps(
+        spark,
+        split_log,
+        lambda s, src, root: jobs.stream_client_sessions(s, src, root, mode="append"),
+        jobs.read_closed_sessions,
+    )
+    events = event_ops.access_events(InputTables(spark, f"{data_root}/sf0.01").query_log())
+    every = _rows(client_sessions(events))
+    closed = _rows(got)
+    # Each emitted session is final; sessions within the lateness of the end stay open.
+    assert closed and not closed - every and sum(closed.values()) < sum(every.values())
