@@ -160,10 +160,18 @@ def access_volume_forecast(
     )
     last_day = events.where(F.col("ts").isNotNull() & F.col("node_id").isNotNull()).select(
         F.max(F.unix_date(utc_date("ts")))
-    ).scalar()
+    ).first()[0]
+    if last_day is None:
+        return daily.select(
+            "node_id",
+            F.lit(None).cast("date").alias("forecast_date"),
+            F.lit(0.0).alias("forecast"),
+            F.lit(0).cast("bigint").alias("last_day_events"),
+            F.lit(0).cast("bigint").alias("active_days"),
+        ).limit(0)
     decay = 0.5 ** (1.0 / half_life_days)
     weight_sum = sum(decay**age for age in range(window_days))
-    age = last_day - F.col("_d")
+    age = F.lit(last_day) - F.col("_d")
     recent = daily.where((age >= 0) & (age < window_days))
     per_node = recent.groupBy("node_id").agg(
         F.sum(F.col("_n") * F.pow(F.lit(decay), age)).alias("_ws"),
@@ -172,7 +180,7 @@ def access_volume_forecast(
     )
     return per_node.select(
         "node_id",
-        F.date_from_unix_date(last_day + 1).alias("forecast_date"),
+        F.date_from_unix_date(F.lit(last_day + 1)).alias("forecast_date"),
         (F.col("_ws") / F.lit(weight_sum)).alias("forecast"),
         F.col("last_day_events").cast("bigint").alias("last_day_events"),
         "active_days",

@@ -182,15 +182,21 @@ def client_day_volume_outliers(events: DataFrame, threshold: float = 3.0) -> Dat
     sums per client (N = |D|, S1 = sum n, S2 = sum n^2):
     z = (N*n - S1) / sqrt(N*S2 - S1^2). Days a client was absent all share
     one z; they are emitted from the set of dates, which has one entry per
-    calendar day and so stays small.
+    calendar day and so stays small. Needs the session's checkpoint folder.
     """
     rows = events.where(F.col("ts").isNotNull() & F.col("orig_h").isNotNull())
-    daily = rows.groupBy("orig_h", utc_date("ts").alias("event_date")).agg(
-        F.count(F.lit(1)).alias("n_events")
+    # One row per active client-day, read by every later step: cut it from
+    # the log's lineage once instead of re-parsing the log per branch.
+    daily = (
+        rows.groupBy("orig_h", utc_date("ts").alias("event_date"))
+        .agg(F.count(F.lit(1)).alias("n_events"))
+        .checkpoint(eager=True)
     )
-    dates = daily.select("event_date").distinct()
-    n_dates = dates.select(F.count(F.lit(1))).scalar()
-    all_dates = dates.select(F.sort_array(F.collect_list("event_date"))).scalar()
+    # The set of dates has one entry per calendar day, so it is small.
+    all_dates = sorted(r[0] for r in daily.select("event_date").distinct().collect())
+    n_dates = len(all_dates)
+    if n_dates == 0:
+        return daily.select("orig_h", "event_date", "n_events", F.lit(0.0).alias("z")).limit(0)
     stats = daily.groupBy("orig_h").agg(
         F.sum("n_events").alias("_s1"),
         F.sum(F.col("n_events") * F.col("n_events")).alias("_s2"),
@@ -209,7 +215,9 @@ def client_day_volume_outliers(events: DataFrame, threshold: float = 3.0) -> Dat
         stats.where(F.abs(z_of(F.lit(0))) > threshold)
         .select(
             "orig_h",
-            F.explode(F.array_except(all_dates, F.col("_active"))).alias("event_date"),
+            F.explode(
+                F.array_except(F.array(*[F.lit(d) for d in all_dates]), F.col("_active"))
+            ).alias("event_date"),
             F.lit(0).cast("bigint").alias("n_events"),
             z_of(F.lit(0)).alias("z"),
         )

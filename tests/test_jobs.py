@@ -225,3 +225,37 @@ def test_event_upsert_brute_force(spark, data_root, scale):
     rest = got - kept
     assert sorted((r[0], r[1]) for r in rest.elements()) == sorted(new_keys)
     assert set(rest) <= set(new)
+
+
+def test_volume_outliers_brute_force(spark):
+    import math
+
+    from accesslens.operators.usage import client_day_volume_outliers
+
+    # Made-up activity: client "a" is steady for 20 days with one spike; "b" is
+    # busy on one day only; "c" never varies; "d" is steady but absent one day,
+    # which makes that absent day its outlier.
+    base = dt.datetime(2026, 11, 1, 12)
+    rows = []
+    for day in range(20):
+        rows += [("a", base + dt.timedelta(days=day))] * (60 if day == 7 else 2)
+        rows += [("c", base + dt.timedelta(days=day))]
+        if day != 11:
+            rows += [("d", base + dt.timedelta(days=day))] * 10
+    rows += [("b", base + dt.timedelta(days=3))] * 5
+    events = spark.createDataFrame(
+        [(ts, "n", h, 1, ["x"]) for h, ts in rows], EVENTS_SCHEMA
+    )
+    got = {(r.orig_h, r.event_date): (r.n_events, r.z) for r in client_day_volume_outliers(events).collect()}
+    dates = sorted({ts.date() for _, ts in rows})
+    want = {}
+    for client in "abcd":
+        counts = [sum(1 for h, ts in rows if h == client and ts.date() == d) for d in dates]
+        mean = sum(counts) / len(counts)
+        sd = math.sqrt(sum((c - mean) ** 2 for c in counts) / len(counts))
+        for d, c in zip(dates, counts):
+            if sd > 0 and abs((c - mean) / sd) > 3:
+                want[(client, d)] = (c, (c - mean) / sd)
+    assert got.keys() == want.keys() and ("d", dates[11]) in want
+    for k in want:
+        assert got[k][0] == want[k][0] and math.isclose(got[k][1], want[k][1], rel_tol=1e-9)
