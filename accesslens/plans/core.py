@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accesslens.functions.keys import node_key
+from accesslens.functions.statements import column_refs as column_ref_list
+from accesslens.functions.statements import table_ref
 from accesslens.operators import catalog as catalog_ops
 from accesslens.operators import events as event_ops
 from accesslens.schemas import EVENTS_SCHEMA, LOG_COLUMNS, SNAPSHOT_SCHEMA
@@ -54,6 +57,30 @@ def log_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_ops.log_timestamps(InputTables(spark, data_dir).query_log())
 
 
+def catalog_node_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows with their node key (``host:::port:::db:::table``, NULL if a part is NULL)."""
+    catalog = InputTables(spark, data_dir).catalog()
+    return catalog.select(*catalog.columns, node_key("host", "port", "db_name", "tab_name").alias("node_id"))
+
+
+def table_refs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log row: the database and table its statement reads (NULL when unreadable)."""
+    log = InputTables(spark, data_dir).query_log()
+    ref = table_ref("cmd")
+    return log.select("cmd", ref["db_name"].alias("db_name"), ref["tab_name"].alias("tab_name"))
+
+
+def column_refs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log row: the select list of its statement in order (NULL when unreadable)."""
+    log = InputTables(spark, data_dir).query_log()
+    return log.select("cmd", column_ref_list("cmd").alias("col_name_list"))
+
+
+def collect_catalog_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column names collected per node key (sorted, repeats kept), without storing them."""
+    return catalog_ops.catalog_snapshot(InputTables(spark, data_dir).catalog())
+
+
 def build_snapshot(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
     """Roll the catalog up by node and overwrite ``static_data``."""
     snapshot = catalog_ops.catalog_snapshot(InputTables(spark, data_dir).catalog())
