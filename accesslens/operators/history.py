@@ -30,9 +30,14 @@ def dormant_tables(events: DataFrame, stored: DataFrame, snapshot: DataFrame, da
         for df in (events, stored)
     ]
     last = timed[0].unionByName(timed[1]).groupBy("node_id").agg(F.max("ts").alias("last_ts"))
-    as_of = events.where(F.col("ts").isNotNull() & F.col("node_id").isNotNull()).select(F.max("ts")).scalar()
+    as_of = (
+        events.where(F.col("ts").isNotNull() & F.col("node_id").isNotNull())
+        .select(F.max(F.unix_micros("ts")))
+        .scalar()
+    )
     nodes = snapshot.where(F.col("node_id").isNotNull()).select("node_id").distinct()
-    cut = as_of - F.expr(f"INTERVAL {int(days)} DAYS")
+    # Whole days of 24 hours in UTC, whatever the session time zone.
+    cut = F.timestamp_micros(as_of - F.lit(int(days) * 86_400_000_000))
     return nodes.join(last, "node_id", "left").where(
         F.col("last_ts").isNull() | (F.col("last_ts") < cut)
     )

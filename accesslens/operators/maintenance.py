@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from accesslens.schemas import EVENT_COLUMNS, SNAPSHOT_COLUMNS
 
+_MICROS_PER_DAY = 86_400_000_000
+
 
 def upsert_snapshot(stored: DataFrame, today: DataFrame) -> DataFrame:
     """Stored snapshot merged with today's by node key.
@@ -38,12 +40,14 @@ def upsert_events(stored: DataFrame, new: DataFrame) -> DataFrame:
         .select(*EVENT_COLUMNS)
     )
     lo, hi = new.where(F.col("ts").isNotNull() & F.col("node_id").isNotNull()).agg(
-        F.min("ts"), F.max("ts")
+        F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))
     ).first()
     stored = stored.select(*EVENT_COLUMNS)
     if lo is None:
         return stored.unionByName(merged)
-    in_range = F.col("ts").between(F.lit(lo), F.lit(hi)) & F.col("node_id").isNotNull()
+    in_range = F.col("ts").between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi))) & F.col(
+        "node_id"
+    ).isNotNull()
     untouched = stored.where(~F.coalesce(in_range, F.lit(False)))
     candidates = stored.where(in_range)
     kept = candidates.join(merged.select("ts", "node_id"), ["ts", "node_id"], "left_anti")
@@ -65,7 +69,14 @@ def compact_events(stored: DataFrame) -> DataFrame:
 
 
 def purge_events(stored: DataFrame, retention_days: int = 30) -> DataFrame:
-    """Rows with ts at or after (latest ts - ``retention_days``); NULL ts removed."""
-    latest = stored.select(F.max("ts")).scalar()
-    cut = latest - F.expr(f"INTERVAL {int(retention_days)} DAYS")
-    return stored.where(F.col("ts") >= cut).select(*EVENT_COLUMNS)
+    """Rows with ts at or after (latest ts - ``retention_days``); NULL ts removed.
+
+    The latest time is read first (one small action, answered from Parquet
+    statistics where possible) so the cut is a literal that the scan can use
+    to skip whole row groups of old events.
+    """
+    latest = stored.select(F.unix_micros(F.max("ts"))).first()[0]
+    if latest is None:
+        return stored.where(F.lit(False)).select(*EVENT_COLUMNS)
+    cut = latest - int(retention_days) * _MICROS_PER_DAY
+    return stored.where(F.col("ts") >= F.timestamp_micros(F.lit(cut))).select(*EVENT_COLUMNS)

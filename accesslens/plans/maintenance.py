@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,8 +93,9 @@ def _marker(folder: str, batch_id: str) -> str:
 def batch_written(spark: SparkSession, folder: str, batch_id: str) -> bool:
     """True when ``batch_id`` has been fully written to ``folder``."""
     try:
-        return spark.read.text(_marker(folder, batch_id)).count() >= 0
-    except Exception:
+        spark.read.text(_marker(folder, batch_id)).schema
+        return True
+    except AnalysisException:
         return False
 
 
