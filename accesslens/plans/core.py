@@ -90,7 +90,7 @@ def build_snapshot(spark: SparkSession, data_dir: str, store: TableStore) -> Dat
 
 def catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column catalog → one row per node with its sorted column names, stored as static_data."""
-    return build_snapshot(spark, data_dir, TableStore.for_inputs(spark, data_dir))
+    return build_snapshot(spark, data_dir, TableStore.for_inputs(spark, data_dir, "catalog_snapshot"))
 
 
 def build_events(
@@ -111,12 +111,12 @@ def build_events(
 
 def access_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Access events stored as dynamic_data; a malformed statement fails the job."""
-    return build_events(spark, data_dir, TableStore.for_inputs(spark, data_dir), strict=True)
+    return build_events(spark, data_dir, TableStore.for_inputs(spark, data_dir, "access_events"), strict=True)
 
 
 def access_events_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Access events stored as dynamic_data; malformed statements give NULL node and list."""
-    return build_events(spark, data_dir, TableStore.for_inputs(spark, data_dir))
+    return build_events(spark, data_dir, TableStore.for_inputs(spark, data_dir, "access_events_lenient"))
 
 
 def access_events_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def access_events_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def access_events_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable access events stored as dynamic_data; other raw rows quarantined with a reason."""
-    store = TableStore.for_inputs(spark, data_dir)
+    store = TableStore.for_inputs(spark, data_dir, "access_events_quarantine")
     events, quarantined = event_ops.quarantine_split(InputTables(spark, data_dir).query_log())
     store.overwrite(QUARANTINE_TABLE, quarantined)
     store.overwrite(EVENTS_TABLE, events)
@@ -139,7 +139,7 @@ def quarantined_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     The same split as :func:`access_events_quarantine`: 'malformed_cmd',
     else 'bad_timestamp', else 'missing_server'.
     """
-    store = TableStore.for_inputs(spark, data_dir)
+    store = TableStore.for_inputs(spark, data_dir, "quarantined_log_rows")
     _, quarantined = event_ops.quarantine_split(InputTables(spark, data_dir).query_log())
     store.overwrite(QUARANTINE_TABLE, quarantined)
     return store.read(QUARANTINE_TABLE).select(*LOG_COLUMNS, "reason")
@@ -172,7 +172,7 @@ def daily_access_run(spark: SparkSession, data_dir: str) -> DataFrame:
     this run has just written. A rerun of the same day overwrites both tables
     with the same content.
     """
-    store = TableStore.for_inputs(spark, data_dir)
+    store = TableStore.for_inputs(spark, data_dir, "daily_access_run")
     snapshot = build_snapshot(spark, data_dir, store)
     events = build_events(spark, data_dir, store)
     return core_step(snapshot, events)

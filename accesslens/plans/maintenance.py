@@ -36,7 +36,7 @@ _FOLDER_SCHEMA = T.StructType(
 def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge today's snapshot into the stored one by node key; stored as static_data."""
     tables = InputTables(spark, data_dir)
-    store = TableStore.for_inputs(spark, data_dir)
+    store = TableStore.for_inputs(spark, data_dir, "snapshot_upsert")
     today = catalog_ops.catalog_snapshot(tables.catalog())
     store.overwrite(SNAPSHOT_TABLE, ops.upsert_snapshot(tables.stored_snapshot(), today))
     return store.read(SNAPSHOT_TABLE, SNAPSHOT_SCHEMA)
@@ -48,7 +48,7 @@ def events_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     New events with a NULL key are set aside in ``dynamic_data_unmerged``.
     """
     tables = InputTables(spark, data_dir)
-    store = TableStore.for_inputs(spark, data_dir)
+    store = TableStore.for_inputs(spark, data_dir, "events_upsert")
     new = event_ops.access_events(tables.query_log())
     store.overwrite(UNMERGED_TABLE, ops.unmergeable_events(new))
     store.overwrite(EVENTS_TABLE, ops.upsert_events(tables.stored_events(), new))
@@ -57,14 +57,14 @@ def events_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_events_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored events with one row per (ts, node_id); stored as dynamic_data."""
-    store = TableStore.for_inputs(spark, data_dir)
+    store = TableStore.for_inputs(spark, data_dir, "stored_events_compaction")
     store.overwrite(EVENTS_TABLE, ops.compact_events(InputTables(spark, data_dir).stored_events()))
     return store.read(EVENTS_TABLE, EVENTS_SCHEMA)
 
 
 def events_retention_purge(spark: SparkSession, data_dir: str, retention_days: int = 30) -> DataFrame:
     """Stored events within ``retention_days`` of the latest; stored as dynamic_data."""
-    store = TableStore.for_inputs(spark, data_dir)
+    store = TableStore.for_inputs(spark, data_dir, "events_retention_purge")
     kept = ops.purge_events(InputTables(spark, data_dir).stored_events(), retention_days)
     store.overwrite(EVENTS_TABLE, kept)
     return store.read(EVENTS_TABLE, EVENTS_SCHEMA)
@@ -139,7 +139,7 @@ def events_partitioned_append(spark: SparkSession, data_dir: str) -> DataFrame:
     one batch whose id comes from its path, so rerunning the day adds nothing.
     """
     tables = InputTables(spark, data_dir)
-    store = TableStore.for_inputs(spark, data_dir)
+    store = TableStore.for_inputs(spark, data_dir, "events_partitioned_append")
     folder = store.path(EVENT_FOLDER)
     append_batch(spark, folder, tables.stored_events(), "stored")
     batch_id = "log-" + hashlib.sha1(tables.path("query_log").encode()).hexdigest()[:12]

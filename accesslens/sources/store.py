@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from accesslens import __version__
+
 STORE_CONF = "spark.accesslens.store"
 
 
@@ -49,16 +51,19 @@ class TableStore:
         return cls(spark, root)
 
     @classmethod
-    def for_inputs(cls, spark: SparkSession, input_folder: str) -> "TableStore":
-        """A store of its own for the run over ``input_folder``.
+    def for_inputs(cls, spark: SparkSession, input_folder: str, job: str | None = None) -> "TableStore":
+        """A store of its own for the run of ``job`` over ``input_folder``.
 
-        Runs over different inputs never share stored tables or stream progress.
+        Runs over different inputs, of different jobs, or of different
+        library versions never share stored tables or stream progress, so
+        they can run side by side and a rerun only ever meets its own state.
         """
         base = cls.for_session(spark).root
         folder = os.path.abspath(input_folder) if "://" not in input_folder else input_folder
         tag = hashlib.sha1(folder.encode()).hexdigest()[:10]
         name = os.path.basename(folder.rstrip("/")) or "input"
-        return cls(spark, _join(base, "runs", f"{name}-{tag}"))
+        root = _join(base, "runs", f"v{__version__}", f"{name}-{tag}")
+        return cls(spark, _join(root, job) if job else root)
 
     def path(self, table: str) -> str:
         return _join(self.root, table)

@@ -99,7 +99,7 @@ def test_timestamps(spark):
 def test_strict_job_fails_and_keeps_stored_table(spark):
     log = LOG_SAMPLE + [("2020-03-14/00:45:00.000", "h", 1, "s", 2, "select a from d.t;")]
     folder = _folder(spark, log=log)
-    store = TableStore.for_inputs(spark, folder)
+    store = TableStore.for_inputs(spark, folder, "access_events")
     before = core.build_events(spark, _folder(spark), store).count()
     with pytest.raises(event_ops.MalformedStatementError, match="select a from d.t"):
         core.access_events(spark, folder)
