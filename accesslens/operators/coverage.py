@@ -176,8 +176,11 @@ def column_coverage(events: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 
 def star_select_expansion(events: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Events reading '*', with each '*' replaced by the node's sorted distinct columns."""
-    stars = _listed(events).where(F.array_contains("col_name_list", STAR))
+    """Events reading '*', with each '*' replaced by the node's sorted distinct columns.
+
+    Events of nodes that the catalog lacks (or with no node key) keep '*'.
+    """
+    stars = events.where(F.col("col_name_list").isNotNull() & F.array_contains("col_name_list", STAR))
     expansion = catalog_nodes(snapshot).select(
         "node_id",
         F.sort_array(F.array_distinct(F.filter("col_name_list", lambda x: x.isNotNull()))).alias("_cols"),
