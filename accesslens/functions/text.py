@@ -31,7 +31,7 @@ def statement_template(cmd) -> Column:
     cmd = _col(cmd)
     no_comment = F.regexp_replace(cmd, r"\A/\*(?s:.*?)\*/[\x00-\x20]*", "")
     masked = F.regexp_replace(
-        no_comment, r"(?<![\p{L}\p{N}_])[0-9]+(?![\p{L}\p{N}_])", "?"
+        no_comment, r"(?<![\p{L}\p{N}_])\p{Nd}+(?![\p{L}\p{N}_])", "?"
     )
     spaced = F.regexp_replace(masked, rf"{_CTRL}+", " ")
     return F.regexp_replace(spaced, r"\A +| +\z", "")
