@@ -21,17 +21,25 @@ class MalformedStatementError(ValueError):
     """The log holds a statement that the text rules cannot read."""
 
 
+# A scan this narrow is a handful of large row groups: worth one round-robin
+# exchange so that every core parses. Wider scans already spread the parsing,
+# and shuffling them would cost more than it saves.
+NARROW_SCAN_PARTITIONS = 16
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan yields fewer tasks.
+    """Spread rows over the cluster's cores when the scan yields only a few tasks.
 
     A log held in a few large row groups scans as a few tasks, and the
     per-row parsing is CPU work; a round-robin exchange lets every core take
-    part. A scan of many files is already wide and is left untouched.
+    part. Any scan of more than ``NARROW_SCAN_PARTITIONS`` partitions, such as
+    a log of many files, is left untouched.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    partitions = df.rdd.getNumPartitions()
+    if partitions < cores and partitions <= NARROW_SCAN_PARTITIONS:
         return df.repartition(cores)
     return df
 
