@@ -83,6 +83,52 @@ def merge_snapshot_in_store(store: TableStore, today: DataFrame) -> None:
     store.overwrite(SNAPSHOT_TABLE, merged, reads_itself=True)
 
 
+# --- stored events partitioned by date ------------------------------------------------
+
+
+def write_dated_events(events: DataFrame, path: str) -> None:
+    """Create a new event table at ``path``, partitioned by UTC event date.
+
+    NULL ts lands in the NULL-date partition. An existing ``path`` is an
+    error, never replaced.
+    """
+    events.select(*EVENT_COLUMNS).withColumn("event_date", utc_date("ts")).write.mode(
+        "errorifexists"
+    ).partitionBy("event_date").parquet(path)
+
+
+def read_dated_events(spark: SparkSession, path: str) -> DataFrame:
+    schema = T.StructType(EVENTS_SCHEMA.fields + [T.StructField("event_date", T.DateType(), True)])
+    return spark.read.schema(schema).parquet(path)
+
+
+def merge_into_dated_events(spark: SparkSession, path: str, new: DataFrame) -> DataFrame:
+    """Merge new events into a date-partitioned event table, rewriting only touched dates.
+
+    Keys (ts, node_id) live in the date of their ts, so only the dates of
+    the new keys can change. Those dates (one per calendar day, a small
+    list) become a literal partition filter: only their folders are read,
+    merged with :func:`upsert_events` and written back with dynamic
+    partition overwrite; every other date stays as it is. New rows with a
+    NULL key are returned for setting aside.
+    """
+    new = new.select(*EVENT_COLUMNS)
+    keyed = new.where(F.col("ts").isNotNull() & F.col("node_id").isNotNull())
+    dates = [r[0] for r in keyed.select(utc_date("ts").alias("d")).distinct().collect()]
+    if dates:
+        touched = read_dated_events(spark, path).where(F.col("event_date").isin(dates)).drop("event_date")
+        merged = ops.upsert_events(touched, keyed).withColumn("event_date", utc_date("ts"))
+        TableStore(spark, path).checkpoint_dir()
+        merged = merged.checkpoint(eager=True)
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("event_date")
+            .parquet(path)
+        )
+    return ops.unmergeable_events(new)
+
+
 # --- event folder split by date -----------------------------------------------------
 
 

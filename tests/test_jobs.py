@@ -259,3 +259,25 @@ def test_volume_outliers_brute_force(spark):
     assert got.keys() == want.keys() and ("d", dates[11]) in want
     for k in want:
         assert got[k][0] == want[k][0] and math.isclose(got[k][1], want[k][1], rel_tol=1e-9)
+
+
+def test_dated_merge_matches_whole_table_merge(spark, data_root):
+    from accesslens.sources.files import InputTables
+
+    folder = f"{data_root}/sf0.01"
+    tables = InputTables(spark, folder)
+    path = os.path.join(tempfile.mkdtemp(prefix="accesslens-dated-"), "dynamic_data")
+    maintenance.write_dated_events(tables.stored_events(), path)
+    before = {r.event_date: r["count"] for r in maintenance.read_dated_events(spark, path).groupBy("event_date").count().collect()}
+    new = event_ops.access_events(tables.query_log())
+    set_aside = maintenance.merge_into_dated_events(spark, path, new)
+    after = maintenance.read_dated_events(spark, path)
+    whole = ops.upsert_events(tables.stored_events(), new)
+    keyed = lambda df: Counter((r.ts, r.node_id) for r in df.select("ts", "node_id").collect())
+    assert keyed(after) == keyed(whole)
+    assert after.count() == whole.count()
+    assert set_aside.count() == new.where(F.col("ts").isNull() | F.col("node_id").isNull()).count()
+    # Dates without new keys were not rewritten: their row counts are unchanged.
+    new_dates = {r[0] for r in new.where(F.col("ts").isNotNull() & F.col("node_id").isNotNull()).select(F.to_date("ts")).distinct().collect()}
+    counts = {r.event_date: r["count"] for r in after.groupBy("event_date").count().collect()}
+    assert all(counts[d] == n for d, n in before.items() if d not in new_dates)
