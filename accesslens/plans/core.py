@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from accesslens.functions.keys import node_key
 from accesslens.functions.statements import column_refs as column_ref_list
+from accesslens.functions.statements import statement_refs as statement_refs_expr
 from accesslens.functions.statements import table_ref
 from accesslens.operators import catalog as catalog_ops
 from accesslens.operators import events as event_ops
@@ -76,6 +77,25 @@ def column_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select("cmd", column_ref_list("cmd").alias("col_name_list"))
 
 
+def catalog_columns_by_node(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalog row as ``node_id, col_name``: the projection the snapshot is grouped from."""
+    catalog = InputTables(spark, data_dir).catalog()
+    return catalog.select(node_key("host", "port", "db_name", "tab_name").alias("node_id"), "col_name")
+
+
+def log_with_refs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each log row with its statement references lifted to top-level columns.
+
+    ``timestamp, orig_h, orig_p, resp_h, resp_p, db_name, tab_name,
+    col_name_list``: the statement text replaced by what it reads.
+    """
+    log = InputTables(spark, data_dir).query_log()
+    refs = log.select(*LOG_COLUMNS, statement_refs_expr("cmd").alias("_refs"))
+    return refs.select(
+        "timestamp", "orig_h", "orig_p", "resp_h", "resp_p", "_refs.*"
+    ).drop("malformed")
+
+
 def collect_catalog_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column names collected per node key (sorted, repeats kept), without storing them."""
     return catalog_ops.catalog_snapshot(InputTables(spark, data_dir).catalog())
