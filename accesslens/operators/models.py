@@ -28,9 +28,17 @@ def client_profile_clusters(
     running the same application land together. Returns ``orig_h, cluster,
     n_events, n_nodes, n_columns``. Needs the session's checkpoint folder.
     """
-    rows = events.where(F.col("orig_h").isNotNull() & F.col("node_id").isNotNull())
-    table_tokens = rows.select("orig_h", F.col("node_id").alias("token"))
-    reads = rows.where(F.col("col_name_list").isNotNull()).select(
+    # Distinct (client, node, list) with counts: far fewer rows than events,
+    # and every later step reads them, so they are cut from the log's
+    # lineage once instead of re-parsing the log per branch.
+    reads_by_shape = (
+        events.where(F.col("orig_h").isNotNull() & F.col("node_id").isNotNull())
+        .groupBy("orig_h", "node_id", "col_name_list")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .checkpoint(eager=True)
+    )
+    table_tokens = reads_by_shape.select("orig_h", F.col("node_id").alias("token"))
+    reads = reads_by_shape.where(F.col("col_name_list").isNotNull()).select(
         "orig_h", "node_id", F.explode(F.array_distinct("col_name_list")).alias("col_name")
     )
     columns = catalog_columns(snapshot)
@@ -62,8 +70,8 @@ def client_profile_clusters(
     n_clients = features.count()
     model = KMeans(k=max(1, min(k, n_clients)), seed=seed, featuresCol="features").fit(features)
     assigned = model.transform(features).select("orig_h", F.col("prediction").cast("int").alias("cluster"))
-    stats = rows.groupBy("orig_h").agg(
-        F.count(F.lit(1)).alias("n_events"), F.countDistinct("node_id").alias("n_nodes")
+    stats = reads_by_shape.groupBy("orig_h").agg(
+        F.sum("_n").alias("n_events"), F.countDistinct("node_id").alias("n_nodes")
     )
     col_stats = column_tokens.groupBy("orig_h").agg(F.countDistinct("token").alias("n_columns"))
     return (
