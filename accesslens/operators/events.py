@@ -3,11 +3,12 @@
 An access event says which client (``orig_h``, ``orig_p``) read which columns
 (``col_name_list``) of which table (``node_id``) and when (``ts``). One log row
 gives one event; rows are never deduplicated unless a job asks for it. All of it
-is a chain of projections with no shuffle and no Python.
+is a chain of projections: no shuffle by key and no Python.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +38,12 @@ def spread(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    partitions = df.rdd.getNumPartitions()
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except (PySparkNotImplementedError, AttributeError):
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
     if partitions < cores and partitions <= NARROW_SCAN_PARTITIONS:
         return df.repartition(cores)
     return df
