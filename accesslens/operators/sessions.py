@@ -5,7 +5,9 @@ task. Here a key's timeline is cut into short time buckets instead: the
 ordered work runs per (key, bucket), and only one summary row per (key,
 bucket) is ordered per key, to carry the previous bucket's last time and the
 last session start across bucket edges. The rows one task orders are then
-bounded by the bucket width, not by the key's total volume.
+bounded by the bucket width (ten seconds by default: at most ten thousand
+distinct millisecond times per key and value), not by the key's total
+volume; the per-key summary has one row per active bucket.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ def sessionize(
     ts: str = "ts",
     gap_seconds: int = 1800,
     distinct_col: str = "node_id",
-    bucket_seconds: int = 300,
+    bucket_seconds: int = 10,
 ) -> DataFrame:
     """One row per session: ``key, session_start, session_end, n_events, n_<distinct_col>s``.
 
