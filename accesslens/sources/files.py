@@ -43,6 +43,18 @@ def _compatible(found: T.DataType, declared: T.DataType) -> bool:
     return type(found) is type(declared)
 
 
+def _typed(name: str, found: T.DataType, declared: T.DataType):
+    """Column ``name`` as the declared type.
+
+    Times stored without a zone are UTC wall-clock times: they are turned
+    into instants from UTC, not from the session time zone.
+    """
+    if isinstance(declared, T.TimestampType) and isinstance(found, T.TimestampNTZType):
+        local = F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col(name))
+        return local.cast(declared)
+    return F.col(name).cast(declared)
+
+
 def read_typed(
     spark: SparkSession,
     path: str,
@@ -75,7 +87,7 @@ def read_typed(
             )
     if problems:
         raise SchemaMismatchError(f"{path}: " + "; ".join(problems))
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    cols = [_typed(f.name, by_name[f.name], f.dataType).alias(f.name) for f in schema.fields]
     if with_position:
         cols += [
             F.col("_metadata.file_path").alias("_file"),

@@ -82,3 +82,25 @@ def test_json_array_round_trip(spark):
     assert dict(encoded.dtypes)["col_name_list"] == "string"
     back = decode_arrays(encoded, SNAPSHOT_SCHEMA).orderBy("node_id").collect()
     assert [r["col_name_list"] for r in back] == lists
+
+
+def test_zoneless_times_read_as_utc(spark):
+    import datetime as dt
+
+    from accesslens.schemas import EVENTS_SCHEMA
+    from accesslens.sources.files import scan_stored_events
+
+    path = os.path.join(_fresh(), "events")
+    spark.createDataFrame(
+        [(dt.datetime(2026, 11, 2, 10, 0, 0, 123000), "n", "c", 1, ["x"])],
+        "ts timestamp_ntz, node_id string, orig_h string, orig_p int, col_name_list array<string>",
+    ).write.parquet(path)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = scan_stored_events(spark, path)
+        assert df.schema == EVENTS_SCHEMA
+        micros = df.select(F.unix_micros("ts")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert micros == int(dt.datetime(2026, 11, 2, 10, 0, 0, 123000, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
