@@ -36,19 +36,27 @@ def access_edges(events: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every vertex with the least client name of its connected component.
 
-    Min-label propagation: each round, a node takes the least label of its
-    clients, then a client the least label of its nodes. Each step is an
-    aggregate that Spark combines map-side, so a node read by a huge number
-    of clients costs one row per task. Stops when no client label changes.
+    Min-label propagation with pointer jumping: each round, a node takes the
+    least label of its clients, a client the least label of its nodes, and
+    then the label of its label (labels are client names of the same
+    component), so the number of rounds grows with the logarithm of the
+    longest path. Each step is an aggregate that Spark combines map-side, so
+    a node read by a huge number of clients costs one row per task. Stops
+    when no client label changes.
     Returns ``kind, name, component``.
     """
     edges = edges.checkpoint(eager=True)
     labels = edges.select("client").distinct().withColumn("label", F.col("client")).checkpoint(eager=True)
     for round_no in range(max_rounds):
         node_labels = edges.join(labels, "client").groupBy("node").agg(F.min("label").alias("label"))
-        fresh = _keep(
-            edges.join(node_labels, "node").groupBy("client").agg(F.min("label").alias("label")), round_no
+        hop = edges.join(node_labels, "node").groupBy("client").agg(F.min("label").alias("label"))
+        # A label is itself a client of the component: take its label too, so
+        # labels travel twice as far each round (logarithmic rounds on long paths).
+        parents = hop.select(F.col("client").alias("label"), F.col("label").alias("_parent"))
+        jumped = hop.join(parents, "label", "left").select(
+            "client", F.least(F.col("label"), F.coalesce(F.col("_parent"), F.col("label"))).alias("label")
         )
+        fresh = _keep(jumped, round_no)
         changed = (
             fresh.join(labels.withColumnRenamed("label", "_old"), "client")
             .where(F.col("label") != F.col("_old"))

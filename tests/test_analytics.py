@@ -279,3 +279,22 @@ def test_late_rows_brute_force(spark, data_root):
             assert got[i] == want, i
         if ts is not None and (seen is None or ts > seen):
             seen = ts
+
+
+def test_components_long_chain_and_hub(spark):
+    from accesslens.operators.graph import client_node_components
+    from accesslens.schemas import EVENTS_SCHEMA
+
+    # Made-up access graph: a chain c00 - n00 - c01 - n01 - ... and a hub node read by 50 clients.
+    chain = []
+    for i in range(40):
+        chain.append((f"c{i:02d}", f"n{i:02d}"))
+        chain.append((f"c{i + 1:02d}", f"n{i:02d}"))
+    hub = [(f"h{i:02d}", "hub") for i in range(50)]
+    rows = [(None, node, client, 1, ["x"]) for client, node in chain + hub]
+    got = {(r.kind, r.name): (r.component, r.component_size) for r in client_node_components(
+        spark.createDataFrame(rows, EVENTS_SCHEMA)
+    ).collect()}
+    assert got[("client", "c40")] == ("c00", 81) and got[("node", "n39")] == ("c00", 81)
+    assert got[("node", "hub")] == ("h00", 51) and got[("client", "h49")] == ("h00", 51)
+    assert len(got) == 81 + 51
