@@ -1,5 +1,5 @@
 SELECT 'rows' AS check_name, count(*) AS n_rows FROM column_catalog
-UNION ALL SELECT 'repeated_rows', coalesce(sum(n - 1), 0) FROM (
+UNION ALL SELECT 'repeated_rows', CAST(coalesce(sum(n - 1), 0) AS BIGINT) FROM (
     SELECT count(*) AS n FROM column_catalog GROUP BY host, port, db_name, tab_name, col_name)
 UNION ALL SELECT 'null_key_part', count(*) FROM column_catalog
     WHERE host IS NULL OR port IS NULL OR db_name IS NULL OR tab_name IS NULL

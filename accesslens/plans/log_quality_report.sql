@@ -1,5 +1,5 @@
 SELECT 'rows' AS check_name, count(*) AS n_rows FROM query_log
-UNION ALL SELECT 'repeated_rows', coalesce(sum(n - 1), 0) FROM (
+UNION ALL SELECT 'repeated_rows', CAST(coalesce(sum(n - 1), 0) AS BIGINT) FROM (
     SELECT count(*) AS n FROM query_log GROUP BY "timestamp", orig_h, orig_p, resp_h, resp_p, cmd)
 UNION ALL SELECT 'null_timestamp', count(*) FROM query_log WHERE "timestamp" IS NULL
 UNION ALL SELECT 'bad_timestamp', count(*) FROM parsed WHERE "timestamp" IS NOT NULL AND ts IS NULL
