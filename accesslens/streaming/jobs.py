@@ -124,15 +124,26 @@ def stream_dedup_events(
 ) -> StreamingQuery:
     """Drop capture retries (identical log rows) before turning rows into events.
 
-    Rows with a readable time are deduplicated within the allowed lateness,
-    so their state expires; rows without one (NULL or bad time text) cannot
-    be placed in event time and keep their keys in state.
+    Rows with a readable time are deduplicated within the allowed lateness of
+    their event time. Rows without one (NULL or bad time text) are placed by
+    their arrival (the micro-batch time) instead and deduplicated within the
+    same span of arrival time; retries arrive a few rows after the original,
+    well inside it. Both kinds of keys leave state once the watermark passes
+    them, so state stays bounded in a running stream.
     """
-    log = log_stream(spark, source, max_files_per_trigger)
-    with_time = access_events_time(log).withWatermark("_t", ALLOWED_LATENESS)
-    timed = with_time.where(F.col("_t").isNotNull()).dropDuplicatesWithinWatermark(LOG_COLUMNS)
-    untimed = with_time.where(F.col("_t").isNull()).dropDuplicates(LOG_COLUMNS)
-    unique = timed.unionByName(untimed).select(*LOG_COLUMNS)
+    log = access_events_time(log_stream(spark, source, max_files_per_trigger))
+    timed = (
+        log.where(F.col("_t").isNotNull())
+        .withWatermark("_t", ALLOWED_LATENESS)
+        .dropDuplicatesWithinWatermark(LOG_COLUMNS)
+    )
+    untimed = (
+        log.where(F.col("_t").isNull())
+        .withColumn("_arrival", F.current_timestamp())
+        .withWatermark("_arrival", ALLOWED_LATENESS)
+        .dropDuplicatesWithinWatermark(LOG_COLUMNS)
+    )
+    unique = timed.select(*LOG_COLUMNS).unionByName(untimed.select(*LOG_COLUMNS))
     writer = (
         access_events(unique)
         .writeStream.format("parquet")
