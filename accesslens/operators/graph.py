@@ -87,7 +87,7 @@ def client_node_components(events: DataFrame) -> DataFrame:
 
 
 def node_coaccess_rank(
-    events: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rounds: int = 300
+    events: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rounds: int = 300
 ) -> DataFrame:
     """PageRank of nodes in the co-access graph, without building node pairs.
 
@@ -102,16 +102,23 @@ def node_coaccess_rank(
     about ``tol / (1 - damping)`` relative.
     """
     edges = access_edges(events).checkpoint(eager=True)
+    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     degree = edges.groupBy("client").agg(F.count(F.lit(1)).alias("_deg"))
     nodes = (
         edges.join(degree, "client")
         .groupBy("node")
         .agg(F.sum(F.col("_deg") - 1).alias("_w"), F.count(F.lit(1)).alias("_k"))
+        .repartition(parts, "node")
         .checkpoint(eager=True)
     )
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("node_id"), F.lit(0.0).alias("rank")).limit(0)
+    # The edges are placed once, by node and by client, and stay put: each
+    # round joins them where they lie and shuffles only partial sums (one row
+    # per client or node and task), never the edges themselves.
+    by_node = edges.repartition(parts, "node").persist(StorageLevel.MEMORY_AND_DISK)
+    by_client = edges.repartition(parts, "client").persist(StorageLevel.MEMORY_AND_DISK)
     total_w = nodes.agg(F.sum("_w")).first()[0] or 0
     base = (1.0 - damping) / n
     # Start near the answer: a walk on a symmetric weighted graph settles
@@ -126,10 +133,10 @@ def node_coaccess_rank(
         ranks = ranks.withColumn(
             "_c", F.when(F.col("_w") > 0, F.col("rank") / F.col("_w")).otherwise(F.lit(0.0))
         )
-        per_client = edges.join(ranks.select("node", "_c"), "node").groupBy("client").agg(
+        per_client = by_node.join(ranks.select("node", "_c"), "node").groupBy("client").agg(
             F.sum("_c").alias("_s")
         )
-        inflow = edges.join(per_client, "client").groupBy("node").agg(F.sum("_s").alias("_in"))
+        inflow = by_client.join(per_client, "client").groupBy("node").agg(F.sum("_s").alias("_in"))
         fresh = ranks.join(inflow, "node", "left").select(
             "node",
             "_w",
@@ -155,4 +162,6 @@ def node_coaccess_rank(
         ranks = fresh.select("node", "_w", "_k", F.col("_new").alias("rank"))
         if delta is None or delta < tol:
             break
+    by_node.unpersist()
+    by_client.unpersist()
     return ranks.select(F.col("node").alias("node_id"), "rank")
