@@ -46,10 +46,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     Returns ``kind, name, component``.
     """
     edges = edges.checkpoint(eager=True)
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Edges are placed once, by client and by node, and joined where they lie.
+    by_client = edges.repartition(parts, "client").persist(StorageLevel.MEMORY_AND_DISK)
+    by_node = edges.repartition(parts, "node").persist(StorageLevel.MEMORY_AND_DISK)
     labels = edges.select("client").distinct().withColumn("label", F.col("client")).checkpoint(eager=True)
     for round_no in range(max_rounds):
-        node_labels = edges.join(labels, "client").groupBy("node").agg(F.min("label").alias("label"))
-        hop = edges.join(node_labels, "node").groupBy("client").agg(F.min("label").alias("label"))
+        node_labels = by_client.join(labels, "client").groupBy("node").agg(F.min("label").alias("label"))
+        hop = by_node.join(node_labels, "node").groupBy("client").agg(F.min("label").alias("label"))
         # A label is itself a client of the component: take its label too, so
         # labels travel twice as far each round (logarithmic rounds on long paths).
         parents = hop.select(F.col("client").alias("label"), F.col("label").alias("_parent"))
@@ -69,7 +73,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    node_labels = edges.join(labels, "client").groupBy("node").agg(F.min("label").alias("label"))
+    node_labels = by_client.join(labels, "client").groupBy("node").agg(F.min("label").alias("label"))
     return labels.select(
         F.lit("client").alias("kind"), F.col("client").alias("name"), F.col("label").alias("component")
     ).unionByName(
