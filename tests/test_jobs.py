@@ -281,3 +281,18 @@ def test_dated_merge_matches_whole_table_merge(spark, data_root):
     new_dates = {r[0] for r in new.where(F.col("ts").isNotNull() & F.col("node_id").isNotNull()).select(F.to_date("ts")).distinct().collect()}
     counts = {r.event_date: r["count"] for r in after.groupBy("event_date").count().collect()}
     assert all(counts[d] == n for d, n in before.items() if d not in new_dates)
+
+
+def test_preview_first_rows_of_a_total_order(spark, sf001):
+    from accesslens.schemas import LOG_COLUMNS
+    from accesslens.sources.files import InputTables
+
+    log = InputTables(spark, sf001).query_log()
+    order = [F.col(c).asc_nulls_first() for c in LOG_COLUMNS]
+    got = [tuple(r) for r in core.preview(log, 5, order_by=order).collect()]
+    want = [tuple(r) for r in log.orderBy(*order).collect()[:5]]
+    assert got == want
+    unordered = core.preview_query_log(spark, sf001).collect()
+    assert len(unordered) == 5
+    longest = log.agg(F.max(F.length("cmd"))).first()[0]
+    assert core.preview(log.orderBy(F.desc(F.length("cmd"))), 1).first()["cmd"].__len__() == longest
