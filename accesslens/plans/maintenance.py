@@ -46,10 +46,14 @@ def events_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge today's events into the stored ones by (ts, node_id); stored as dynamic_data.
 
     New events with a NULL key are set aside in ``dynamic_data_unmerged``.
+    Today's events feed three passes (set-aside rows, key range, merge), so
+    they are materialized once (without the SQL text, smaller than the log)
+    instead of re-reading and re-parsing the log for each.
     """
     tables = InputTables(spark, data_dir)
     store = TableStore.for_inputs(spark, data_dir, "events_upsert")
-    new = event_ops.access_events(tables.query_log())
+    store.checkpoint_dir()
+    new = event_ops.access_events(tables.query_log()).checkpoint(eager=True)
     store.overwrite(UNMERGED_TABLE, ops.unmergeable_events(new))
     store.overwrite(EVENTS_TABLE, ops.upsert_events(tables.stored_events(), new))
     return store.read(EVENTS_TABLE, EVENTS_SCHEMA)
