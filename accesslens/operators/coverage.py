@@ -200,34 +200,40 @@ def star_select_expansion(events: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 
 def column_readers(events: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Per catalogued (node, column): the sorted distinct client hosts that read it."""
+    """Per catalogued (node, column): the sorted distinct client hosts that read it.
+
+    A client reads a column by naming it or by reading '*'. Direct readers
+    are collected per column; '*' readers once per node, and each column's
+    list is the union of the two. Star reads are never expanded into one
+    row per (column, client) before the shuffle, which for a wide table read
+    whole by many clients would multiply the data moved.
+    """
     columns = catalog_columns(snapshot)
-    readers_direct = (
+    empty = F.array().cast("array<string>")
+    direct = (
         _element_reads(events)
         .where(F.col("orig_h").isNotNull())
         .select("node_id", "col_name", "orig_h")
         .distinct()
+        .join(columns, ["node_id", "col_name"], "left_semi")
+        .groupBy("node_id", "col_name")
+        .agg(F.collect_list("orig_h").alias("_direct"))
     )
-    star_readers = (
+    star = (
         _listed(events)
         .where(F.array_contains("col_name_list", STAR) & F.col("orig_h").isNotNull())
         .select("node_id", "orig_h")
         .distinct()
-        .join(columns, "node_id")
-    )
-    readers = (
-        readers_direct.join(columns, ["node_id", "col_name"], "left_semi")
-        .unionByName(star_readers.select("node_id", "col_name", "orig_h"))
-        .distinct()
-    )
-    grouped = readers.groupBy("node_id", "col_name").agg(
-        F.sort_array(F.collect_list("orig_h")).alias("readers")
+        .join(catalog_nodes(snapshot).select("node_id").distinct(), "node_id", "left_semi")
+        .groupBy("node_id")
+        .agg(F.collect_list("orig_h").alias("_star"))
     )
-    return columns.join(grouped, ["node_id", "col_name"], "left").select(
-        "node_id",
-        "col_name",
-        F.coalesce(F.col("readers"), F.array().cast("array<string>")).alias("readers"),
-        F.coalesce(F.size("readers"), F.lit(0)).cast("bigint").alias("n_readers"),
+    readers = F.sort_array(F.array_union(F.coalesce("_direct", empty), F.coalesce("_star", empty)))
+    return (
+        columns.join(direct, ["node_id", "col_name"], "left")
+        .join(star, "node_id", "left")
+        .select("node_id", "col_name", readers.alias("readers"))
+        .withColumn("n_readers", F.size("readers").cast("bigint"))
     )
 
 
