@@ -109,8 +109,14 @@ def server_access_summary(parsed: DataFrame) -> DataFrame:
 
 
 def access_rollup(parsed: DataFrame) -> DataFrame:
-    """Statement counts by table, database, server and in total (levels 4 to 1)."""
-    grouped = parsed.groupingSets(
+    """Statement counts by table, database, server and in total (levels 4 to 1).
+
+    Rows are counted at the finest level first; the grouping sets then expand
+    and re-add those counts, not the raw log rows.
+    """
+    keys = ["resp_h", "resp_p", "db_name", "tab_name"]
+    finest = parsed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    grouped = finest.groupingSets(
         [
             ["resp_h", "resp_p", "db_name", "tab_name"],
             ["resp_h", "resp_p", "db_name"],
@@ -122,8 +128,8 @@ def access_rollup(parsed: DataFrame) -> DataFrame:
         "db_name",
         "tab_name",
     ).agg(
-        F.count(F.lit(1)).alias("n_statements"),
-        F.grouping_id("resp_h", "resp_p", "db_name", "tab_name").alias("_gid"),
+        F.sum("_n").cast("bigint").alias("n_statements"),
+        F.grouping_id(*keys).alias("_gid"),
     )
     level = (
         F.when(F.col("_gid") == 0, 4).when(F.col("_gid") == 1, 3).when(F.col("_gid") == 3, 2).otherwise(1)
