@@ -64,18 +64,29 @@ def top_tables_per_day(events: DataFrame, k: int = 10) -> DataFrame:
 
 
 def client_access_summary(parsed: DataFrame) -> DataFrame:
-    """One profile row per client host, from the parsed log."""
-    rows = parsed.where(F.col("orig_h").isNotNull())
-    main = rows.groupBy("orig_h").agg(
-        F.count(F.lit(1)).alias("n_statements"),
-        F.countDistinct("node_id").alias("n_nodes"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.sum(F.col("malformed").cast("bigint")).alias("n_malformed"),
+    """One profile row per client host, from the parsed log.
+
+    Rows collapse first to distinct (client, node, server) with their counts,
+    times and unreadable counts, so the distinct counts expand those few
+    rows rather than every log row, in a single aggregate.
+    """
+    base = (
+        parsed.where(F.col("orig_h").isNotNull())
+        .groupBy("orig_h", "node_id", "resp_h", "resp_p")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min("ts").alias("_first"),
+            F.max("ts").alias("_last"),
+            F.sum(F.col("malformed").cast("bigint")).alias("_m"),
+        )
     )
-    servers = rows.groupBy("orig_h").agg(F.countDistinct("resp_h", "resp_p").alias("n_servers"))
-    return main.join(servers, "orig_h").select(
-        "orig_h", "n_statements", "n_nodes", "n_servers", "first_ts", "last_ts", "n_malformed"
+    return base.groupBy("orig_h").agg(
+        F.sum("_n").cast("bigint").alias("n_statements"),
+        F.countDistinct("node_id").alias("n_nodes"),
+        F.countDistinct("resp_h", "resp_p").alias("n_servers"),
+        F.min("_first").alias("first_ts"),
+        F.max("_last").alias("last_ts"),
+        F.sum("_m").cast("bigint").alias("n_malformed"),
     )
 
 
@@ -97,14 +108,22 @@ def client_table_matrix(events: DataFrame) -> DataFrame:
 
 
 def server_access_summary(parsed: DataFrame) -> DataFrame:
-    """Per database server: statements, clients, databases, nodes, unreadable statements."""
-    rows = parsed.where(F.col("resp_h").isNotNull() & F.col("resp_p").isNotNull())
-    return rows.groupBy("resp_h", "resp_p").agg(
-        F.count(F.lit(1)).alias("n_statements"),
+    """Per database server: statements, clients, databases, nodes, unreadable statements.
+
+    Rows collapse first to distinct (server, client, database, node) with
+    their counts; the distinct counts then expand only those rows.
+    """
+    base = (
+        parsed.where(F.col("resp_h").isNotNull() & F.col("resp_p").isNotNull())
+        .groupBy("resp_h", "resp_p", "orig_h", "db_name", "node_id")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col("malformed").cast("bigint")).alias("_m"))
+    )
+    return base.groupBy("resp_h", "resp_p").agg(
+        F.sum("_n").cast("bigint").alias("n_statements"),
         F.countDistinct("orig_h").alias("n_clients"),
         F.countDistinct("db_name").alias("n_dbs"),
         F.countDistinct("node_id").alias("n_nodes"),
-        F.sum(F.col("malformed").cast("bigint")).alias("n_malformed"),
+        F.sum("_m").cast("bigint").alias("n_malformed"),
     )
 
 
@@ -145,18 +164,20 @@ def server_hourly_load(parsed: DataFrame) -> DataFrame:
     Rows need a server and a readable time. ``n_statements`` counts log rows,
     repeats included; ``n_clients`` and ``n_nodes`` count distinct non-NULL
     client hosts and node keys; ``n_malformed`` counts unreadable statements.
+    Rows collapse to distinct (server, hour, client, node) first.
     """
-    rows = parsed.where(
-        F.col("resp_h").isNotNull() & F.col("resp_p").isNotNull() & F.col("ts").isNotNull()
-    ).withColumn("hour_start", hour_start("ts"))
     keys = ["resp_h", "resp_p", "hour_start"]
-    main = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_statements"),
+    base = (
+        parsed.where(F.col("resp_h").isNotNull() & F.col("resp_p").isNotNull() & F.col("ts").isNotNull())
+        .groupBy("resp_h", "resp_p", hour_start("ts").alias("hour_start"), "orig_h", "node_id")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col("malformed").cast("bigint")).alias("_m"))
+    )
+    return base.groupBy(*keys).agg(
+        F.sum("_n").cast("bigint").alias("n_statements"),
         F.countDistinct("orig_h").alias("n_clients"),
-        F.sum(F.col("malformed").cast("bigint")).alias("n_malformed"),
+        F.countDistinct("node_id").alias("n_nodes"),
+        F.sum("_m").cast("bigint").alias("n_malformed"),
     )
-    nodes = rows.groupBy(*keys).agg(F.countDistinct("node_id").alias("n_nodes"))
-    return main.join(nodes, keys).select(*keys, "n_statements", "n_clients", "n_nodes", "n_malformed")
 
 
 def client_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
