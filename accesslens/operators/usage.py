@@ -15,13 +15,13 @@ from accesslens.functions.timestamps import hour_start, utc_date
 from accesslens.operators.sessions import sessionize
 
 
-def _distinct_elements(events: DataFrame, keys: list[str], name: str) -> DataFrame:
+def _distinct_elements(shapes: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Per ``keys``: number of distinct list elements over non-NULL lists.
 
-    Distinct lists are taken first (statements repeat the same list), so only
-    those are exploded.
+    ``shapes`` holds distinct (keys, ..., col_name_list) rows; statements
+    repeat the same list, so only distinct lists are exploded.
     """
-    lists = events.where(F.col("col_name_list").isNotNull()).select(*keys, "col_name_list").distinct()
+    lists = shapes.where(F.col("col_name_list").isNotNull()).select(*keys, "col_name_list").distinct()
     return (
         lists.select(*keys, F.explode("col_name_list").alias("_c"))
         .groupBy(*keys)
@@ -29,16 +29,32 @@ def _distinct_elements(events: DataFrame, keys: list[str], name: str) -> DataFra
     )
 
 
+def _shapes(events: DataFrame, keys: list[str]) -> DataFrame:
+    """Events collapsed to distinct (keys, client, list) with count and time range.
+
+    Both the counting and the column branch of a report read this one
+    aggregate. It is far smaller than the log, so it is written once as a
+    reliable checkpoint and the log is read and parsed once, not per branch.
+    Needs the session's checkpoint folder.
+    """
+    return (
+        events.groupBy(*keys, "orig_h", "col_name_list")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+        .checkpoint(eager=True)
+    )
+
+
 def table_access_daily(events: DataFrame) -> DataFrame:
     """Per (node_id, event_date): events, distinct clients, distinct columns read."""
+    keys = ["node_id", "event_date"]
     dated = events.where(F.col("ts").isNotNull() & F.col("node_id").isNotNull()).withColumn(
         "event_date", utc_date("ts")
     )
-    keys = ["node_id", "event_date"]
-    counts = dated.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_events"), F.countDistinct("orig_h").alias("n_clients")
+    shapes = _shapes(dated, keys)
+    counts = shapes.groupBy(*keys).agg(
+        F.sum("_n").cast("bigint").alias("n_events"), F.countDistinct("orig_h").alias("n_clients")
     )
-    columns = _distinct_elements(dated, keys, "n_columns")
+    columns = _distinct_elements(shapes, keys, "n_columns")
     return counts.join(columns, keys, "left").select(
         *keys, "n_events", "n_clients", F.coalesce("n_columns", F.lit(0)).alias("n_columns")
     )
@@ -94,10 +110,13 @@ def client_table_matrix(events: DataFrame) -> DataFrame:
     """Per (client, node): events, distinct columns read, first and last time."""
     keys = ["orig_h", "node_id"]
     pairs = events.where(F.col("orig_h").isNotNull() & F.col("node_id").isNotNull())
-    counts = pairs.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_events"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    shapes = _shapes(pairs.drop("orig_p"), ["node_id"])
+    counts = shapes.groupBy(*keys).agg(
+        F.sum("_n").cast("bigint").alias("n_events"),
+        F.min("_first").alias("first_ts"),
+        F.max("_last").alias("last_ts"),
     )
-    columns = _distinct_elements(pairs, keys, "n_columns")
+    columns = _distinct_elements(shapes, keys, "n_columns")
     return counts.join(columns, keys, "left").select(
         *keys,
         "n_events",
