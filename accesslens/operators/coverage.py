@@ -31,6 +31,23 @@ def catalog_columns(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def list_shapes(events: DataFrame) -> DataFrame:
+    """Events with a node, collapsed to distinct (node, client, list) with their count ``_n``.
+
+    Reports that look at the lists in several ways read this one aggregate,
+    far smaller than the log; it is written once as a reliable checkpoint so
+    the log is scanned and parsed once. It has the event columns those
+    reports use, so it stands in for the events there. Needs the session's
+    checkpoint folder.
+    """
+    return (
+        events.where(F.col("node_id").isNotNull())
+        .groupBy("node_id", "orig_h", "col_name_list")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .checkpoint(eager=True)
+    )
+
+
 def _listed(events: DataFrame) -> DataFrame:
     return events.where(F.col("node_id").isNotNull() & F.col("col_name_list").isNotNull())
 
@@ -125,10 +142,11 @@ def column_access_counts(events: DataFrame) -> DataFrame:
 
 def unused_columns(events: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Catalogued (node, column) pairs that no event reads, '*' reading every column."""
+    shapes = list_shapes(events)
     return (
         catalog_columns(snapshot)
-        .join(read_columns(events), ["node_id", "col_name"], "left_anti")
-        .join(star_nodes(events), "node_id", "left_anti")
+        .join(read_columns(shapes), ["node_id", "col_name"], "left_anti")
+        .join(star_nodes(shapes), "node_id", "left_anti")
     )
 
 
@@ -144,19 +162,16 @@ def unused_tables(events: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 def column_coverage(events: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Per catalogued node: the share of its distinct columns that events read."""
+    shapes = list_shapes(events)
     columns = catalog_columns(snapshot)
     n_columns = columns.groupBy("node_id").agg(F.count(F.lit(1)).alias("_n_columns"))
     n_read_direct = (
-        columns.join(read_columns(events), ["node_id", "col_name"], "left_semi")
+        columns.join(read_columns(shapes), ["node_id", "col_name"], "left_semi")
         .groupBy("node_id")
         .agg(F.count(F.lit(1)).alias("_n_direct"))
     )
-    n_events = (
-        events.where(F.col("node_id").isNotNull())
-        .groupBy("node_id")
-        .agg(F.count(F.lit(1)).alias("_n_events"))
-    )
-    stars = star_nodes(events).withColumn("_star", F.lit(True))
+    n_events = shapes.groupBy("node_id").agg(F.sum("_n").alias("_n_events"))
+    stars = star_nodes(shapes).withColumn("_star", F.lit(True))
     nodes = catalog_nodes(snapshot).select("node_id").distinct()
     joined = (
         nodes.join(n_columns, "node_id", "left")
@@ -208,19 +223,19 @@ def column_readers(events: DataFrame, snapshot: DataFrame) -> DataFrame:
     row per (column, client) before the shuffle, which for a wide table read
     whole by many clients would multiply the data moved.
     """
+    shapes = list_shapes(events)
     columns = catalog_columns(snapshot)
     empty = F.array().cast("array<string>")
     direct = (
-        _element_reads(events)
-        .where(F.col("orig_h").isNotNull())
-        .select("node_id", "col_name", "orig_h")
+        shapes.where(F.col("orig_h").isNotNull() & F.col("col_name_list").isNotNull())
+        .select("node_id", "orig_h", F.explode("col_name_list").alias("col_name"))
         .distinct()
         .join(columns, ["node_id", "col_name"], "left_semi")
         .groupBy("node_id", "col_name")
         .agg(F.collect_list("orig_h").alias("_direct"))
     )
     star = (
-        _listed(events)
+        _listed(shapes)
         .where(F.array_contains("col_name_list", STAR) & F.col("orig_h").isNotNull())
         .select("node_id", "orig_h")
         .distinct()
