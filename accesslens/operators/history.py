@@ -24,17 +24,22 @@ def new_client_node_pairs(events: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def dormant_tables(events: DataFrame, stored: DataFrame, snapshot: DataFrame, days: int = 14) -> DataFrame:
-    """Catalogued nodes with no access in the ``days`` before the log's latest event."""
-    timed = [
-        df.where(F.col("ts").isNotNull() & F.col("node_id").isNotNull()).select("node_id", "ts")
-        for df in (events, stored)
-    ]
-    last = timed[0].unionByName(timed[1]).groupBy("node_id").agg(F.max("ts").alias("last_ts"))
-    as_of = (
-        events.where(F.col("ts").isNotNull() & F.col("node_id").isNotNull())
-        .select(F.max(F.unix_micros("ts")))
-        .scalar()
-    )
+    """Catalogued nodes with no access in the ``days`` before the log's latest event.
+
+    Needs the session's checkpoint folder.
+    """
+    def last_by_node(df: DataFrame) -> DataFrame:
+        return (
+            df.where(F.col("ts").isNotNull() & F.col("node_id").isNotNull())
+            .groupBy("node_id")
+            .agg(F.max("ts").alias("last_ts"))
+        )
+
+    # Today's last access per node is small and feeds both the as-of time and
+    # the result: checkpoint it so the log is read once.
+    today = last_by_node(events).checkpoint(eager=True)
+    last = today.unionByName(last_by_node(stored)).groupBy("node_id").agg(F.max("last_ts").alias("last_ts"))
+    as_of = today.select(F.max(F.unix_micros("last_ts"))).scalar()
     nodes = snapshot.where(F.col("node_id").isNotNull()).select("node_id").distinct()
     # Whole days of 24 hours in UTC, whatever the session time zone.
     cut = F.timestamp_micros(as_of - F.lit(int(days) * 86_400_000_000))
@@ -46,8 +51,15 @@ def dormant_tables(events: DataFrame, stored: DataFrame, snapshot: DataFrame, da
 def key_collisions_by_precision(events: DataFrame) -> DataFrame:
     """How many events share (ts, node_id) at millisecond versus whole-second time."""
     keyed = events.where(F.col("ts").isNotNull() & F.col("node_id").isNotNull())
-    both = keyed.select(F.lit("millis").alias("time_precision"), F.col("ts").alias("_t"), "node_id").unionByName(
-        keyed.select(F.lit("seconds").alias("time_precision"), truncate_to_second("ts").alias("_t"), "node_id")
+    # Both precisions come from one pass over the events.
+    both = keyed.select(
+        "node_id",
+        F.inline(
+            F.array(
+                F.struct(F.lit("millis").alias("time_precision"), F.col("ts").alias("_t")),
+                F.struct(F.lit("seconds").alias("time_precision"), truncate_to_second("ts").alias("_t")),
+            )
+        ),
     )
     per_key = both.groupBy("time_precision", "_t", "node_id").agg(F.count(F.lit(1)).alias("_n"))
     shared = F.col("_n") >= 2

@@ -100,9 +100,18 @@ def access_anomaly_scores(events: DataFrame, history: DataFrame, threshold: floa
     tiny changes). A day scores the larger absolute z of the two plus 3 times
     the share of its tables the client never read in the history; clients
     without history score on that share alone. ``is_anomaly`` marks scores
-    above ``threshold``.
+    above ``threshold``. Needs the session's checkpoint folder.
     """
-    days = _client_days(events)
+    # Today's events as (client, date, node) counts, small and read twice.
+    today = (
+        events.where(F.col("orig_h").isNotNull() & F.col("ts").isNotNull())
+        .groupBy("orig_h", utc_date("ts").alias("event_date"), "node_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .checkpoint(eager=True)
+    )
+    days = today.groupBy("orig_h", "event_date").agg(
+        F.sum("_n").cast("bigint").alias("n_events"), F.countDistinct("node_id").alias("n_nodes")
+    )
     past = _client_days(history)
     model = past.groupBy("orig_h").agg(
         F.count(F.lit(1)).alias("history_days"),
@@ -116,11 +125,7 @@ def access_anomaly_scores(events: DataFrame, history: DataFrame, threshold: floa
         .select("orig_h", "node_id")
         .distinct()
     )
-    today_nodes = (
-        events.where(F.col("orig_h").isNotNull() & F.col("ts").isNotNull() & F.col("node_id").isNotNull())
-        .select("orig_h", utc_date("ts").alias("event_date"), "node_id")
-        .distinct()
-    )
+    today_nodes = today.where(F.col("node_id").isNotNull()).select("orig_h", "event_date", "node_id")
     new_nodes = (
         today_nodes.join(seen, ["orig_h", "node_id"], "left_anti")
         .groupBy("orig_h", "event_date")

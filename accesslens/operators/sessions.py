@@ -29,14 +29,18 @@ def sessionize(
     A session ends when the next time of the same key is more than
     ``gap_seconds`` later; exactly ``gap_seconds`` continues it, and equal
     times share a session. ``n_nodes`` counts distinct non-NULL
-    ``distinct_col`` values of the session.
+    ``distinct_col`` values of the session. Needs the session's checkpoint
+    folder.
     """
     gap = F.lit(gap_seconds * 1_000_000)
-    # One row per (key, time, value) with its event count: repeats collapse map-side.
+    # One row per (key, time, value) with its event count: repeats collapse
+    # map-side. Two branches read it (rows and bucket summaries), so it is
+    # written once as a reliable checkpoint instead of re-reading the input.
     rows = (
         events.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
         .groupBy(key, ts, distinct_col)
         .agg(F.count(F.lit(1)).alias("_n"))
+        .checkpoint(eager=True)
         .withColumn("_us", F.unix_micros(ts))
         .withColumn("_b", F.floor(F.col("_us") / F.lit(bucket_seconds * 1_000_000)))
     )

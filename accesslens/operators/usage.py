@@ -311,12 +311,15 @@ def heavy_hitter_pairs(events: DataFrame, share: float = 0.001) -> DataFrame:
     """(client, node) pairs holding at least ``share`` of all access.
 
     Counts are combined map-side, so the shuffle carries one row per pair and
-    task; the total comes from the same aggregate as a scalar subquery.
+    task; the pair counts are checkpointed once and the total is a scalar
+    subquery over them, so the input is read once. Needs the session's
+    checkpoint folder.
     """
     counts = (
         events.where(F.col("orig_h").isNotNull() & F.col("node_id").isNotNull())
         .groupBy("orig_h", "node_id")
         .agg(F.count(F.lit(1)).alias("est_events"))
+        .checkpoint(eager=True)
     )
     total = counts.select(F.sum("est_events")).scalar()
     return counts.where(F.col("est_events") >= F.lit(share) * total)
