@@ -8,8 +8,10 @@ tables derived from them) live here. On a cluster the root is a shared folder
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -24,6 +26,18 @@ def _join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+@functools.lru_cache(maxsize=1)
+def code_tag() -> str:
+    """Short hash of this library's code and SQL: stored state is kept per code version."""
+    package = Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for path in sorted(package.rglob("*")):
+        if path.suffix in (".py", ".sql") and path.is_file():
+            digest.update(str(path.relative_to(package)).encode())
+            digest.update(path.read_bytes())
+    return digest.hexdigest()[:8]
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """The session's checkpoint folder; ``fallback`` is set only when none is configured."""
     sc = spark.sparkContext
@@ -55,14 +69,15 @@ class TableStore:
         """A store of its own for the run of ``job`` over ``input_folder``.
 
         Runs over different inputs, of different jobs, or of different
-        library versions never share stored tables or stream progress, so
-        they can run side by side and a rerun only ever meets its own state.
+        library code never share stored tables or stream progress, so they
+        can run side by side and a rerun only ever meets state that the same
+        code wrote.
         """
         base = cls.for_session(spark).root
         folder = os.path.abspath(input_folder) if "://" not in input_folder else input_folder
         tag = hashlib.sha1(folder.encode()).hexdigest()[:10]
         name = os.path.basename(folder.rstrip("/")) or "input"
-        root = _join(base, "runs", f"v{__version__}", f"{name}-{tag}")
+        root = _join(base, "runs", f"v{__version__}-{code_tag()}", f"{name}-{tag}")
         return cls(spark, _join(root, job) if job else root)
 
     def path(self, table: str) -> str:
