@@ -24,8 +24,13 @@ def reference_names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "parsed_log")
 
 
-def reference_sql(name: str) -> str:
-    """A complete DuckDB statement for job ``name``."""
+def with_shared_views(body: str) -> str:
+    """A complete DuckDB statement: ``body`` over the shared views of ``parsed_log.sql``."""
     shared = _strip_comments((_HERE / "parsed_log.sql").read_text())
-    body = _strip_comments((_HERE / f"{name}.sql").read_text()).strip().rstrip(";")
+    body = _strip_comments(body).strip().rstrip(";")
     return f"WITH {shared},\n_result AS (\n{body}\n)\nSELECT * FROM _result"
+
+
+def reference_sql(name: str) -> str:
+    """A complete DuckDB statement for job ``name``."""
+    return with_shared_views((_HERE / f"{name}.sql").read_text())
