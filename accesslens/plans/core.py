@@ -33,9 +33,9 @@ def scan_query_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview(df: DataFrame, n: int = 5, order_by: list | None = None, show: bool = False) -> DataFrame:
     """Up to ``n`` rows, the first ``n`` of ``order_by`` when given.
 
-    With ``show=True`` the rows are also printed untruncated. Spark stops
-    reading as soon as it has the rows (or keeps a top-n heap per task when
-    an order is given), so the cost does not grow with the table.
+    With ``show=True`` the rows are also printed untruncated. Without an
+    order Spark stops reading as soon as it has the rows; with one, each task
+    keeps only its top ``n`` rows, so only ``n`` rows per task are moved.
     """
     rows = (df.orderBy(*order_by) if order_by else df).limit(n)
     if show:
