@@ -104,3 +104,13 @@ def test_zoneless_times_read_as_utc(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert micros == int(dt.datetime(2026, 11, 2, 10, 0, 0, 123000, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+
+
+def test_job_stores_are_separate(spark, sf001, sf0001):
+    from accesslens.sources.store import code_tag
+
+    a = TableStore.for_inputs(spark, sf001, "catalog_snapshot").root
+    b = TableStore.for_inputs(spark, sf001, "access_events").root
+    c = TableStore.for_inputs(spark, sf0001, "catalog_snapshot").root
+    assert len({a, b, c}) == 3
+    assert code_tag() in a and a == TableStore.for_inputs(spark, sf001, "catalog_snapshot").root
