@@ -296,3 +296,23 @@ def test_preview_first_rows_of_a_total_order(spark, sf001):
     assert len(unordered) == 5
     longest = log.agg(F.max(F.length("cmd"))).first()[0]
     assert core.preview(log.orderBy(F.desc(F.length("cmd"))), 1).first()["cmd"].__len__() == longest
+
+
+def test_in_place_store_merges(spark, sf001):
+    from accesslens.schemas import SNAPSHOT_SCHEMA
+    from accesslens.sources.files import InputTables
+
+    tables = InputTables(spark, sf001)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="accesslens-store-"))
+    store.overwrite(core.SNAPSHOT_TABLE, tables.stored_snapshot())
+    store.overwrite(core.EVENTS_TABLE, tables.stored_events())
+    today = catalog_snapshot(tables.catalog())
+    new = event_ops.access_events(tables.query_log())
+    maintenance.merge_snapshot_in_store(store, today)
+    maintenance.merge_events_in_store(store, new)
+    assert _bag(store.read(core.SNAPSHOT_TABLE, SNAPSHOT_SCHEMA)) == _bag(
+        ops.upsert_snapshot(tables.stored_snapshot(), today)
+    )
+    merged = store.read(core.EVENTS_TABLE, EVENTS_SCHEMA)
+    assert merged.count() == ops.upsert_events(tables.stored_events(), new).count()
+    assert store.read(maintenance.UNMERGED_TABLE).count() == ops.unmergeable_events(new).count()
