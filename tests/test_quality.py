@@ -72,3 +72,30 @@ def test_log_quality_counts(spark):
     assert len(dups) == 1 and dups[0].copies == 2
     bad = {r.cmd: (r.reason, r.n_rows, r.n_clients) for r in malformed_statements(log).collect()}
     assert bad == {"select a from d.t;": ("no_target", 2, 2), None: ("null_cmd", 1, 0)}
+
+
+def test_top_tables_ties_and_rolling_gaps(spark):
+    import datetime as dt
+
+    from accesslens.operators.usage import rolling_node_access, top_tables_per_day
+    from accesslens.schemas import EVENTS_SCHEMA
+
+    day = dt.datetime(2026, 11, 2, 12)
+    # Made-up events: twelve nodes on one day, "n00" and "n01" tied at the top;
+    # node "g" read on days 0, 1 and 8 (a gap longer than the 7-day window).
+    rows = [(day, "n00", "c", 1, ["x"])] * 5 + [(day, "n01", "c", 1, ["x"])] * 5
+    rows += [(day, f"n{i:02d}", "c", 1, ["x"]) for i in range(2, 12)]
+    rows += [(day + dt.timedelta(days=d), "g", "c", 1, ["x"]) for d in (0, 1, 8)]
+    events = spark.createDataFrame(rows, EVENTS_SCHEMA)
+    top = [
+        (r["rank"], r.node_id, r.n_events)
+        for r in top_tables_per_day(events).where(f"event_date = '{day.date()}'").orderBy("rank").collect()
+    ]
+    assert top[:2] == [(1, "n00", 5), (2, "n01", 5)] and len(top) == 10
+    assert [r[1] for r in top[2:]] == ["g"] + [f"n{i:02d}" for i in range(2, 9)]
+    rolling = {r.event_date: (r.n_day, r.n_7d) for r in rolling_node_access(events).where("node_id = 'g'").collect()}
+    assert rolling == {
+        day.date(): (1, 1),
+        (day + dt.timedelta(days=1)).date(): (1, 2),
+        (day + dt.timedelta(days=8)).date(): (1, 1),
+    }
