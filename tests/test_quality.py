@@ -99,3 +99,30 @@ def test_top_tables_ties_and_rolling_gaps(spark):
         (day + dt.timedelta(days=1)).date(): (1, 2),
         (day + dt.timedelta(days=8)).date(): (1, 1),
     }
+
+
+def test_session_edges(spark):
+    import datetime as dt
+
+    from accesslens.operators.usage import client_sessions
+    from accesslens.schemas import EVENTS_SCHEMA
+
+    t0 = dt.datetime(2026, 11, 2, 9, 0, 0, 5000)
+    gap = dt.timedelta(minutes=30)
+    ms = dt.timedelta(milliseconds=1)
+    # Made-up events of client "c": one long session with an event every 20
+    # minutes for 4 hours (many buckets), an exact 30-minute gap (continues),
+    # then a gap of 30 minutes and 1 ms (splits); equal times count twice.
+    times = [t0 + dt.timedelta(minutes=20 * i) for i in range(13)]
+    times += [times[-1] + gap]
+    times += [times[-1] + gap + ms, times[-1] + gap + ms]
+    rows = [(t, f"n{i % 3}", "c", 1, ["x"]) for i, t in enumerate(times)]
+    rows += [(t0, "n0", None, 1, ["x"])]
+    sessions = sorted(
+        (r.session_start, r.session_end, r.n_events, r.n_nodes)
+        for r in client_sessions(spark.createDataFrame(rows, EVENTS_SCHEMA)).collect()
+    )
+    assert sessions == [
+        (times[0], times[13], 14, 3),
+        (times[14], times[14], 2, 2),
+    ]
