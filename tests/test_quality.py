@@ -126,3 +126,29 @@ def test_session_edges(spark):
         (times[0], times[13], 14, 3),
         (times[14], times[14], 2, 2),
     ]
+
+
+def test_enriched_events_semantics(spark):
+    from accesslens.operators.coverage import access_events_enriched
+    from accesslens.schemas import EVENTS_SCHEMA, SNAPSHOT_SCHEMA
+
+    # Made-up snapshot and events.
+    snapshot = spark.createDataFrame([("k", ["email", "id"]), (None, ["zz"])], SNAPSHOT_SCHEMA)
+    events = spark.createDataFrame(
+        [
+            (None, "k", "c", 1, ["Email", "*", "id", "Email", "x"]),
+            (None, "k", "c", 2, ["id"]),
+            (None, "k", "c", 3, None),
+            (None, "other", "c", 4, ["id"]),
+            (None, None, "c", 5, None),
+        ],
+        EVENTS_SCHEMA,
+    )
+    got = {r.orig_p: (r.known_table, r.unknown_columns) for r in access_events_enriched(events, snapshot).collect()}
+    assert got == {
+        1: (True, ["Email", "Email", "x"]),
+        2: (True, []),
+        3: (True, None),
+        4: (False, None),
+        5: (False, None),
+    }
