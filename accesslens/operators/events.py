@@ -120,7 +120,7 @@ def check_statements(log: DataFrame) -> None:
     """Raise :class:`MalformedStatementError` when any statement is malformed."""
     found, cmd = first_malformed_statement(log)
     if found:
-        shown = "NULL" if cmd is None else repr(cmd[:500])
+        shown = "NULL" if cmd is None else repr(cmd)
         raise MalformedStatementError(f"malformed statement in the query log: {shown}")
 
 
