@@ -74,13 +74,18 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     node_labels = by_client.join(labels, "client").groupBy("node").agg(F.min("label").alias("label"))
-    return labels.select(
+    vertices = labels.select(
         F.lit("client").alias("kind"), F.col("client").alias("name"), F.col("label").alias("component")
     ).unionByName(
         node_labels.select(
             F.lit("node").alias("kind"), F.col("node").alias("name"), F.col("label").alias("component")
         )
     )
+    # One row per vertex: write it once and release the cached edges and labels.
+    vertices = vertices.checkpoint(eager=True)
+    for cached in (by_client, by_node, labels):
+        cached.unpersist()
+    return vertices
 
 
 def client_node_components(events: DataFrame) -> DataFrame:
