@@ -171,6 +171,7 @@ def node_coaccess_rank(
         ranks = fresh.select("node", "_w", "_k", F.col("_new").alias("rank"))
         if delta is None or delta < tol:
             break
-    by_node.unpersist()
-    by_client.unpersist()
-    return ranks.select(F.col("node").alias("node_id"), "rank")
+    result = ranks.select(F.col("node").alias("node_id"), "rank").checkpoint(eager=True)
+    for cached in (by_node, by_client, ranks):
+        cached.unpersist()
+    return result
