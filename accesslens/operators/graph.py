@@ -138,6 +138,7 @@ def node_coaccess_rank(
         start = F.lit(1.0 / n)
     ranks = nodes.select("node", "_w", "_k", start.alias("rank")).checkpoint(eager=True)
     dangling = ranks.where(F.col("_w") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    fresh = ranks
     for round_no in range(max_rounds):
         ranks = ranks.withColumn(
             "_c", F.when(F.col("_w") > 0, F.col("rank") / F.col("_w")).otherwise(F.lit(0.0))
@@ -172,6 +173,6 @@ def node_coaccess_rank(
         if delta is None or delta < tol:
             break
     result = ranks.select(F.col("node").alias("node_id"), "rank").checkpoint(eager=True)
-    for cached in (by_node, by_client, ranks):
+    for cached in (by_node, by_client, fresh):
         cached.unpersist()
     return result
