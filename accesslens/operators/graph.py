@@ -140,6 +140,7 @@ def node_coaccess_rank(
     dangling = ranks.where(F.col("_w") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     fresh = ranks
     for round_no in range(max_rounds):
+        previous = fresh
         ranks = ranks.withColumn(
             "_c", F.when(F.col("_w") > 0, F.col("rank") / F.col("_w")).otherwise(F.lit(0.0))
         )
@@ -168,7 +169,7 @@ def node_coaccess_rank(
             F.max(F.abs(F.col("_new") - F.col("rank")) / F.col("_new")),
             F.coalesce(F.sum(F.when(F.col("_w") == 0, F.col("_new"))), F.lit(0.0)),
         ).first()
-        ranks.unpersist()
+        previous.unpersist()
         ranks = fresh.select("node", "_w", "_k", F.col("_new").alias("rank"))
         if delta is None or delta < tol:
             break
