@@ -78,7 +78,7 @@ def catalog_case_conflicts(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _checks_to_rows(df: DataFrame, names: list[str]) -> DataFrame:
+def _counts_to_rows(df: DataFrame, names: list[str]) -> DataFrame:
     return df.unpivot([], names, "check_name", "n_rows").select(
         "check_name", F.col("n_rows").cast("bigint").alias("n_rows")
     )
@@ -120,6 +120,6 @@ def catalog_quality_report(catalog: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_names"), F.sum("_n").alias("_n"))
         .agg(weigh(F.col("_names") >= 2).alias("case_variant"))
     )
-    return _checks_to_rows(
+    return _counts_to_rows(
         totals, ["rows", "repeated_rows", "null_key_part", "null_col_name", "padded_col_name"]
-    ).unionByName(_checks_to_rows(variants, ["case_variant"]))
+    ).unionByName(_counts_to_rows(variants, ["case_variant"]))
