@@ -30,7 +30,7 @@ _BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 _END = "\n"
 _NEVER = 1 << 60
 # Entries after which a cache is emptied, which bounds a worker's memory.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 600_000
 
 
 def _byte_characters() -> dict[int, str]:
@@ -143,13 +143,26 @@ class Merges:
 
     def prefixes(self, piece: str) -> tuple[list, list[int]]:
         """The last token and the token count of every prefix of ``piece``, the empty one first."""
-        last, count = [""], [0]
-        inner = len(piece) - 1 if self.marks_end else -1
-        for i in range(1, len(piece) + 1):
-            token = None if i == inner else self._last(piece, i, last)
-            last.append(token)
-            count.append(count[i - len(token)] + 1 if token else 0)
-        return last, count
+        return next(self.in_order([piece]))
+
+    def in_order(self, pieces: Iterable[str]) -> Iterator[tuple[list, list[int]]]:
+        """``prefixes`` of each piece; what a piece shares with the one before it is not redone.
+
+        The lists are valid until the next piece is asked for. Sorted pieces share the most.
+        """
+        last, count, before, tail = [""], [0], "", 2 if self.marks_end else 0
+        for piece in pieces:
+            same, most = 0, min(len(piece), len(before)) - tail
+            while same < most and piece[same] == before[same]:
+                same += 1
+            del last[same + 1 :], count[same + 1 :]
+            inner = len(piece) - 1 if self.marks_end else -1
+            for i in range(same + 1, len(piece) + 1):
+                token = None if i == inner else self._last(piece, i, last)
+                last.append(token)
+                count.append(count[i - len(token)] + 1 if token else 0)
+            before = piece
+            yield last, count
 
     def stream(self, symbols: Iterable[str]) -> Iterator[str]:
         """Tokens of one piece, each as soon as no later symbol can change it.
@@ -210,6 +223,7 @@ class BpeTokenizer:
         splits = [p for p in spec["pre_tokenizer"].get("pretokenizers", []) if p["type"] == "Split"]
         #: Whether white space only separates words, so that words can be encoded one by one.
         self.drops_space = bool(splits)
+        self._end = _END if self.merges.marks_end else ""
         self._split = _pattern(splits[0]["pattern"]["Regex"] if splits else _BYTE_LEVEL)
         self._bytes = spec["decoder"] is not None
         self._names = {i: t for t, i in (model["vocab"] | self.special).items()}
@@ -224,32 +238,41 @@ class BpeTokenizer:
             text = text.lower() if "Σ" not in text else "".join(map(str.lower, text))
         return text
 
-    def pieces(self, text: str) -> Iterator[str | int]:
+    def pieces(self, text: str) -> list[str | int]:
         """The pieces that are encoded on their own, in base symbols; a special token as its id."""
-        for part in self._special.split(text) if self._special else [text]:
+        if text.isascii() and text.isalpha():
+            text = text.lower() if "Lowercase" in self._steps else text
+            return [text + self._end]
+        found: list[str | int] = []
+        special = any(s in text for s in self.special)
+        for part in self._special.split(text) if special else [text]:
             if part in self.special:
-                yield self.special[part]
+                found.append(self.special[part])
                 continue
             for piece in self._split.findall(self._normalized(part)):
-                symbols = piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-                yield symbols + _END if self.merges.marks_end else symbols
+                symbols = piece if piece.isascii() else piece.encode().decode("latin-1")
+                found.append(symbols.translate(_BYTE_CHARACTERS) + self._end)
+        return found
 
     def encode(self, text: str) -> list[int]:
         """Token ids of ``text``, special tokens' strings as those tokens."""
-        ids, known = [], self._pieces
-        for piece in self.pieces(text):
-            if isinstance(piece, int):
-                ids.append(piece)
-                continue
-            found = known.get(piece)
-            if found is None:
-                if len(known) > CACHE_ENTRIES:
-                    known.clear()
-                found = self.merges.encode(piece)
-                if len(piece) < 64:
-                    known[piece] = found
-            ids += found
-        return ids
+        return self.encode_each([text])[0]
+
+    def encode_each(self, texts: Iterable[str]) -> list[list[int]]:
+        """Token ids of each text. Pieces not yet known are encoded once, in order."""
+        split, known = list(map(self.pieces, texts)), self._pieces
+        if len(known) > CACHE_ENTRIES:
+            known.clear()
+        ids, long = self.merges.ids, 8 * self.merges.lookahead
+        new = {p for pieces in split for p in pieces if p not in known and not isinstance(p, int)}
+        own = {p: self.merges.encode(p) for p in new if len(p) > long}
+        new = sorted(new.difference(own))
+        for piece, (last, _) in zip(new, self.merges.in_order(new)):
+            known[piece] = [ids[t] for t in self.merges._walk(last, len(piece))]
+        return [
+            [i for p in pieces for i in ((p,) if isinstance(p, int) else own.get(p) or known[p])]
+            for pieces in split
+        ]
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
         """Text of each token in turn; joined, they are the text of all.

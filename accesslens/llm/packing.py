@@ -13,15 +13,14 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from accesslens.llm.bpe import CACHE_ENTRIES, packed
-from accesslens.llm.tokens import id_and_text, slices
+from accesslens.llm.bpe import packed
+from accesslens.llm.tokens import id_and_text, packed_ids, slices
 
 COLUMNS = {
     "doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(),
@@ -106,35 +105,6 @@ class SumOfSquares:
         self.open, self.count = {}, np.zeros_like(self.count)
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str):
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_str(definition), {}
-
-
-def packed_ids(texts: list[str], definition: str) -> list[bytes]:
-    """Token ids of each text, for tokenizers that drop white space.
-
-    Words that the worker's cache lacks are encoded together; a text with
-    separators 0x1C-0x1F, which are tokens, is encoded as a whole.
-    """
-    tokenizer, known = _tokenizer(definition)
-
-    def encode(parts: list[str]) -> list[bytes]:
-        return [packed(e.ids) for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-
-    if len(known) > CACHE_ENTRIES:
-        known.clear()
-    words = [None if any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split() for t in texts]
-    new = list({w for part in words if part for w in part if w not in known})
-    known.update(zip(new, encode(new)))
-    return [
-        encode([text])[0] if part is None else b"".join(map(known.__getitem__, part))
-        for text, part in zip(texts, words)
-    ]
-
-
 def pack_documents(docs: DataFrame, definition: str, end_id: int, size: int = 4096) -> DataFrame:
     """Pieces of every document's tokens and their places in sequences of at most ``size`` tokens.
 

@@ -2,7 +2,7 @@
 
 White space separates words for good, so a text's tokens are those of its
 words in turn. Each worker encodes a word once and keeps the result, in a cache
-of bounded size. The tokenizer file is read where the job is started and sent
+of bounded size; new words are encoded in order, so that they share prefixes. The tokenizer file is read where the job is started and sent
 along with the tasks.
 """
 
@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,20 +19,7 @@ from pyspark.sql import functions as F
 from accesslens.llm.bpe import CACHE_ENTRIES, BpeTokenizer, packed
 
 # Rows handled between two outputs, which bounds what a task holds besides its input.
-_SLICE = 512
-
-
-class WordCache(dict):
-    """What ``make`` gives for a word; emptied when full."""
-
-    def __init__(self, make: Callable[[str], object]):
-        self.make = make
-
-    def __missing__(self, word: str):
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-        found = self[word] = self.make(word)
-        return found
+_SLICE = 2048
 
 
 @lru_cache(maxsize=2)
@@ -42,15 +28,46 @@ def tokenizer(definition: str) -> BpeTokenizer:
     return BpeTokenizer(definition)
 
 
+class Words:
+    """What ``make`` finds for words, looked up by word.
+
+    ``make`` takes texts and returns a value for each. Where the tokenizer
+    keeps white space, an entry stands for the word after one space. Emptied
+    when full.
+    """
+
+    def __init__(self, codec: BpeTokenizer, make: Callable[[list[str]], list]):
+        self.codec, self.make, self.known = codec, make, {}
+
+    def split(self, texts: list[str]) -> list[tuple[str, list[str]] | None]:
+        """Each text's start and its words, all of them known from now on; None if it has no safe cut."""
+        parts = list(map(self.codec.words, texts))
+        if self.codec.drops_space:
+            found = [None if p is None else ("", p) for p in parts]
+        else:
+            found = [None if p is None else (p[0], p[1:]) for p in parts]
+        if len(self.known) > CACHE_ENTRIES:
+            self.known.clear()
+        new = list(set().union(*(p[1] for p in found if p)).difference(self.known))
+        space = "" if self.codec.drops_space else " "
+        self.known.update(zip(new, self.make([space + word for word in new])))
+        return found
+
+
 @lru_cache(maxsize=2)
-def _counters(definition: str) -> tuple[WordCache, WordCache]:
-    """Token counts of a text's first part, and of a part that follows one space."""
+def _counts(definition: str) -> Words:
     codec = tokenizer(definition)
+    known: dict[str, int] = {}
 
-    def count(text: str) -> int:
-        return sum(1 if isinstance(p, int) else codec.merges.prefixes(p)[1][-1] for p in codec.pieces(text))
+    def make(texts: list[str]) -> list[int]:
+        split = list(map(codec.pieces, texts))
+        if len(known) > CACHE_ENTRIES:
+            known.clear()
+        new = sorted({p for pieces in split for p in pieces if p not in known and not isinstance(p, int)})
+        known.update((piece, count[-1]) for piece, (_, count) in zip(new, codec.merges.in_order(new)))
+        return [sum(1 if isinstance(p, int) else known[p] for p in pieces) for pieces in split]
 
-    return WordCache(count), WordCache(count if codec.drops_space else lambda part: count(" " + part))
+    return Words(codec, make)
 
 
 def prefix_counts(codec: BpeTokenizer, piece: str) -> list[int]:
@@ -58,23 +75,40 @@ def prefix_counts(codec: BpeTokenizer, piece: str) -> list[int]:
     return codec.merges.prefixes(piece)[1]
 
 
-def count_tokens(text: str, definition: str) -> int:
-    """Exact number of tokens of ``text``."""
-    first, later = _counters(definition)
-    parts = tokenizer(definition).words(text)
-    if parts is None:
-        return first.make(text)
-    return first[parts[0]] + sum(map(later.__getitem__, parts[1:])) if parts else 0
-
+def count_tokens(texts: list[str], definition: str, limit: int) -> list[tuple[int, int]]:
+    """Exact number of tokens of each text, and the bytes that its first ``limit`` tokens cover.
 
-def bytes_within(text: str, budget: int, definition: str) -> int:
+    For byte-level files that keep white space.
+    """
+    words = _counts(definition)
+    split = words.split(texts)
+    starts = words.make([text if parts is None else parts[0] for text, parts in zip(texts, split)])
+    found = []
+    for text, parts, start in zip(texts, split, starts):
+        counts = list(map(words.known.__getitem__, parts[1])) if parts else []
+        total = start + sum(counts)
+        if total <= limit:
+            covered = len(text.encode())
+        elif parts is None or start > limit:
+            covered = bytes_within(text if parts is None else parts[0], limit, words.codec)
+        else:
+            left, n = limit - start, 0
+            while counts[n] <= left:
+                left -= counts[n]
+                n += 1
+            covered = len(" ".join([parts[0], *parts[1][:n]]).encode())
+            covered += bytes_within(" " + parts[1][n], left, words.codec)
+        found.append((total, covered))
+    return found
+
+
+def bytes_within(text: str, budget: int, codec: BpeTokenizer) -> int:
     """UTF-8 bytes of ``text`` that its first ``budget`` tokens cover.
 
-    For byte-level files that keep white space. Whole pieces are counted;
-    in the piece that passes the budget, the prefix counts name the place.
+    Whole pieces are counted; in the piece that passes the budget, the prefix
+    counts name the place.
     """
-    codec, covered = tokenizer(definition), 0
-    names = {i: len(t.encode()) for t, i in codec.special.items()}
+    covered, names = 0, {i: len(t.encode()) for t, i in codec.special.items()}
     for piece in codec.pieces(text):
         if isinstance(piece, int):
             if budget < 1:
@@ -104,11 +138,7 @@ def token_counts(docs: DataFrame, definition: str, limit: int = 512) -> DataFram
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in slices(batches):
             sizes = [len(t.encode()) for t in texts]
-            tokens = [count_tokens(t, definition) for t in texts]
-            fit = [
-                size if n <= limit else bytes_within(text, limit, definition)
-                for text, size, n in zip(texts, sizes, tokens)
-            ]
+            tokens, fit = zip(*count_tokens(texts, definition, limit))
             yield pa.record_batch(
                 [ids, pa.array(sizes, pa.int64()), pa.array(tokens, pa.int64()),
                  pa.array([n > limit for n in tokens], pa.bool_()), pa.array(fit, pa.int64())],
@@ -120,22 +150,38 @@ def token_counts(docs: DataFrame, definition: str, limit: int = 512) -> DataFram
 
 
 @lru_cache(maxsize=2)
-def _encodings(definition: str) -> WordCache:
+def _encodings(definition: str) -> Words:
     codec = tokenizer(definition)
-    return WordCache(lambda word: (packed(ids := codec.encode(word)), "".join(codec.decode(ids))))
+    return Words(codec, lambda texts: [(packed(i), "".join(codec.decode(i))) for i in codec.encode_each(texts)])
+
 
+def encode_and_decode(texts: list[str], definition: str) -> Iterator[tuple[bytes, str]]:
+    """Packed token ids of each text, and the text that decoding them gives."""
+    words, codec = _encodings(definition), tokenizer(definition)
+    split = words.split(texts) if codec.drops_space else [None] * len(texts)
+    for text, parts in zip(texts, split):
+        if parts is None:
+            ids = codec.encode(text)
+            yield packed(ids), "".join(codec.decode(ids))
+        elif not parts[1]:
+            yield b"", ""
+        else:
+            ids, decoded = zip(*map(words.known.__getitem__, parts[1]))
+            yield b"".join(ids), " ".join(filter(None, decoded))
 
-def encode_and_decode(text: str, definition: str) -> tuple[bytes, str]:
-    """Packed token ids of ``text``, and the text that decoding them gives."""
+
+@lru_cache(maxsize=2)
+def _ids(definition: str) -> Words:
     codec = tokenizer(definition)
-    words = codec.words(text) if codec.drops_space else None
-    if words is None:
-        ids = codec.encode(text)
-        return packed(ids), "".join(codec.decode(ids))
-    if not words:
-        return b"", ""
-    ids, texts = zip(*map(_encodings(definition).__getitem__, words))
-    return b"".join(ids), " ".join(filter(None, texts))
+    return Words(codec, lambda texts: list(map(packed, codec.encode_each(texts))))
+
+
+def packed_ids(texts: list[str], definition: str) -> Iterator[bytes]:
+    """Token ids of each text as packed 32-bit integers."""
+    words, codec = _ids(definition), tokenizer(definition)
+    split = words.split(texts) if codec.drops_space else [None] * len(texts)
+    for text, parts in zip(texts, split):
+        yield packed(codec.encode(text)) if parts is None else b"".join(map(words.known.__getitem__, parts[1]))
 
 
 def encodings(docs: DataFrame, definition: str) -> DataFrame:
@@ -164,7 +210,7 @@ def _encoded(docs: DataFrame, definition: str, columns: str, row: Callable) -> D
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in slices(batches):
-            found = zip(*(row(*encode_and_decode(*x)) for x in zip(texts, repeat(definition))))
+            found = zip(*(row(*x) for x in encode_and_decode(texts, definition)))
             yield pa.record_batch([ids, *map(pa.array, found)], names)
 
     return id_and_text(docs).mapInArrow(encode, f"doc_id long, {columns}")

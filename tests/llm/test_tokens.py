@@ -73,7 +73,7 @@ def test_budget_is_answered_inside_a_piece(byte_bpe):
     text = "some antidisestablishmentarianism"
     ids = codec.encode(text)
     for budget in range(len(ids) + 2):
-        covered = bytes_within(text, budget, byte_bpe)
+        covered = bytes_within(text, budget, codec)
         assert text[:covered] == "".join(codec.decode(ids[:budget]))
 
 
