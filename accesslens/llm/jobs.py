@@ -13,6 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from accesslens.llm.neardup import near_duplicate_classes
 from accesslens.llm.packing import pack_documents
 from accesslens.llm.tokens import encoding_digests, token_counts
 from accesslens.llm.urls import Rule, judge_urls
@@ -63,3 +64,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens packed into sequences of 4096."""
     docs = _table(spark, folder, "documents")
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies of every document."""
+    return near_duplicate_classes(_table(spark, folder, "documents"))
