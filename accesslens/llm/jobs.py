@@ -13,9 +13,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from accesslens.llm.fingerprints import document_fingerprints
 from accesslens.llm.neardup import near_duplicate_classes
 from accesslens.llm.packing import pack_documents
 from accesslens.llm.tokens import encoding_digests, token_counts
+from accesslens.llm.topk import nearest_vectors
+from accesslens.llm.toxicity import toxicity_scores
 from accesslens.llm.urls import Rule, judge_urls
 
 URL_RULES = [
@@ -69,3 +72,18 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies of every document."""
     return near_duplicate_classes(_table(spark, folder, "documents"))
+
+
+def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and of edited copies."""
+    return document_fingerprints(_table(spark, folder, "documents"))
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity scores of all documents."""
+    return toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    return nearest_vectors(_table(spark, folder, "embeddings"))
