@@ -14,8 +14,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens.llm.fingerprints import document_fingerprints
+from accesslens.llm.hmm import score_texts
 from accesslens.llm.neardup import near_duplicate_classes
 from accesslens.llm.packing import pack_documents
+from accesslens.llm.suffixes import repeated_passages
 from accesslens.llm.tokens import encoding_digests, token_counts
 from accesslens.llm.topk import nearest_vectors
 from accesslens.llm.toxicity import toxicity_scores
@@ -87,3 +89,13 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding."""
     return nearest_vectors(_table(spark, folder, "embeddings"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probabilities of all documents under a model trained on most of them."""
+    return score_texts(_table(spark, folder, "documents"))
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What repeated passages leave of every document."""
+    return repeated_passages(_table(spark, folder, "documents"))

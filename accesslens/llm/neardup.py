@@ -200,8 +200,8 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     first = _classed(docs).groupBy("class").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("kept")
     )
-    kept = first.select(F.col("kept.doc_id").alias("_kept_id"), F.col("kept.text_key").alias("_kept_key"))
-    rows = docs.withColumn("_text_key", text_key())
-    same = (F.col("_text_key") == F.col("_kept_key")) & F.col("doc_id").eqNullSafe(F.col("_kept_id"))
-    rows = rows.join(kept, same, "left_semi")
-    return rows.dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
+    kept = first.select("kept.doc_id", "kept.text_key")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), text_key().alias("own_key"))
+    same = (F.col("own_key") == kept["text_key"]) & F.col("own_id").eqNullSafe(kept["doc_id"])
+    rows = rows.join(kept, same, "left_semi").dropDuplicates(["own_id", "own_key"])
+    return rows.select("row.*")
