@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.llm.columns import mix, shingles, text_bytes, word_bounds, word_hashes
-from accesslens.operators.graph import connected_components
 from accesslens.sources.store import TableStore
 
 WORDS = 5
@@ -162,16 +161,37 @@ def near_duplicate_links(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         if new.isEmpty():
             return links, classes
         links, tested, turn = links.union(new), tested.union(pairs), turn + 1
-        both = F.explode(F.array(*(
-            F.struct(F.col(x).alias("client"), F.col(y).alias("node")) for x in "ab" for y in "ab"
-        )))
-        found = connected_components(links.select(both.alias("e")).select("e.*").distinct())
-        found = found.where("kind = 'client'").select(F.col("name").alias("text_key"), F.col("component").alias("new"))
-        classes = members.join(found, "text_key", "left").select(
-            "text_key", F.coalesce("new", "text_key").alias("class")
+        merged = _merged_classes(new, classes)
+        classes = classes.join(merged, "class", "left").select(
+            "text_key", F.coalesce("to", "class").alias("class")
         ).checkpoint()
 
 
+def _merged_classes(links: DataFrame, classes: DataFrame) -> DataFrame:
+    """For every class that new links join to another: ``class`` and ``to``, the class they become.
+
+    Each round every class takes the least of its neighbours, if that is less
+    than itself, and the links move along, until none joins two classes. Keys
+    are digests, so a round removes a fixed share of the classes.
+    """
+    one = classes.select(F.col("text_key").alias("a"), F.col("class").alias("x"))
+    two = classes.select(F.col("text_key").alias("b"), F.col("class").alias("y"))
+    edges = links.join(one, "a").join(two, "b").where("x != y").select("x", "y")
+    edges = edges.union(edges.select("y", "x")).distinct().checkpoint()
+    merged = edges.select(F.col("x").alias("class"), F.col("x").alias("to")).distinct()
+    while not edges.isEmpty():
+        least = edges.groupBy("x").agg(F.min("y").alias("least")).where("least < x")
+        least = least.withColumnRenamed("x", "own").checkpoint()
+
+        def moved(rows: DataFrame, name: str) -> DataFrame:
+            rows = rows.join(least, F.col(name) == F.col("own"), "left")
+            return rows.withColumn(name, F.coalesce("least", name)).drop("own", "least")
+
+        merged = moved(merged, "to").checkpoint()
+        edges = moved(moved(edges, "x"), "y").where("x != y").distinct().checkpoint()
+    return merged
+
+
 def _classed(docs: DataFrame) -> DataFrame:
     """``doc_id, text_key, class`` of every document."""
     _, classes = near_duplicate_links(docs)
