@@ -30,7 +30,7 @@ _BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 _END = "\n"
 _NEVER = 1 << 60
 # Entries after which a cache is emptied, which bounds a worker's memory.
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 250_000
 
 
 def _byte_characters() -> dict[int, str]:
@@ -228,7 +228,7 @@ class BpeTokenizer:
         self._bytes = spec["decoder"] is not None
         self._names = {i: t for t, i in (model["vocab"] | self.special).items()}
         self._of_character = {c: b for b, c in _BYTE_CHARACTERS.items()}
-        self._pieces: dict[str, list[int]] = {}
+        self._pieces: dict[str, tuple[int, ...]] = {}
 
     def _normalized(self, text: str) -> str:
         if "NFC" in self._steps:
@@ -268,7 +268,7 @@ class BpeTokenizer:
         own = {p: self.merges.encode(p) for p in new if len(p) > long}
         new = sorted(new.difference(own))
         for piece, (last, _) in zip(new, self.merges.in_order(new)):
-            known[piece] = [ids[t] for t in self.merges._walk(last, len(piece))]
+            known[piece] = tuple(ids[t] for t in self.merges._walk(last, len(piece)))
         return [
             [i for p in pieces for i in ((p,) if isinstance(p, int) else own.get(p) or known[p])]
             for pieces in split

@@ -30,7 +30,7 @@ FIRST_GUESS = 1_000
 ROUNDS = 2
 # Words after which training cuts a text; scoring never cuts.
 SEGMENT = 256
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 _END = np.uint64(0x9D39247E33776D41)
 _SLICE = 2048
 
