@@ -8,7 +8,6 @@ is a chain of projections: no shuffle by key and no Python.
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,33 +21,6 @@ class MalformedStatementError(ValueError):
     """The log holds a statement that the text rules cannot read."""
 
 
-# A scan this narrow is a handful of large row groups: worth one round-robin
-# exchange so that every core parses. Wider scans already spread the parsing,
-# and shuffling them would cost more than it saves.
-NARROW_SCAN_PARTITIONS = 16
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan yields only a few tasks.
-
-    A log held in a few large row groups scans as a few tasks, and the
-    per-row parsing is CPU work; a round-robin exchange lets every core take
-    part. Any scan of more than ``NARROW_SCAN_PARTITIONS`` partitions, such as
-    a log of many files, is left untouched.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except (PySparkNotImplementedError, AttributeError):
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    if partitions < cores and partitions <= NARROW_SCAN_PARTITIONS:
-        return df.repartition(cores)
-    return df
-
-
 def parse_log(log: DataFrame, precision: str = "millis", on_error: str = "null") -> DataFrame:
     """The log's six columns plus ``ts``, the statement references and ``node_id``.
 
@@ -67,7 +39,7 @@ def parse_log(log: DataFrame, precision: str = "millis", on_error: str = "null")
         refs["malformed"].alias("malformed"),
     )
     return (
-        spread(log.select(*LOG_COLUMNS))
+        log.select(*LOG_COLUMNS)
         .select(*LOG_COLUMNS, parsed.alias("_parsed"))
         .select(*LOG_COLUMNS, F.inline(F.array("_parsed")))
         .withColumn("node_id", node_key("resp_h", "resp_p", "db_name", "tab_name"))

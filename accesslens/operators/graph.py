@@ -173,6 +173,8 @@ def node_coaccess_rank(
         ranks = fresh.select("node", "_w", "_k", F.col("_new").alias("rank"))
         if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks did not converge in {max_rounds} rounds")
     result = ranks.select(F.col("node").alias("node_id"), "rank").checkpoint(eager=True)
     for cached in (by_node, by_client, fresh):
         cached.unpersist()

@@ -166,22 +166,10 @@ def similar_tables(snapshot: DataFrame, threshold: float = 0.9, min_columns: int
     )
 
 
-def _deletion_variants(s):
-    """``s`` and every string made by deleting one or two of its characters."""
-    n = F.length(s)
-
-    def drop_one(x, m):
-        return F.when(
-            m >= 1,
-            F.transform(
-                F.sequence(F.lit(1), m),
-                lambda i: F.concat(F.substring(x, F.lit(1), i - 1), F.substr(x, i + 1)),
-            ),
-        ).otherwise(F.array().cast("array<string>"))
-
-    ones = drop_one(s, n)
-    twos = F.flatten(F.transform(ones, lambda v: drop_one(v, n - 1)))
-    return F.array_distinct(F.concat(F.array(s), ones, twos))
+def _third(n, i):
+    """Start (from 0) and length of the ``i``-th of three pieces of a string of length ``n``."""
+    start = F.floor(i * n / 3)
+    return start.cast("int"), (F.floor((i + 1) * n / 3) - start).cast("int")
 
 
 def unknown_column_suggestions(
@@ -190,13 +178,14 @@ def unknown_column_suggestions(
     """For each unknown (node, name) read, the nearest catalogued name of the node.
 
     Names compare stripped and lower-cased; distance is the edit distance in
-    code points. Two names within distance 2 share a string reachable by at
-    most two deletions from each, so candidates meet on those deletion
-    variants and only they get an exact distance. Least distance wins, ties
-    by name. Needs the session's checkpoint folder.
+    code points. Of a catalogued name's three pieces, two edits leave one
+    intact and shift it by two places at most, so candidates meet on pieces
+    and only they get an exact distance. Names whose lengths differ by more
+    than 2 never meet. Least distance wins, ties by name. Needs the session's
+    checkpoint folder.
     """
     if max_distance != 2:
-        raise ValueError("deletion variants are built for distance 2")
+        raise ValueError("names are cut into three pieces, for distance 2")
     unknown = unknown_columns(events, snapshot).checkpoint(eager=True)
     catalog = (
         catalog_nodes(snapshot)
@@ -205,14 +194,25 @@ def unknown_column_suggestions(
         .distinct()
         .join(unknown.select("node_id").distinct(), "node_id", "left_semi")
     )
-    left = unknown.select(
-        "node_id", "col_name", normalize_name("col_name").alias("_norm_a")
-    ).select("node_id", "col_name", "_norm_a", F.explode(_deletion_variants(F.col("_norm_a"))).alias("_v"))
-    right = catalog.select(
-        "node_id", "suggestion", normalize_name("suggestion").alias("_norm_b")
-    ).select("node_id", "suggestion", "_norm_b", F.explode(_deletion_variants(F.col("_norm_b"))).alias("_v"))
+    piece = F.explode(F.array(*map(F.lit, range(3)))).alias("_i")
+    right = catalog.select("node_id", "suggestion", normalize_name("suggestion").alias("_norm_b"))
+    right = right.withColumn("_n", F.length("_norm_b"))
+    lengths = right.select("node_id", "_n").distinct()
+    start, size = _third(F.col("_n"), F.col("_i"))
+    right = right.select("*", piece).withColumn("_v", F.substring("_norm_b", start + 1, size))
+    near = F.sequence(F.greatest(F.length("_norm_a") - 2, F.lit(0)), F.length("_norm_a") + 2)
+    at = start + F.col("_shift")
+    left = (
+        unknown.select("node_id", "col_name", normalize_name("col_name").alias("_norm_a"))
+        .withColumn("_n", F.explode(near))
+        .join(lengths, ["node_id", "_n"], "left_semi")
+        .select("*", piece)
+        .withColumn("_shift", F.explode(F.array(*map(F.lit, range(-2, 3)))))
+        .where((at >= 0) & (at + size <= F.length("_norm_a")))
+        .withColumn("_v", F.substring("_norm_a", at + 1, size))
+    )
     candidates = (
-        left.join(right, ["node_id", "_v"])
+        left.join(right, ["node_id", "_n", "_i", "_v"])
         .select("node_id", "col_name", "suggestion", "_norm_a", "_norm_b")
         .dropDuplicates(["node_id", "col_name", "suggestion"])
     )

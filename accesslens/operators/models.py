@@ -150,53 +150,41 @@ def access_anomaly_scores(events: DataFrame, history: DataFrame, threshold: floa
     )
 
 
-def access_volume_forecast(
-    events: DataFrame, history: DataFrame, window_days: int = 28, half_life_days: float = 7.0
-) -> DataFrame:
+def access_volume_forecast(events: DataFrame, history: DataFrame, half_life_days: float = 7.0) -> DataFrame:
     """Forecast each node's event count for the day after the latest event.
 
-    An exponentially weighted mean of the node's daily counts over the last
-    ``window_days`` calendar days, days without events counting 0, from the
-    stored history and today's log together. Zero days need no rows: they
-    only add to the weight sum, which is the same for every node. Returns
-    ``node_id, forecast_date, forecast, last_day_events, active_days``.
+    An exponentially weighted mean of the node's daily counts over all its
+    stored history and today's log, days without events counting 0. Zero days
+    need no rows: they only add to the sum of all weights since the first day.
+    Returns ``node_id, forecast_date, forecast, last_day_events,
+    active_days``. Needs the session's checkpoint folder.
     """
     timed = [
-        df.where(F.col("ts").isNotNull() & F.col("node_id").isNotNull()).select("node_id", "ts")
-        for df in (events, history)
+        df.where(F.col("ts").isNotNull() & F.col("node_id").isNotNull()).select("node_id", "ts", F.lit(new).alias("_new"))
+        for df, new in ((events, True), (history, False))
     ]
+    # The last day and the forecast both read these counts; the log is parsed once.
     daily = (
         timed[0]
         .unionByName(timed[1])
         .groupBy("node_id", F.unix_date(utc_date("ts")).alias("_d"))
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.max("_new").alias("_new"))
+        .checkpoint(eager=True)
     )
-    last_day = events.where(F.col("ts").isNotNull() & F.col("node_id").isNotNull()).select(
-        F.max(F.unix_date(utc_date("ts")))
-    ).first()[0]
-    if last_day is None:
-        return daily.select(
-            "node_id",
-            F.lit(None).cast("date").alias("forecast_date"),
-            F.lit(0.0).alias("forecast"),
-            F.lit(0).cast("bigint").alias("last_day_events"),
-            F.lit(0).cast("bigint").alias("active_days"),
-        ).limit(0)
+    first_day, last_day = daily.agg(F.min("_d"), F.max(F.when(F.col("_new"), F.col("_d")))).first()
     decay = 0.5 ** (1.0 / half_life_days)
-    weight_sum = sum(decay**age for age in range(window_days))
-    age = F.lit(last_day) - F.col("_d")
-    recent = daily.where((age >= 0) & (age < window_days))
-    per_node = recent.groupBy("node_id").agg(
-        F.sum(F.col("_n") * F.pow(F.lit(decay), age)).alias("_ws"),
+    days = 1 if last_day is None else max(1, last_day - first_day + 1)
+    weight_sum = (1 - decay**days) / (1 - decay)
+    age = F.lit(last_day).cast("int") - F.col("_d")
+    per_node = daily.where(age >= 0).groupBy("node_id").agg(
+        (F.sum(F.col("_n") * F.pow(F.lit(decay), age)) / F.lit(weight_sum)).alias("forecast"),
         F.sum(F.when(age == 0, F.col("_n")).otherwise(0)).alias("last_day_events"),
         F.count(F.lit(1)).alias("active_days"),
     )
     return per_node.select(
         "node_id",
-        F.date_from_unix_date(F.lit(last_day + 1)).alias("forecast_date"),
-        (F.col("_ws") / F.lit(weight_sum)).alias("forecast"),
+        F.date_from_unix_date(F.lit(last_day).cast("int") + 1).alias("forecast_date"),
+        "forecast",
         F.col("last_day_events").cast("bigint").alias("last_day_events"),
         "active_days",
     )
-
-

@@ -231,21 +231,25 @@ def client_day_volume_outliers(events: DataFrame, threshold: float = 3.0) -> Dat
     calendar day and so stays small. Needs the session's checkpoint folder.
     """
     rows = events.where(F.col("ts").isNotNull() & F.col("orig_h").isNotNull())
-    # One row per active client-day, read by every later step: cut it from
-    # the log's lineage once instead of re-parsing the log per branch.
-    daily = (
-        rows.groupBy("orig_h", utc_date("ts").alias("event_date"))
-        .agg(F.count(F.lit(1)).alias("n_events"))
-        .checkpoint(eager=True)
-    )
+    daily = rows.groupBy("orig_h", utc_date("ts").alias("event_date")).agg(F.count(F.lit(1)).alias("n_events"))
+    return daily_volume_outliers(daily, threshold)
+
+
+def daily_volume_outliers(daily: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Outliers among the daily counts ``orig_h, event_date, n_events``; see ``client_day_volume_outliers``."""
+    # Read by every later step: cut it from the log's lineage once instead of
+    # re-parsing the log per branch.
+    daily = daily.checkpoint(eager=True)
     # The set of dates has one entry per calendar day, so it is small.
     all_dates = sorted(r[0] for r in daily.select("event_date").distinct().collect())
     n_dates = len(all_dates)
     if n_dates == 0:
         return daily.select("orig_h", "event_date", "n_events", F.lit(0.0).alias("z")).limit(0)
+    # Squares of daily counts pass 64 bits for very busy clients.
+    n = F.col("n_events").cast("decimal(19,0)")
     stats = daily.groupBy("orig_h").agg(
-        F.sum("n_events").alias("_s1"),
-        F.sum(F.col("n_events") * F.col("n_events")).alias("_s2"),
+        F.sum(n).alias("_s1"),
+        F.sum(n * n).alias("_s2"),
         F.collect_list("event_date").alias("_active"),
     )
     spread = (n_dates * F.col("_s2") - F.col("_s1") * F.col("_s1")).cast("double")

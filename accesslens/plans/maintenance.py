@@ -149,6 +149,12 @@ def batch_written(spark: SparkSession, folder: str, batch_id: str) -> bool:
         return False
 
 
+def content_id(log: DataFrame) -> str:
+    """An id for a batch of rows: their number and two sums of row hashes, whatever their order."""
+    sums = [F.sum(F.xxhash64(F.lit(seed), *log.columns).cast("decimal(20,0)")) for seed in (1, 2)]
+    return "log-" + hashlib.sha1(repr(tuple(log.agg(F.count(F.lit(1)), *sums).first())).encode()).hexdigest()[:20]
+
+
 def append_batch(spark: SparkSession, folder: str, events: DataFrame, batch_id: str) -> bool:
     """Add one batch of events to ``folder``, split by UTC event date.
 
@@ -161,11 +167,13 @@ def append_batch(spark: SparkSession, folder: str, events: DataFrame, batch_id:
     """
     if batch_written(spark, folder, batch_id):
         return False
+    # Each date's rows come together first, so a date gets few files; large dates are split.
     out = events.select(*EVENT_COLUMNS).withColumn("event_date", utc_date("ts")).withColumn(
         "batch_id", F.lit(batch_id)
     )
     (
-        out.write.mode("overwrite")
+        out.hint("rebalance", "event_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date", "batch_id")
         .parquet(folder)
@@ -186,12 +194,13 @@ def events_partitioned_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append today's events to a folder split by event date, once per batch.
 
     The folder starts as the stored events (batch ``stored``); today's log is
-    one batch whose id comes from its path, so rerunning the day adds nothing.
+    one batch whose id comes from its rows, so rerunning the day adds nothing
+    and another day's log at the same path is a batch of its own.
     """
     tables = InputTables(spark, data_dir)
     store = TableStore.for_inputs(spark, data_dir, "events_partitioned_append")
     folder = store.path(EVENT_FOLDER)
     append_batch(spark, folder, tables.stored_events(), "stored")
-    batch_id = "log-" + hashlib.sha1(tables.path("query_log").encode()).hexdigest()[:12]
-    append_batch(spark, folder, event_ops.access_events(tables.query_log()), batch_id)
+    log = tables.query_log()
+    append_batch(spark, folder, event_ops.access_events(log), content_id(log))
     return read_event_folder(spark, folder)

@@ -298,3 +298,13 @@ def test_components_long_chain_and_hub(spark):
     assert got[("client", "c40")] == ("c00", 81) and got[("node", "n39")] == ("c00", 81)
     assert got[("node", "hub")] == ("h00", 51) and got[("client", "h49")] == ("h00", 51)
     assert len(got) == 81 + 51
+
+
+def test_suggestions_for_a_very_long_item(spark):
+    from accesslens.operators.mining import unknown_column_suggestions
+    from accesslens.schemas import EVENTS_SCHEMA, SNAPSHOT_SCHEMA
+
+    events = [(None, "n", "c", 1, ["emial", "x" * 100_000])]
+    snapshot = spark.createDataFrame([("n", ["email", "id"])], SNAPSHOT_SCHEMA)
+    found = unknown_column_suggestions(spark.createDataFrame(events, EVENTS_SCHEMA), snapshot).collect()
+    assert [(r.col_name, r.suggestion, r.distance) for r in found] == [("emial", "email", 2)]

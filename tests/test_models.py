@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 from accesslens.operators.models import access_anomaly_scores, access_volume_forecast, client_profile_clusters
+from accesslens.operators.usage import daily_volume_outliers
 from accesslens.schemas import EVENTS_SCHEMA, SNAPSHOT_SCHEMA
 
 BASE = dt.datetime(2026, 11, 1, 9)
@@ -22,10 +23,10 @@ def test_forecast_is_weighted_mean_with_zero_days(spark):
         if day not in (5, 6):
             history += [(BASE + dt.timedelta(days=day), "n", "c", 1, ["x"])] * 4
     today = [(BASE + dt.timedelta(days=20), "n", "c", 1, ["x"])] * 10
-    got = access_volume_forecast(_events(spark, today), _events(spark, history), 28, 7.0).collect()
+    got = access_volume_forecast(_events(spark, today), _events(spark, history), 7.0).collect()
     decay = 0.5 ** (1 / 7)
     counts = {20: 10, **{d: 4 for d in range(20) if d not in (5, 6)}}
-    want = sum(c * decay ** (20 - d) for d, c in counts.items()) / sum(decay**a for a in range(28))
+    want = sum(c * decay ** (20 - d) for d, c in counts.items()) / sum(decay**a for a in range(21))
     assert len(got) == 1
     row = got[0]
     assert math.isclose(row.forecast, want, rel_tol=1e-9)
@@ -33,6 +34,20 @@ def test_forecast_is_weighted_mean_with_zero_days(spark):
     assert row.last_day_events == 10 and row.active_days == 19
 
 
+def test_old_history_counts_in_the_forecast(spark):
+    today = [(BASE, "n", "c", 1, ["x"])]
+    old = [(BASE - dt.timedelta(days=60), "n", "c", 1, ["x"])]
+    few, many = (access_volume_forecast(_events(spark, today), _events(spark, old * n)).first() for n in (1, 9))
+    assert many.forecast > few.forecast
+
+
+def test_outliers_of_very_busy_clients(spark):
+    days = [dt.date(2026, 11, d) for d in range(1, 21)]
+    rows = [("busy", d, 10_000_000_000 * (50 if d == days[7] else 1)) for d in days]
+    found = daily_volume_outliers(spark.createDataFrame(rows, "orig_h string, event_date date, n_events long")).collect()
+    assert [r.event_date for r in found] == [days[7]] and math.isclose(found[0].z, math.sqrt(19), rel_tol=1e-9)
+
+
 def test_anomaly_score_flags_spike_and_new_tables(spark):
     # Made-up history: "steady" reads 5 statements from node "n" every day.
     history = [(BASE + dt.timedelta(days=d, minutes=m), "n", "steady", 1, ["x"]) for d in range(14) for m in range(5)]
