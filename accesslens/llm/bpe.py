@@ -30,7 +30,7 @@ _BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 _END = "\n"
 _NEVER = 1 << 60
 # Entries after which a cache is emptied, which bounds a worker's memory.
-CACHE_ENTRIES = 250_000
+CACHE_ENTRIES = 150_000
 
 
 def _byte_characters() -> dict[int, str]:

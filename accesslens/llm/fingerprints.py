@@ -23,7 +23,7 @@ from accesslens.llm.columns import mix, shingles, text_bytes, word_bounds, word_
 
 SAMPLES = 64
 WORDS = 2
-_SLICE = 1024
+_SLICE = 512
 _DRAWS = 1 << 16
 _random = np.random.default_rng(20)
 # What a term can draw: gamma(2, 1) twice, and a uniform value. A term's hash picks a row for each coordinate.

@@ -32,7 +32,7 @@ ROUNDS = 2
 SEGMENT = 256
 BLOCK_BYTES = 8_000_000
 _END = np.uint64(0x9D39247E33776D41)
-_SLICE = 2048
+_SLICE = 512
 
 
 @dataclass

@@ -25,7 +25,7 @@ WORDS = 5
 SIMILARITY = 0.8
 # A pair at the similarity sought misses every band with a chance below one in 100,000.
 BANDS, ROWS = 40, 6
-_SLICE = 1024
+_SLICE = 256
 _SALT = np.uint64(0xA24BAED4963EE407)
 
 

@@ -34,7 +34,7 @@ _PLACES = WINDOW - ANCHOR + 1  # where an anchor can lie in a window
 # Windows of one anchor in one suffix; more, in texts that repeat one short string, are cut.
 _MOST = 64
 BLOCK_BYTES = 8_000_000
-_CHUNK = 1 << 20
+_CHUNK = 1 << 18
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93, 0xA24BAED4963EE407], np.uint64)
 _FIRST = np.iinfo(np.int64).min  # stands for a null id
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from accesslens.llm.bpe import CACHE_ENTRIES, BpeTokenizer, packed
 
 # Rows handled between two outputs, which bounds what a task holds besides its input.
-_SLICE = 2048
+_SLICE = 512
 
 
 @lru_cache(maxsize=2)

@@ -29,7 +29,7 @@ SIZES = (3, 4, 5, 6)
 THRESHOLD = 0.7
 EPOCHS = 60
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_SLICE = 1024
+_SLICE = 256
 
 
 def _grams(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
