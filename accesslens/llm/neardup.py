@@ -102,9 +102,11 @@ def text_key(text: str = "text") -> Column:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        elements, starts = _shingle_sets(batch.column(1))
-        sets = [elements[a:b].tobytes() for a, b in zip(starts, starts[1:])]
-        yield pa.record_batch([batch.column(0), pa.array(sets, pa.binary())], ["text_key", "shingles"])
+        for at in range(0, batch.num_rows, _SLICE):
+            part = batch.slice(at, _SLICE)
+            elements, starts = _shingle_sets(part.column(1))
+            sets = [elements[a:b].tobytes() for a, b in zip(starts, starts[1:])]
+            yield pa.record_batch([part.column(0), pa.array(sets, pa.binary())], ["text_key", "shingles"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
