@@ -23,7 +23,7 @@ from accesslens.operators import maintenance as ops
 from accesslens.plans.core import EVENTS_TABLE, SNAPSHOT_TABLE
 from accesslens.schemas import EVENT_COLUMNS, EVENTS_SCHEMA, SNAPSHOT_SCHEMA
 from accesslens.sources.files import InputTables
-from accesslens.sources.store import TableStore
+from accesslens.sources.store import TableStore, staged
 
 UNMERGED_TABLE = "dynamic_data_unmerged"
 EVENT_FOLDER = "event_folder"
@@ -52,10 +52,9 @@ def events_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = InputTables(spark, data_dir)
     store = TableStore.for_inputs(spark, data_dir, "events_upsert")
-    store.checkpoint_dir()
-    new = event_ops.access_events(tables.query_log()).checkpoint(eager=True)
-    store.overwrite(UNMERGED_TABLE, ops.unmergeable_events(new))
-    store.overwrite(EVENTS_TABLE, ops.upsert_events(tables.stored_events(), new))
+    with staged(event_ops.access_events(tables.query_log())) as new:
+        store.overwrite(UNMERGED_TABLE, ops.unmergeable_events(new))
+        store.overwrite(EVENTS_TABLE, ops.upsert_events(tables.stored_events(), new))
     return store.read(EVENTS_TABLE, EVENTS_SCHEMA)
 
 
@@ -78,13 +77,13 @@ def merge_events_in_store(store: TableStore, new: DataFrame) -> None:
     """Merge ``new`` events into the store's dynamic_data in place."""
     merged = ops.upsert_events(store.read(EVENTS_TABLE, EVENTS_SCHEMA), new)
     store.overwrite(UNMERGED_TABLE, ops.unmergeable_events(new))
-    store.overwrite(EVENTS_TABLE, merged, reads_itself=True)
+    store.overwrite(EVENTS_TABLE, merged)
 
 
 def merge_snapshot_in_store(store: TableStore, today: DataFrame) -> None:
     """Merge today's snapshot into the store's static_data in place."""
     merged = ops.upsert_snapshot(store.read(SNAPSHOT_TABLE, SNAPSHOT_SCHEMA), today)
-    store.overwrite(SNAPSHOT_TABLE, merged, reads_itself=True)
+    store.overwrite(SNAPSHOT_TABLE, merged)
 
 
 # --- stored events partitioned by date ------------------------------------------------
@@ -122,14 +121,13 @@ def merge_into_dated_events(spark: SparkSession, path: str, new: DataFrame) -> D
     if dates:
         touched = read_dated_events(spark, path).where(F.col("event_date").isin(dates)).drop("event_date")
         merged = ops.upsert_events(touched, keyed).withColumn("event_date", utc_date("ts"))
-        TableStore(spark, path).checkpoint_dir()
-        merged = merged.checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("event_date")
-            .parquet(path)
-        )
+        with staged(merged) as rows:
+            (
+                rows.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("event_date")
+                .parquet(path)
+            )
     return ops.unmergeable_events(new)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from accesslens.schemas import CATALOG_SCHEMA, QUERY_LOG_SCHEMA, SNAPSHOT_SCHEMA
 from accesslens.sources.files import SchemaMismatchError, scan_catalog, scan_query_log
 from accesslens.sources.jdbc import decode_arrays, encode_arrays
-from accesslens.sources.store import TableStore
+from accesslens.sources.store import TableStore, staged
 
 
 def _fresh() -> str:
@@ -71,10 +71,27 @@ def test_store_overwrite_replaces_and_can_read_itself(spark):
     store.overwrite("t", spark.createDataFrame([(9,)], "x int"))
     assert [r.x for r in store.read("t").collect()] == [9]
     grown = store.read("t").select((F.col("x") + 1).alias("x")).unionByName(store.read("t"))
-    store.overwrite("t", grown, reads_itself=True)
+    store.overwrite("t", grown)
     assert sorted(r.x for r in store.read("t").collect()) == [9, 10]
 
 
+def test_store_keeps_the_old_table_when_a_write_fails(spark):
+    store = TableStore(spark, _fresh())
+    assert not store.exists("t")
+    store.overwrite("t", spark.createDataFrame([(1,)], "x int"))
+    for _ in range(2):
+        with pytest.raises(Exception, match="midway"):
+            store.overwrite("t", spark.range(9).select(F.raise_error(F.lit("midway")).cast("int").alias("x")))
+        assert [r.x for r in store.read("t").collect()] == [1]
+
+
+def test_staged_rows_are_deleted_after_use(spark):
+    with staged(spark.range(5).toDF("x")) as rows:
+        (file, *_) = rows.inputFiles()
+        assert rows.count() == 5 and os.path.exists(file.removeprefix("file://"))
+    assert not os.path.exists(os.path.dirname(file.removeprefix("file://")))
+
+
 def test_json_array_round_trip(spark):
     lists = [["a", "b,c", ""], [], None, ['q"uote', "{brace}", "ünï", "a", "a"]]
     df = spark.createDataFrame([(str(i), v) for i, v in enumerate(lists)], SNAPSHOT_SCHEMA)
@@ -107,10 +124,8 @@ def test_zoneless_times_read_as_utc(spark):
 
 
 def test_job_stores_are_separate(spark, sf001, sf0001):
-    from accesslens.sources.store import code_tag
-
     a = TableStore.for_inputs(spark, sf001, "catalog_snapshot").root
     b = TableStore.for_inputs(spark, sf001, "access_events").root
     c = TableStore.for_inputs(spark, sf0001, "catalog_snapshot").root
     assert len({a, b, c}) == 3
-    assert code_tag() in a and a == TableStore.for_inputs(spark, sf001, "catalog_snapshot").root
+    assert a == TableStore.for_inputs(spark, sf001, "catalog_snapshot").root
