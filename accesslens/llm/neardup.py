@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.llm.columns import mix, shingles, text_bytes, word_bounds, word_hashes
-from accesslens.sources.store import TableStore
+from accesslens.sources.store import stage
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -126,16 +126,15 @@ def near_duplicate_links(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     of them to join each class; classes are ``text_key, class``.
     """
     spark = docs.sparkSession
-    TableStore.for_session(spark).checkpoint_dir()
     texts = docs.select(text_key().alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
     rows = texts.mapInArrow(_bands, "text_key binary, bands array<long>")
     rows = rows.groupBy("text_key").agg(F.first("bands").alias("bands"))
-    rows = rows.select("text_key", F.explode("bands").alias("band")).checkpoint()
+    rows = stage(rows.select("text_key", F.explode("bands").alias("band")))
     shared = rows.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    shared = rows.join(shared, "band").checkpoint()
+    shared = stage(rows.join(shared, "band"))
     members = shared.select("text_key").distinct()
     sets = texts.join(members, "text_key", "left_semi").dropDuplicates(["text_key"])
-    sets = sets.mapInArrow(_sets, "text_key binary, shingles binary").checkpoint()
+    sets = stage(sets.mapInArrow(_sets, "text_key binary, shingles binary"))
     links = tested = spark.createDataFrame([], "a binary, b binary")
     classes = members.select("text_key", F.col("text_key").alias("class"))
     turn = 0
@@ -148,25 +147,23 @@ def near_duplicate_links(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.max_by(F.struct("text_key", "class"), order).alias("last"),
         )
         centres = centres.select("band", F.explode(F.array("first", "last")).alias("centre"))
-        pairs = (
+        pairs = stage(
             labelled.join(centres, "band")
             .where(F.col("class") != F.col("centre.class"))
             .select(F.least("text_key", "centre.text_key").alias("a"), F.greatest("text_key", "centre.text_key").alias("b"))
             .distinct()
             .join(tested, ["a", "b"], "left_anti")
-            .checkpoint()
         )
         own = sets.withColumnsRenamed({"text_key": "a", "shingles": "one"})
         other = sets.withColumnsRenamed({"text_key": "b", "shingles": "two"})
         new = pairs.join(own, "a").join(other, "b").select("a", "b", "one", "two")
-        new = new.mapInArrow(_similar, "a binary, b binary").checkpoint()
+        new = stage(new.mapInArrow(_similar, "a binary, b binary"))
         if new.isEmpty():
             return links, classes
         links, tested, turn = links.union(new), tested.union(pairs), turn + 1
         merged = _merged_classes(new, classes)
-        classes = classes.join(merged, "class", "left").select(
-            "text_key", F.coalesce("to", "class").alias("class")
-        ).checkpoint()
+        classes = classes.join(merged, "class", "left")
+        classes = stage(classes.select("text_key", F.coalesce("to", "class").alias("class")))
 
 
 def _merged_classes(links: DataFrame, classes: DataFrame) -> DataFrame:
@@ -179,18 +176,18 @@ def _merged_classes(links: DataFrame, classes: DataFrame) -> DataFrame:
     one = classes.select(F.col("text_key").alias("a"), F.col("class").alias("x"))
     two = classes.select(F.col("text_key").alias("b"), F.col("class").alias("y"))
     edges = links.join(one, "a").join(two, "b").where("x != y").select("x", "y")
-    edges = edges.union(edges.select("y", "x")).distinct().checkpoint()
+    edges = stage(edges.union(edges.select("y", "x")).distinct())
     merged = edges.select(F.col("x").alias("class"), F.col("x").alias("to")).distinct()
     while not edges.isEmpty():
         least = edges.groupBy("x").agg(F.min("y").alias("least")).where("least < x")
-        least = least.withColumnRenamed("x", "own").checkpoint()
+        least = stage(least.withColumnRenamed("x", "own"))
 
         def moved(rows: DataFrame, name: str) -> DataFrame:
             rows = rows.join(least, F.col(name) == F.col("own"), "left")
             return rows.withColumn(name, F.coalesce("least", name)).drop("own", "least")
 
-        merged = moved(merged, "to").checkpoint()
-        edges = moved(moved(edges, "x"), "y").where("x != y").distinct().checkpoint()
+        merged = stage(moved(merged, "to"))
+        edges = stage(moved(moved(edges, "x"), "y").where("x != y").distinct())
     return merged
 
 
