@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.llm.columns import mix, shingles, text_bytes, word_bounds, word_hashes
@@ -139,14 +139,14 @@ def near_duplicate_links(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     classes = members.select("text_key", F.col("text_key").alias("class"))
     turn = 0
     while True:
-        # Each turn has other centres, until no text finds a link to another class.
-        order = F.xxhash64("text_key", F.lit(turn))
+        # Buckets within one class are done. Each turn compares the others with other and
+        # more centres, until no text finds a link to another class.
         labelled = shared.join(classes, "text_key")
-        centres = labelled.groupBy("band").agg(
-            F.min_by(F.struct("text_key", "class"), order).alias("first"),
-            F.max_by(F.struct("text_key", "class"), order).alias("last"),
-        )
-        centres = centres.select("band", F.explode(F.array("first", "last")).alias("centre"))
+        mixed = labelled.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+        labelled = labelled.join(mixed.where("low < high").select("band"), "band")
+        order = Window.partitionBy("band").orderBy(F.xxhash64("text_key", F.lit(turn)), "text_key")
+        centres = labelled.withColumn("place", F.row_number().over(order)).where(F.col("place") <= 2 * 4**turn)
+        centres = centres.select("band", F.struct("text_key", "class").alias("centre"))
         pairs = stage(
             labelled.join(centres, "band")
             .where(F.col("class") != F.col("centre.class"))
@@ -161,13 +161,17 @@ def near_duplicate_links(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         if new.isEmpty():
             return links, classes
         links, tested, turn = links.union(new), tested.union(pairs), turn + 1
-        merged = _merged_classes(new, classes)
-        classes = classes.join(merged, "class", "left")
-        classes = stage(classes.select("text_key", F.coalesce("to", "class").alias("class")))
+        classes = _merged(classes, new)
+
+
+def _moved(rows: DataFrame, name: str, moves: DataFrame) -> DataFrame:
+    """``rows`` with each class in column ``name`` replaced by the one it moves to, if any."""
+    rows = rows.join(moves, F.col(name) == F.col("own"), "left")
+    return rows.withColumn(name, F.coalesce("least", name)).drop("own", "least")
 
 
-def _merged_classes(links: DataFrame, classes: DataFrame) -> DataFrame:
-    """For every class that new links join to another: ``class`` and ``to``, the class they become.
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes after new links have joined some of them.
 
     Each round every class takes the least of its neighbours, if that is less
     than itself, and the links move along, until none joins two classes. Keys
@@ -177,18 +181,12 @@ def _merged_classes(links: DataFrame, classes: DataFrame) -> DataFrame:
     two = classes.select(F.col("text_key").alias("b"), F.col("class").alias("y"))
     edges = links.join(one, "a").join(two, "b").where("x != y").select("x", "y")
     edges = stage(edges.union(edges.select("y", "x")).distinct())
-    merged = edges.select(F.col("x").alias("class"), F.col("x").alias("to")).distinct()
     while not edges.isEmpty():
-        least = edges.groupBy("x").agg(F.min("y").alias("least")).where("least < x")
-        least = stage(least.withColumnRenamed("x", "own"))
-
-        def moved(rows: DataFrame, name: str) -> DataFrame:
-            rows = rows.join(least, F.col(name) == F.col("own"), "left")
-            return rows.withColumn(name, F.coalesce("least", name)).drop("own", "least")
-
-        merged = stage(moved(merged, "to"))
-        edges = stage(moved(moved(edges, "x"), "y").where("x != y").distinct())
-    return merged
+        moves = edges.groupBy(F.col("x").alias("own")).agg(F.min("y").alias("least"))
+        moves = stage(moves.where("least < own"))
+        classes = _moved(classes, "class", moves)
+        edges = stage(_moved(_moved(edges, "x", moves), "y", moves).where("x != y").distinct())
+    return stage(classes)
 
 
 def _classed(docs: DataFrame) -> DataFrame:
