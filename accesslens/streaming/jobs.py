@@ -242,7 +242,8 @@ def stream_new_pair_alerts(
     Pairs of the history are joined as a static table. Each pair keeps its
     alert time in state (the earliest event time seen): a pair first seen
     without a readable time gets its time filled in when a timed event
-    arrives, so the alert table holds one row per new pair.
+    arrives, so the alert table holds one row per new pair. A batch writes a
+    pair again only when its alert time has changed.
     """
     # A stream-static join reads its static side again in every batch: read
     # the history once, keep only its distinct pairs in the job's folder, and
@@ -264,7 +265,20 @@ def stream_new_pair_alerts(
         .groupBy("orig_h", "node_id")
         .agg(F.min("ts").alias("alert_ts"))
     )
-    writer = alerts.writeStream.outputMode("update").foreachBatch(_changelog_writer(root))
+    write = _changelog_writer(root)
+
+    def write_news(batch: DataFrame, batch_id: int) -> None:
+        # The stream emits every pair active in a batch; only what no earlier batch said is an alert.
+        if batch_id > 0:
+            written = batch.sparkSession.read.schema(
+                "orig_h string, node_id string, alert_ts timestamp, batch_id long"
+            ).parquet(_path(root, "changes"))
+            said = written.where(F.col("batch_id") < batch_id).select(*[F.col(c).alias(f"_{c}") for c in batch.columns])
+            same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in batch.columns]
+            batch = batch.join(said, same, "left_anti")
+        write(batch, batch_id)
+
+    writer = alerts.writeStream.outputMode("update").foreachBatch(write_news)
     return _start(writer, root, available_now)
 
 

@@ -12,6 +12,7 @@ import pytest
 from accesslens.operators import events as event_ops
 from accesslens.operators import history
 from accesslens.operators.usage import client_sessions
+from accesslens.schemas import EVENTS_SCHEMA, QUERY_LOG_SCHEMA
 from accesslens.sources.files import InputTables
 from accesslens.streaming import jobs
 
@@ -88,6 +89,18 @@ def test_new_pair_alerts_restart(spark, data_root, split_log):
     assert _rows(got) == _rows(want.select("orig_h", "node_id", "first_ts"))
 
 
+def test_a_pair_active_in_every_run_is_alerted_once(spark):
+    # Made-up log rows: one client reads one table on three days.
+    inbox, root = tempfile.mkdtemp(prefix="accesslens-inbox-"), tempfile.mkdtemp(prefix="accesslens-stream-")
+    for day in (1, 2, 3):
+        row = (f"2026-05-0{day}/10:00:00.000", "client", 1, "server", 2, "SELECT a FROM d.t;")
+        spark.createDataFrame([row], QUERY_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+        history = spark.createDataFrame([], EVENTS_SCHEMA)
+        jobs.stream_new_pair_alerts(spark, inbox, history, root).awaitTermination()
+    written = spark.read.parquet(f"{root}/changes").collect()
+    assert [(r.orig_h, r.alert_ts.day) for r in written] == [("client", 1)]
+
+
 def test_hourly_counts_restart(spark, data_root, split_log):
     from pyspark.sql import functions as F
 
