@@ -11,7 +11,8 @@ and the true similarity decides on every link.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.llm.columns import mix, shingles, text_bytes, word_bounds, word_hashes
-from accesslens.sources.store import stage
+from accesslens.sources.store import stage, staged
 
 WORDS = 5
 SIMILARITY = 0.8
 # A pair at the similarity sought misses every band with a chance below one in 100,000.
 BANDS, ROWS = 40, 6
+# Texts that a bucket is compared with in the first turn, and how many times more in each later one.
+CENTRES, MORE_CENTRES = 2, 4
 _SLICE = 256
 _SALT = np.uint64(0xA24BAED4963EE407)
 
@@ -119,49 +122,56 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def near_duplicate_links(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Links between similar texts, and the class of every linked text.
+def near_duplicate_texts(docs: DataFrame) -> DataFrame:
+    """``text_key, class`` of every text that shares a band with another one.
 
-    Links are ``a, b`` (text keys with a similarity of at least 0.8), enough
-    of them to join each class; classes are ``text_key, class``.
+    Buckets with texts of two or more classes are compared with a few of their
+    texts, the centres. In each turn more texts of a bucket become centres. A
+    bucket is done once its texts are one class or all but one were centres;
+    the turns end when none is left, or when one finds no link.
     """
-    spark = docs.sparkSession
     texts = docs.select(text_key().alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = texts.mapInArrow(_bands, "text_key binary, bands array<long>")
-    rows = rows.groupBy("text_key").agg(F.first("bands").alias("bands"))
-    rows = stage(rows.select("text_key", F.explode("bands").alias("band")))
-    shared = rows.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    shared = stage(rows.join(shared, "band"))
-    members = shared.select("text_key").distinct()
-    sets = texts.join(members, "text_key", "left_semi").dropDuplicates(["text_key"])
-    sets = stage(sets.mapInArrow(_sets, "text_key binary, shingles binary"))
-    links = tested = spark.createDataFrame([], "a binary, b binary")
-    classes = members.select("text_key", F.col("text_key").alias("class"))
-    turn = 0
-    while True:
-        # Buckets within one class are done. Each turn compares the others with other and
-        # more centres, until no text finds a link to another class.
-        labelled = shared.join(classes, "text_key")
-        mixed = labelled.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-        labelled = labelled.join(mixed.where("low < high").select("band"), "band")
-        order = Window.partitionBy("band").orderBy(F.xxhash64("text_key", F.lit(turn)), "text_key")
-        centres = labelled.withColumn("place", F.row_number().over(order)).where(F.col("place") <= 2 * 4**turn)
-        centres = centres.select("band", F.struct("text_key", "class").alias("centre"))
-        pairs = stage(
-            labelled.join(centres, "band")
-            .where(F.col("class") != F.col("centre.class"))
-            .select(F.least("text_key", "centre.text_key").alias("a"), F.greatest("text_key", "centre.text_key").alias("b"))
-            .distinct()
-            .join(tested, ["a", "b"], "left_anti")
-        )
-        own = sets.withColumnsRenamed({"text_key": "a", "shingles": "one"})
-        other = sets.withColumnsRenamed({"text_key": "b", "shingles": "two"})
-        new = pairs.join(own, "a").join(other, "b").select("a", "b", "one", "two")
-        new = stage(new.mapInArrow(_similar, "a binary, b binary"))
-        if new.isEmpty():
-            return links, classes
-        links, tested, turn = links.union(new), tested.union(pairs), turn + 1
-        classes = _merged(classes, new)
+    with ExitStack() as held:
+        keep = lambda df: held.enter_context(staged(df))
+        rows = texts.mapInArrow(_bands, "text_key binary, bands array<long>")
+        rows = rows.groupBy("text_key").agg(F.first("bands").alias("bands"))
+        rows = keep(rows.select("text_key", F.explode("bands").alias("band")))
+        full = rows.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+        buckets = keep(rows.join(full, "band"))
+        members = buckets.select("text_key").distinct()
+        sets = texts.join(members, "text_key", "left_semi").dropDuplicates(["text_key"])
+        sets = keep(sets.mapInArrow(_sets, "text_key binary, shingles binary"))
+        classes = keep(members.withColumn("class", F.col("text_key")))
+        done, centres = 0, CENTRES
+        while True:
+            pairs = _untested_pairs(buckets.join(classes, "text_key"), done, centres)
+            own = sets.withColumnsRenamed({"text_key": "a", "shingles": "one"})
+            other = sets.withColumnsRenamed({"text_key": "b", "shingles": "two"})
+            links = pairs.join(own, "a").join(other, "b").select("a", "b", "one", "two")
+            links = keep(links.mapInArrow(_similar, "a binary, b binary"))
+            if links.isEmpty():
+                return stage(classes)
+            classes = _merged(classes, links, keep)
+            done, centres = centres, centres * MORE_CENTRES
+
+
+def _untested_pairs(rows: DataFrame, done: int, centres: int) -> DataFrame:
+    """Pairs of each bucket's centres after the first ``done`` with its texts of other classes."""
+    if done:
+        # Every pair of a bucket holds one of its first size - 1 texts.
+        mixed = rows.where(F.col("size") > done + 1).groupBy("band")
+        mixed = mixed.agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+        rows = rows.join(mixed.select("band"), "band")
+    # Each bucket has its own order, so a text that is in many of them meets many centres.
+    place = F.row_number().over(Window.partitionBy("band").orderBy(F.xxhash64("text_key", "band"), "text_key"))
+    chosen = rows.withColumn("place", place).where(F.col("place") <= centres).where(F.col("place") > done)
+    chosen = chosen.select("band", F.col("text_key").alias("centre"), F.col("class").alias("centre_class"))
+    return (
+        rows.join(chosen, "band")
+        .where(F.col("class") != F.col("centre_class"))
+        .select(F.least("text_key", "centre").alias("a"), F.greatest("text_key", "centre").alias("b"))
+        .distinct()
+    )
 
 
 def _moved(rows: DataFrame, name: str, moves: DataFrame) -> DataFrame:
@@ -170,8 +180,8 @@ def _moved(rows: DataFrame, name: str, moves: DataFrame) -> DataFrame:
     return rows.withColumn(name, F.coalesce("least", name)).drop("own", "least")
 
 
-def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """The classes after new links have joined some of them.
+def _merged(classes: DataFrame, links: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The classes after new links have joined some of them; ``keep`` stores a table for the next steps.
 
     Each round every class takes the least of its neighbours, if that is less
     than itself, and the links move along, until none joins two classes. Keys
@@ -180,18 +190,18 @@ def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
     one = classes.select(F.col("text_key").alias("a"), F.col("class").alias("x"))
     two = classes.select(F.col("text_key").alias("b"), F.col("class").alias("y"))
     edges = links.join(one, "a").join(two, "b").where("x != y").select("x", "y")
-    edges = stage(edges.union(edges.select("y", "x")).distinct())
+    edges = keep(edges.union(edges.select("y", "x")).distinct())
     while not edges.isEmpty():
         moves = edges.groupBy(F.col("x").alias("own")).agg(F.min("y").alias("least"))
-        moves = stage(moves.where("least < own"))
+        moves = keep(moves.where("least < own"))
         classes = _moved(classes, "class", moves)
-        edges = stage(_moved(_moved(edges, "x", moves), "y", moves).where("x != y").distinct())
-    return stage(classes)
+        edges = keep(_moved(_moved(edges, "x", moves), "y", moves).where("x != y").distinct())
+    return keep(classes)
 
 
 def _classed(docs: DataFrame) -> DataFrame:
     """``doc_id, text_key, class`` of every document."""
-    _, classes = near_duplicate_links(docs)
+    classes = near_duplicate_texts(docs)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"))
     return rows.join(classes, "text_key", "left").select(
         "doc_id", "text_key", F.coalesce("class", "text_key").alias("class")
