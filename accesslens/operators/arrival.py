@@ -1,11 +1,11 @@
 """Arrival order of the query log: rows that arrived long after their event time.
 
 The log is stored in arrival order, so a row's position in its file is its
-arrival rank. A row's lateness is how far its event time lies behind the
-latest event time that arrived before it. The running maximum is computed in
-fixed-size chunks of arrival order: one maximum per chunk, a running maximum
-over those few chunk rows, then an ordered window inside each chunk only.
-No task ever orders more than one chunk.
+arrival rank. The arrival clock tells how far event time had come when a row
+arrived: the greatest median event time of the chunks of rows before its own. A
+median doesn't move with a few late rows or wrong times. The running maximum is
+taken within blocks of chunks and over one row per block, so no task orders rows
+of the log.
 """
 
 from __future__ import annotations
@@ -16,26 +16,29 @@ from pyspark.sql import functions as F
 from accesslens.functions.timestamps import parse_log_timestamp
 
 _MICROS_PER_HOUR = 3_600_000_000
+_CHUNKS_PER_BLOCK = 10_000
 
 
-def arrival_lateness(log_with_position: DataFrame, chunk_rows: int = 1 << 20) -> DataFrame:
+def arrival_lateness(log_with_position: DataFrame, chunk_rows: int = 100) -> DataFrame:
     """Log rows with ``ts`` and ``lateness_us`` (0 when not late; NULL when ts is NULL).
 
     ``log_with_position`` carries ``_file`` and ``_row`` (see ``with_position``
-    on the scans); files are taken in name order.
+    on the scans); files are taken in name order. Lateness is measured from the
+    clock before the row's chunk of ``chunk_rows`` rows, so the first chunk has none.
     """
     rows = log_with_position.withColumn("ts", parse_log_timestamp("timestamp")).withColumn(
         "_chunk", F.floor(F.col("_row") / F.lit(chunk_rows))
     )
-    chunk_max = rows.groupBy("_file", "_chunk").agg(F.max("ts").alias("_chunk_max"))
-    before = Window.orderBy("_file", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = chunk_max.select("_file", "_chunk", F.max("_chunk_max").over(before).alias("_carry"))
-    within = Window.partitionBy("_file", "_chunk").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-    seen = rows.join(carried, ["_file", "_chunk"]).withColumn(
-        "_seen", F.greatest(F.max("ts").over(within), F.col("_carry"))
-    )
-    late = F.greatest(F.unix_micros("_seen") - F.unix_micros("ts"), F.lit(0))
-    return seen.withColumn("lateness_us", F.when(F.col("ts").isNotNull(), F.coalesce(late, F.lit(0))))
+    medians = rows.groupBy("_file", "_chunk").agg(F.percentile_approx("ts", 0.5).alias("_median"))
+    medians = medians.withColumn("_block", F.floor(F.col("_chunk") / F.lit(_CHUNKS_PER_BLOCK)))
+    earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = medians.groupBy("_file", "_block").agg(F.max("_median").alias("_latest"))
+    blocks = blocks.select("_file", "_block", F.max("_latest").over(earlier).alias("_carry"))
+    within = Window.partitionBy("_file", "_block").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    clock = medians.withColumn("_before", F.max("_median").over(within)).join(blocks, ["_file", "_block"])
+    clock = clock.select("_file", "_chunk", F.greatest("_before", "_carry").alias("_clock"))
+    late = F.greatest(F.unix_micros("_clock") - F.unix_micros("ts"), F.lit(0))
+    return rows.join(clock, ["_file", "_chunk"]).withColumn("lateness_us", F.when(F.col("ts").isNotNull(), late))
 
 
 def late_row_report(log_with_position: DataFrame, min_hours: int = 1) -> DataFrame:

@@ -267,18 +267,30 @@ def test_late_rows_brute_force(spark, data_root):
     folder = f"{data_root}/sf0.01"
     table = pq.read_table(f"{folder}/query_log.parquet").to_pylist()
     log = InputTables(spark, folder).query_log(with_position=True)
-    got = {r["_row"]: r["lateness_us"] for r in arrival_lateness(log, chunk_rows=1000).select("_row", "lateness_us").collect()}
-    parsed = {r["_row"]: r["ts"] for r in arrival_lateness(log).select("_row", "ts").collect()}
-    seen = None
-    for i in range(len(table)):
-        ts = parsed[i]
-        if ts is None:
-            assert got[i] is None
-        else:
-            want = 0 if seen is None or seen <= ts else (seen - ts) // dt.timedelta(microseconds=1)
-            assert got[i] == want, i
-        if ts is not None and (seen is None or ts > seen):
-            seen = ts
+    rows = arrival_lateness(log, chunk_rows=2).select("_row", "ts", "lateness_us").collect()
+    rows.sort(key=lambda r: r["_row"])
+    assert [r["_row"] for r in rows] == list(range(len(table)))
+    clock = None
+    for i in range(0, len(rows), 2):
+        for r in rows[i : i + 2]:
+            late = clock is not None and r["ts"] is not None and r["ts"] < clock
+            want = (clock - r["ts"]) // dt.timedelta(microseconds=1) if late else 0
+            assert r["lateness_us"] == (None if r["ts"] is None else want), r
+        times = sorted(r["ts"] for r in rows[i : i + 2] if r["ts"])
+        if times:  # the lower median
+            clock = max(filter(None, [clock, times[(len(times) - 1) // 2]]))
+
+
+def test_one_wrong_future_time_makes_no_row_late(spark):
+    from accesslens.operators.arrival import late_row_report
+
+    # Made-up log in arrival order, a row a minute, with one time far ahead and one row five hours late.
+    times = [dt.datetime(2026, 11, 2) + dt.timedelta(minutes=i) for i in range(1000)]
+    times[150] = dt.datetime(2099, 1, 1)
+    times[900] -= dt.timedelta(hours=5)
+    rows = [(t.strftime("%Y-%m-%d/%H:%M:%S.000"), "c", "s", 1, "f", i) for i, t in enumerate(times)]
+    log = spark.createDataFrame(rows, "timestamp string, orig_h string, resp_h string, resp_p int, _file string, _row long")
+    assert [(r["lateness_hours"], r["n_rows"]) for r in late_row_report(log).collect()] == [(4, 1)]
 
 
 def test_components_long_chain_and_hub(spark):
