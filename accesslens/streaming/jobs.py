@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from accesslens.functions.timestamps import parse_log_timestamp
 from accesslens.operators.events import access_events
-from accesslens.schemas import EVENT_COLUMNS, LOG_COLUMNS, QUERY_LOG_SCHEMA
+from accesslens.schemas import EVENT_COLUMNS, EVENTS_SCHEMA, LOG_COLUMNS, QUERY_LOG_SCHEMA
 
 # Rows may arrive up to 48 hours late; state is kept for 3 days of event time.
 ALLOWED_LATENESS = "3 days"
@@ -120,37 +120,43 @@ def read_hourly_node_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dedup_events(
-    spark: SparkSession, source: str, root: str, available_now: bool = True, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    root: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+    timed: bool = True,
 ) -> StreamingQuery:
     """Drop capture retries (identical log rows) before turning rows into events.
 
-    Rows with a readable time are deduplicated within the allowed lateness of
-    their event time. Rows without one (NULL or bad time text) are placed by
-    their arrival (the micro-batch time) instead and deduplicated within the
-    same span of arrival time; retries arrive a few rows after the original,
-    well inside it. Both kinds of keys leave state once the watermark passes
-    them, so state stays bounded in a running stream.
+    Two queries share the work, each with its own watermark, progress and
+    folder, since a query advances only as its slowest watermark does. With
+    ``timed`` rows are deduplicated within the allowed lateness of their event
+    time, and rows later than that are dropped. Without it the query takes the
+    rows that have no readable time, or one over an hour ahead of the clock,
+    which would make all others late; they are placed by their arrival. Either
+    way keys leave the state once the watermark passes them. Run both;
+    :func:`read_dedup_events` joins their results.
     """
     log = access_events_time(log_stream(spark, source, max_files_per_trigger))
-    timed = (
-        log.where(F.col("_t").isNotNull())
-        .withWatermark("_t", ALLOWED_LATENESS)
-        .dropDuplicatesWithinWatermark(LOG_COLUMNS)
-    )
-    untimed = (
-        log.where(F.col("_t").isNull())
-        .withColumn("_arrival", F.current_timestamp())
-        .withWatermark("_arrival", ALLOWED_LATENESS)
-        .dropDuplicatesWithinWatermark(LOG_COLUMNS)
-    )
-    unique = timed.select(*LOG_COLUMNS).unionByName(untimed.select(*LOG_COLUMNS))
+    usable = F.coalesce(F.col("_t") <= F.current_timestamp() + F.expr("INTERVAL 1 HOUR"), F.lit(False))
+    rows = log.where(usable) if timed else log.where(~usable).withColumn("_t", F.current_timestamp())
+    unique = rows.withWatermark("_t", ALLOWED_LATENESS).dropDuplicatesWithinWatermark(LOG_COLUMNS)
+    folder = _path(root, "timed" if timed else "untimed")
     writer = (
-        access_events(unique)
+        access_events(unique.select(*LOG_COLUMNS))
         .writeStream.format("parquet")
         .outputMode("append")
-        .option("path", _path(root, "dynamic_data"))
+        .option("path", _path(folder, "dynamic_data"))
     )
-    return _start(writer, root, available_now)
+    return _start(writer, folder, available_now)
+
+
+def read_dedup_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events of both queries of :func:`stream_dedup_events`."""
+    folders = [_path(root, name, "dynamic_data") for name in ("timed", "untimed")]
+    parts = [spark.read.schema(EVENTS_SCHEMA).parquet(folder).select(*EVENT_COLUMNS) for folder in folders]
+    return parts[0].unionByName(parts[1])
 
 
 def access_events_time(log: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import tempfile
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -66,11 +67,32 @@ def test_access_events_restart(spark, data_root, split_log):
 
 
 def test_dedup_restart(spark, data_root, split_log):
-    got = _run_in_steps(spark, split_log, jobs.stream_dedup_events, jobs.read_stream_events)
+    def both(spark, source, root):
+        jobs.stream_dedup_events(spark, source, root, timed=False).awaitTermination()
+        return jobs.stream_dedup_events(spark, source, root)
+
+    got = _run_in_steps(spark, split_log, both, jobs.read_dedup_events)
     want = event_ops.dedup_access_events(InputTables(spark, f"{data_root}/sf0.01").query_log())
     assert _rows(got) == _rows(want)
 
 
+def test_dedup_state_shrinks_as_time_goes_on(spark, tmp_path):
+    # Made-up log: one file a day for ten days, all times readable.
+    source, root = tmp_path / "log", str(tmp_path / "out")
+    source.mkdir()
+    for day in range(1, 11):
+        rows = [(f"2026-10-{day:02d}/0{h}:00:00.000", "c", 1, "s", 2, "SELECT a FROM b.c;") for h in (1, 1, 2, 3)]
+        names = ["timestamp", "orig_h", "orig_p", "resp_h", "resp_p", "cmd"]
+        table = pa.table([pa.array(c, pa.int32() if isinstance(c[0], int) else pa.string()) for c in zip(*rows)], names)
+        pq.write_table(table, source / f"{day:02d}.parquet")
+        query = jobs.stream_dedup_events(spark, str(source), root)
+        query.awaitTermination()
+    jobs.stream_dedup_events(spark, str(source), root, timed=False).awaitTermination()
+    # The watermark is three days behind, and a key stays until it is three days past the key's time.
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 3 * 6
+    assert jobs.read_dedup_events(spark, root).count() == 3 * 10
+
+
 def test_sessions_restart(spark, data_root, split_log):
     got = _run_in_steps(spark, split_log, jobs.stream_client_sessions, jobs.read_client_sessions)
     events = event_ops.access_events(InputTables(spark, f"{data_root}/sf0.01").query_log())
