@@ -5,8 +5,10 @@ high as its weight, into which hashed darts fall at a steady rate; each dart
 belongs to one coordinate of the signature, and the earliest dart of each
 coordinate stays. Two texts agree in a coordinate as often as their weighted
 Jaccard similarity says. Texts that agree in a whole band of coordinates meet
-in a bucket; a bucket's texts are compared with a few centres, not pairwise,
-and the true similarity decides on every link.
+in a bucket. A bucket's texts are first compared with a few centres, which joins
+large groups. Texts that then still share a bucket with another class are joined
+on their rarest shingles, which misses no similar pair. The true similarity
+decides on every link.
 """
 
 from __future__ import annotations
@@ -26,8 +28,8 @@ WORDS = 5
 SIMILARITY = 0.8
 # A pair at the similarity sought misses every band with a chance below one in 100,000.
 BANDS, ROWS = 40, 6
-# Texts that a bucket is compared with in the first turn, and how many times more in each later one.
-CENTRES, MORE_CENTRES = 2, 4
+# Texts that each bucket is compared with before the join on shingles.
+CENTRES = 2
 _SLICE = 256
 _SALT = np.uint64(0xA24BAED4963EE407)
 
@@ -122,13 +124,20 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = batch.column(2).to_pylist()
+        offsets = np.cumsum([0, *map(len, sets)]) // 8
+        shingles = pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(sets), np.int64))
+        yield pa.record_batch([*batch.columns[:2], shingles], ["text_key", "class", "shingles"])
+
+
 def near_duplicate_texts(docs: DataFrame) -> DataFrame:
     """``text_key, class`` of every text that shares a band with another one.
 
     Buckets with texts of two or more classes are compared with a few of their
-    texts, the centres. In each turn more texts of a bucket become centres. A
-    bucket is done once its texts are one class or all but one were centres;
-    the turns end when none is left, or when one finds no link.
+    texts, the centres. Where that leaves pairs of two classes untested, the
+    texts' shingles find those that are similar.
     """
     texts = docs.select(text_key().alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
     with ExitStack() as held:
@@ -141,39 +150,70 @@ def near_duplicate_texts(docs: DataFrame) -> DataFrame:
         members = buckets.select("text_key").distinct()
         sets = texts.join(members, "text_key", "left_semi").dropDuplicates(["text_key"])
         sets = keep(sets.mapInArrow(_sets, "text_key binary, shingles binary"))
-        classes = keep(members.withColumn("class", F.col("text_key")))
-        done, centres = 0, CENTRES
-        while True:
-            pairs = _untested_pairs(buckets.join(classes, "text_key"), done, centres)
+
+        def linked(pairs: DataFrame) -> DataFrame:
             own = sets.withColumnsRenamed({"text_key": "a", "shingles": "one"})
             other = sets.withColumnsRenamed({"text_key": "b", "shingles": "two"})
             links = pairs.join(own, "a").join(other, "b").select("a", "b", "one", "two")
-            links = keep(links.mapInArrow(_similar, "a binary, b binary"))
-            if links.isEmpty():
-                return stage(classes)
-            classes = _merged(classes, links, keep)
-            done, centres = centres, centres * MORE_CENTRES
+            return keep(links.mapInArrow(_similar, "a binary, b binary"))
 
-
-def _untested_pairs(rows: DataFrame, done: int, centres: int) -> DataFrame:
-    """Pairs of each bucket's centres after the first ``done`` with its texts of other classes."""
-    if done:
+        classes = keep(members.withColumn("class", F.col("text_key")))
+        classes = _merged(classes, linked(_centre_pairs(buckets)), keep)
         # Every pair of a bucket holds one of its first size - 1 texts.
-        mixed = rows.where(F.col("size") > done + 1).groupBy("band")
-        mixed = mixed.agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        rows = rows.join(mixed.select("band"), "band")
+        rows = buckets.where(F.col("size") > CENTRES + 1).join(classes, "text_key")
+        mixed = rows.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+        untested = keep(rows.join(mixed, "band", "left_semi").select("text_key", "class").distinct())
+        if not untested.isEmpty():
+            classes = _merged(classes, linked(_close_pairs(untested.join(sets, "text_key"), keep)), keep)
+        return stage(classes)
+
+
+def _centre_pairs(rows: DataFrame) -> DataFrame:
+    """Pairs of each bucket's centres with its other texts."""
     # Each bucket has its own order, so a text that is in many of them meets many centres.
     place = F.row_number().over(Window.partitionBy("band").orderBy(F.xxhash64("text_key", "band"), "text_key"))
-    chosen = rows.withColumn("place", place).where(F.col("place") <= centres).where(F.col("place") > done)
-    chosen = chosen.select("band", F.col("text_key").alias("centre"), F.col("class").alias("centre_class"))
+    chosen = rows.withColumn("place", place).where(F.col("place") <= CENTRES)
+    chosen = chosen.select("band", F.col("text_key").alias("centre"))
     return (
         rows.join(chosen, "band")
-        .where(F.col("class") != F.col("centre_class"))
+        .where(F.col("text_key") != F.col("centre"))
         .select(F.least("text_key", "centre").alias("a"), F.greatest("text_key", "centre").alias("b"))
         .distinct()
     )
 
 
+def _close_pairs(sets: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Pairs of texts of different classes, among them all that reach the similarity sought.
+
+    All texts order their shingles alike: those of one class only, then the
+    others from rare to common. Two texts share no more shingles than either has
+    from the first common one on. At a similarity of 4/5 they share 4/9 of both
+    sizes' sum, so that shingle comes early: in the first ninth of the smaller
+    text and the first fifth of the larger one.
+    """
+    rows = sets.select("text_key", "class", "shingles").mapInArrow(_listed, "text_key binary, class binary, shingles array<long>")
+    rows = rows.select("text_key", "class", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    owners = rows.groupBy("shingle", "class").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle")
+    owners = owners.agg(F.sum("n").alias("texts"), F.max(F.struct("n", "class")).alias("main"), F.count(F.lit(1)).alias("classes"))
+    owners = owners.where("classes > 1").select("shingle", "texts", F.col("main.class").alias("main"))
+    # Counted from the common end, a shingle's place is how many the text has from it on.
+    left = F.row_number().over(Window.partitionBy("text_key").orderBy(F.desc("texts"), F.desc("shingle")))
+    rows = rows.join(owners, "shingle").withColumn("left", left).where(F.col("left") * 5 >= F.col("size") * 4)
+    rows = keep(rows.select("shingle", "text_key", "class", "size", "left", (F.col("class") == F.col("main")).alias("in_main")))
+    # Texts of a shingle's largest class meet only those of its other classes.
+    meets = F.when(F.col("in_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    small = rows.where(F.col("left") * 9 >= F.col("size") * 8).select(
+        "shingle", F.explode(meets).alias("in_main"), F.col("text_key").alias("own"),
+        F.col("class").alias("own_class"), F.col("size").alias("own_size"), F.col("left").alias("own_left"),
+    )
+    return (
+        rows.join(small, ["shingle", "in_main"])
+        .where("class != own_class and own_size <= size and least(left, own_left) * 9 >= (size + own_size) * 4")
+        .select(F.least("text_key", "own").alias("a"), F.greatest("text_key", "own").alias("b"))
+        .distinct()
+    )
+
+
 def _moved(rows: DataFrame, name: str, moves: DataFrame) -> DataFrame:
     """``rows`` with each class in column ``name`` replaced by the one it moves to, if any."""
     rows = rows.join(moves, F.col(name) == F.col("own"), "left")

@@ -62,6 +62,14 @@ def test_one_document_of_each_class_stays(spark, rows):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_links_among_many_pages_of_one_template(spark):
+    # Made-up pages: only the two with a short text of their own are similar enough to each other.
+    common = " ".join(f"t{n}" for n in range(204))
+    pages = [(n, " ".join([common, *(f"p{n}w{i}" for i in range(24 if n in (7, 407) else 30))])) for n in range(600)]
+    found = near_duplicate_classes(spark.createDataFrame(pages, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {n: 7 if n in (7, 407) else n for n, _ in pages}
+
+
 def test_signatures_collide_as_weighted_jaccard_says():
     draw = np.random.default_rng(1)
     ids = draw.integers(0, 2**63, 60).astype(np.uint64)
