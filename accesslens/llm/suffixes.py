@@ -5,7 +5,9 @@ lowest. Equal windows have equal anchors, so it is enough to sort the suffixes
 that start at anchors, each with the few bytes before it that its windows need.
 
 1. Each block of documents sends the hashes of its anchors. Those that occur in
-   one document only drop out here, before any text is sent.
+   one document only drop out here, before any text is sent. Anchors of very many
+   suffixes are marked: their windows go on singly, each to the part its own 50
+   bytes choose, so that a line of many documents is shared out among all parts.
 2. Each block sorts the suffixes at the other anchors and sends them front-coded:
    a suffix is its common prefix with the one before, as a length, and the rest.
 3. Each part merges its blocks' runs with a loser tree that knows how much every
@@ -34,6 +36,9 @@ _PLACES = WINDOW - ANCHOR + 1  # where an anchor can lie in a window
 # Windows of one anchor in one suffix; more, in texts that repeat one short string, are cut.
 _MOST = 64
 BLOCK_BYTES = 8_000_000
+# Suffixes of one anchor that one part compares; if there are more, their windows are spread over all parts.
+MOST_SUFFIXES = 10_000
+_HELD = 1_000_000  # suffixes that a block gathers before it packs them
 _CHUNK = 1 << 18
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93, 0xA24BAED4963EE407], np.uint64)
 _FIRST = np.iinfo(np.int64).min  # stands for a null id
@@ -95,27 +100,39 @@ def _ids(block: pa.Table) -> np.ndarray:
     return block["doc_id"].combine_chunks().fill_null(int(_FIRST)).to_numpy()
 
 
-def _anchor_hashes(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The block's distinct anchors, and whether documents of different ids share them."""
+def _anchor_hashes(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The block's distinct anchors, whether documents of different ids share them, and how many suffixes each has."""
     data, starts = text_bytes(block["text"])
-    ids, found, owners = _ids(block), [], []
+    ids, found, owners, counts = _ids(block), [], [], []
     for first, _, low, _ in _anchor_runs(data, starts):
         owner = ids[np.searchsorted(starts, first, side="right") - 1]
         new = np.ones(len(low), bool)
         new[1:] = (low[1:] != low[:-1]) | (owner[1:] != owner[:-1])
         found.append(low[new])
         owners.append(owner[new])
-    found, owners = (np.concatenate(x) if x else np.zeros(0, t) for x, t in ((found, np.uint64), (owners, np.int64)))
+        counts.append(np.diff(np.append(np.flatnonzero(new), len(low))))
+    lists = (found, np.uint64), (owners, np.int64), (counts, np.int64)
+    found, owners, counts = (np.concatenate(x) if x else np.zeros(0, t) for x, t in lists)
     distinct, place = np.unique(found, return_inverse=True)
     least = np.full(len(distinct), np.iinfo(np.int64).max)
     most = np.full(len(distinct), _FIRST)
     np.minimum.at(least, place, owners)
     np.maximum.at(most, place, owners)
-    return distinct, least != most
+    return distinct, least != most, np.bincount(place, counts, len(distinct)).astype(np.uint32)
 
 
-def _mark_shared(part: pa.Table) -> pa.Table:
-    """For each block's hashes, in their order, whether more than one document has them."""
+def _sent_hashes(block: pa.Table, number: int, parts: int) -> pa.Table:
+    """The hashes of a block's anchors for each part, odd if documents share them, and their suffixes' counts."""
+    distinct, several, counts = _anchor_hashes(_ordered(block))
+    of, value = _part(distinct, parts), distinct | several
+    runs = [value[of == p].tobytes() for p in range(parts)]
+    counts = [_pack(counts[of == p]) for p in range(parts)]
+    columns = [pa.array([number] * parts, pa.int32()), pa.array(range(parts), pa.int32()), pa.array(runs, pa.binary()), pa.array(counts, pa.binary())]
+    return pa.table(columns, ["block", "part", "run", "counts"])
+
+
+def _mark_shared(part: pa.Table, most: int) -> pa.Table:
+    """For each block's hashes, in their order, whether more than one document has them, then whether over ``most`` suffixes do."""
     runs = [np.frombuffer(r.as_buffer(), np.uint64) for r in part["run"]]
     size = list(map(len, runs))
     every = np.concatenate(runs)
@@ -123,9 +140,14 @@ def _mark_shared(part: pa.Table) -> pa.Table:
     order = np.argsort(value, kind="stable")
     same = value[order][1:] == value[order][:-1]
     several[order[1:][same]] = several[order[:-1][same]] = True
+    counts = np.concatenate([_unpack(c, np.uint32)[0] for c in part["counts"].to_pylist()]).astype(np.int64)
+    group = np.cumsum(np.concatenate([[False], ~same]))[: len(order)]
+    many = np.zeros(len(order), bool)
+    many[order] = (np.bincount(group, counts[order]) > most)[group]
     # A hash that one block shares is shared for all; equal hashes are already marked above.
-    marks = np.split(several, np.cumsum(size)[:-1])
-    return pa.table([part["block"], part["part"], pa.array([np.packbits(m).tobytes() for m in marks], pa.binary())], ["block", "part", "marks"])
+    marks = np.split(np.stack([several, many]), np.cumsum(size)[:-1], axis=1)
+    marks = [np.packbits(m, axis=1).tobytes() for m in marks]
+    return pa.table([part["block"], part["part"], pa.array(marks, pa.binary())], ["block", "part", "marks"])
 
 
 def _common(a: bytes, b: bytes, n: int) -> int:
@@ -209,34 +231,51 @@ def merge_runs(runs: list[tuple[np.ndarray, np.ndarray, bytes]]) -> Iterator[tup
 def _suffix_runs(block: pa.Table, marks: dict[int, np.ndarray], parts: int) -> Iterator[tuple[int, bytes]]:
     """For each part, the block's sorted suffixes and where they occur, as one packed run."""
     data, starts = text_bytes(block["text"])
-    distinct, _ = _anchor_hashes(block)
-    of, wanted = _part(distinct, parts), np.zeros(len(distinct), bool)
+    distinct, _, _ = _anchor_hashes(block)
+    of, (wanted, many) = _part(distinct, parts), np.zeros((2, len(distinct)), bool)
     for part, bits in marks.items():
         mine = np.flatnonzero(of == part)
-        wanted[mine] = np.unpackbits(bits, count=len(mine)).astype(bool)
-    wanted, ids, text = distinct[wanted], _ids(block), data.tobytes()
+        wanted[mine], many[mine] = np.unpackbits(bits.reshape(2, -1), axis=1, count=len(mine)).astype(bool)
+    many, wanted, ids, text = many[wanted], distinct[wanted], _ids(block), data.tobytes()
     found: dict[int, dict[bytes, list[int]]] = {}
+    held = 0
+
+    def packed() -> Iterator[tuple[int, bytes]]:
+        for part, places in found.items():
+            keys = sorted(places)
+            shared, sizes, rests = front_coded(keys)
+            lists = [places[k] for k in keys]
+            count = np.array(list(map(len, lists)), np.int64)
+            at = np.fromiter((p for own in lists for p in own), np.int64, count.sum())
+            owner = np.searchsorted(starts, at, side="right") - 1
+            yield part, _pack(shared, sizes, np.frombuffer(rests, np.uint8), count, ids[owner], at)
+
     if not len(wanted):
         return
     for first, size, low, h in _anchor_runs(data, starts):
         at = np.searchsorted(wanted, low).clip(max=len(wanted) - 1)
         keep = np.flatnonzero(wanted[at] == low)
         chunk = first[0] // _CHUNK * _CHUNK if len(first) else 0
-        first, size, low = first[keep], size[keep], low[keep]
+        first, size, low, single = first[keep], size[keep], low[keep], many[at[keep]]
+        times = np.where(single, size, 1)
+        step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        first, size, low, single = (np.repeat(x, times) for x in (first, np.where(single, 1, size), low, single))
+        first = first + step
         before = _before_anchor(first - chunk, low, h)
-        rows = zip(first.tolist(), (first + size + WINDOW - 1).tolist(), (first + before).tolist(), _part(low, parts).tolist())
-        for start, end, anchor, part in rows:
+        ends, anchors = first + size + WINDOW - 1, first + before
+        rows = zip(*(x.tolist() for x in (first, ends, anchors, _part(low, parts), single)))
+        for start, end, anchor, part, alone in rows:
             # The suffix from the anchor on, what precedes it, and how long that is.
             key = text[anchor:end] + text[start:anchor] + bytes((anchor - start,))
+            if alone:
+                part = zlib.crc32(key) % parts
             found.setdefault(part, {}).setdefault(key, []).append(start)
-    for part, places in found.items():
-        keys = sorted(places)
-        shared, sizes, rests = front_coded(keys)
-        lists = [places[k] for k in keys]
-        count = np.array(list(map(len, lists)), np.int64)
-        at = np.fromiter((p for own in lists for p in own), np.int64, count.sum())
-        owner = np.searchsorted(starts, at, side="right") - 1
-        yield part, _pack(shared, sizes, np.frombuffer(rests, np.uint8), count, ids[owner], at)
+        held += len(first)
+        if held > _HELD:
+            yield from packed()
+            found.clear()
+            held = 0
+    yield from packed()
 
 
 def _pack(*arrays: np.ndarray) -> bytes:
@@ -350,12 +389,7 @@ def _deduplicated(docs: DataFrame, with_text: bool) -> DataFrame:
     block = F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")
     rows = rows.withColumn("block", F.when(F.col("doc_id").isNull(), 0).otherwise(block)).repartition(parts, "block")
 
-    def hashes(key, table):
-        distinct, several = _anchor_hashes(_ordered(table))
-        of, value = _part(distinct, parts), distinct | several
-        runs = [value[of == p].tobytes() for p in range(parts)]
-        block = pa.array([key[0].as_py()] * parts, pa.int32())
-        return pa.table([block, pa.array(range(parts), pa.int32()), pa.array(runs, pa.binary())], ["block", "part", "run"])
+    most = MOST_SUFFIXES
 
     def runs(key, table, marks):
         bits = {p: np.frombuffer(m, np.uint8) for p, m in zip(marks["part"].to_pylist(), marks["marks"].to_pylist())}
@@ -364,7 +398,8 @@ def _deduplicated(docs: DataFrame, with_text: bool) -> DataFrame:
         return pa.table([own, pa.array([p for p, _ in found], pa.int32()), pa.array([r for _, r in found], pa.binary())], ["block", "part", "run"])
 
     sent = "block int, part int, run binary"
-    marks = rows.groupBy("block").applyInArrow(hashes, sent).groupBy("part").applyInArrow(_mark_shared, "block int, part int, marks binary")
+    hashes = rows.groupBy("block").applyInArrow(lambda key, table: _sent_hashes(table, key[0].as_py(), parts), sent + ", counts binary")
+    marks = hashes.groupBy("part").applyInArrow(lambda part: _mark_shared(part, most), "block int, part int, marks binary")
     suffixes = rows.groupBy("block").cogroup(marks.groupBy("block")).applyInArrow(runs, sent)
     ranges = suffixes.groupBy("part").applyInArrow(_repeats, "block int, ranges binary")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, " + ("text string, kept string" if with_text else "kept_sha256 string")

@@ -1,6 +1,9 @@
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from accesslens.llm import suffixes
 from accesslens.llm.suffixes import drop_repeated_passages, front_coded, merge_runs, repeated_passages
 
@@ -40,11 +43,26 @@ def _rows():
 def test_equals_a_table_of_all_strings(spark, monkeypatch):
     rows = _rows()
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, block string")
-    for block in (suffixes.BLOCK_BYTES, 3_000):
+    for block, most in ((suffixes.BLOCK_BYTES, suffixes.MOST_SUFFIXES), (3_000, suffixes.MOST_SUFFIXES), (3_000, 5)):
         monkeypatch.setattr(suffixes, "BLOCK_BYTES", block)
+        monkeypatch.setattr(suffixes, "MOST_SUFFIXES", most)
         assert sorted(map(tuple, repeated_passages(docs).collect()), key=repr) == sorted(_by_search(rows), key=repr)
 
 
+def test_contexts_of_a_common_phrase_go_to_many_parts():
+    draw, parts = random.Random(3), 8
+    own = lambda: "".join(draw.choices("abcdefgh", k=40))
+    # Made-up documents that share nothing but one phrase, which is shorter than a window.
+    table = pa.table({"doc_id": range(300), "text": [own() + "A PHRASE THAT ALL OF THE TEXTS HAVE" + own() for _ in range(300)]})
+    sent = suffixes._sent_hashes(table, 0, parts).to_pylist()
+    marks = {}
+    for row in sent:
+        found = suffixes._mark_shared(pa.Table.from_pylist([row]), 100)["marks"][0].as_py()
+        marks[row["part"]] = np.frombuffer(found, np.uint8)
+    keys = [len(suffixes._unpack(run, *[np.uint8] * 3, *[np.int64] * 3)[0]) for _, run in suffixes._suffix_runs(table, marks, parts)]
+    assert len(keys) == parts and max(keys) < 2 * sum(keys) / parts
+
+
 def test_texts_lose_their_repeats(spark):
     line = "This made-up line is longer than fifty bytes, so its copy goes. "
     docs = spark.createDataFrame([(1, "é" + line, "x"), (2, line + "end", "y"), (3, None, "z")], "doc_id long, text string, _kept string")
