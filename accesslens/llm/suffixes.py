@@ -381,13 +381,17 @@ def _cut(block: pa.Table, ranges: list[bytes], with_text: bool) -> pa.Table:
     return pa.table([*columns, digests], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
+def _in_blocks(rows: DataFrame, parts: int) -> DataFrame:
+    """Rows with the ``block`` they belong to; those of one id, or of none, are shared out by their texts."""
+    return rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int"))
+
+
 def _deduplicated(docs: DataFrame, with_text: bool) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, -(-total // BLOCK_BYTES))
     # The texts are dealt out once; the three steps that read them share that exchange.
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")
-    rows = rows.withColumn("block", F.when(F.col("doc_id").isNull(), 0).otherwise(block)).repartition(parts, "block")
+    rows = _in_blocks(rows, parts).repartition(parts, "block")
 
     most = MOST_SUFFIXES
 

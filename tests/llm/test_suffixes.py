@@ -63,6 +63,12 @@ def test_contexts_of_a_common_phrase_go_to_many_parts():
     assert len(keys) == parts and max(keys) < 2 * sum(keys) / parts
 
 
+def test_documents_of_one_id_lie_in_many_blocks(spark):
+    rows = [(doc_id, f"text {n}") for doc_id in (None, 5) for n in range(100)]
+    blocks = suffixes._in_blocks(spark.createDataFrame(rows, "doc_id long, text string"), 4)
+    assert blocks.select("doc_id", "block").distinct().count() == 8
+
+
 def test_texts_lose_their_repeats(spark):
     line = "This made-up line is longer than fifty bytes, so its copy goes. "
     docs = spark.createDataFrame([(1, "é" + line, "x"), (2, line + "end", "y"), (3, None, "z")], "doc_id long, text string, _kept string")
