@@ -27,7 +27,8 @@ STATES = 8
 CLASSES = 4097
 # Texts from which the first guess of the states is made, by the hash of their ids.
 FIRST_GUESS = 1_000
-ROUNDS = 2
+# Training ends when a round raises the log-likelihood of all texts by no more than this share.
+LEAST_GAIN = 1e-4
 # Words after which training cuts a text; scoring never cuts.
 SEGMENT = 256
 BLOCK_BYTES = 8_000_000
@@ -37,11 +38,12 @@ _SLICE = 512
 
 @dataclass
 class Model:
-    """First state, next state and class probabilities (states in rows)."""
+    """First state, next state and class probabilities (states in rows), or expected counts and their texts' log10 likelihood."""
 
     start: np.ndarray
     move: np.ndarray
     emit: np.ndarray
+    likelihood: float = 0.0
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,36 +62,42 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def expected_counts(model: Model, classes: np.ndarray, offsets: np.ndarray) -> Model:
-    """How often each start, move and emission is expected, over texts cut into segments."""
+    """How often each start, move and emission is expected, over texts cut into segments.
+
+    Only a text's first segment counts as a start; the others begin in any state, as often as the moves lead there.
+    """
     size = np.diff(offsets)
     cuts = -(-size // SEGMENT)
     step = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
     first = np.repeat(offsets[:-1], cuts) + step * SEGMENT
     length = np.minimum(np.repeat(size, cuts) - step * SEGMENT, SEGMENT)
     order = np.argsort(-length, kind="stable")
-    first, length = first[order], length[order]
+    first, length, begins = first[order], length[order], step[order] == 0
+    heads = np.where(begins[:, None], model.start, np.linalg.matrix_power(model.move, 1024)[0])
     emit = np.ascontiguousarray(model.emit.T)
     alphas, seen, scales = [], [], []
     for t in range(length.max(initial=0)):
         live = np.searchsorted(-length, -t, side="left")  # longer than t
         symbols = classes[first[:live] + t]
-        alpha = (alphas[-1][:live] @ model.move if t else model.start) * emit[symbols]
+        alpha = (alphas[-1][:live] @ model.move if t else heads) * emit[symbols]
         scale = alpha.sum(axis=1, keepdims=True)
         alphas.append(alpha / scale)
         seen.append(symbols)
         scales.append(scale)
     counts = Model(np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((STATES, CLASSES)))
-    beta, posterior = np.ones((0, STATES)), [np.zeros((0, STATES))] * len(alphas)
+    beta = np.ones((0, STATES))
     for t in reversed(range(len(alphas))):
         rest = np.ones((len(alphas[t]), STATES))
         if len(beta):
             ahead = beta * emit[seen[t + 1]] / scales[t + 1]
             rest[: len(beta)] = ahead @ model.move.T
             counts.move += model.move * (alphas[t][: len(beta)].T @ ahead)
-        posterior[t], beta = alphas[t] * rest, rest
+        # From here on the place holds the states' probabilities given the whole segment.
+        alphas[t], beta = alphas[t] * rest, rest
     if alphas:
-        counts.start += posterior[0].sum(axis=0)
-        every, weight = np.concatenate(seen), np.concatenate(posterior)
+        counts.likelihood = float(np.log10(np.concatenate(scales)).sum())
+        counts.start += alphas[0][begins].sum(axis=0)
+        every, weight = np.concatenate(seen), np.concatenate(alphas)
         for state in range(STATES):
             counts.emit[state] = np.bincount(every, weight[:, state], CLASSES)
     return counts
@@ -132,20 +140,22 @@ def _first_guess(texts: pa.Array) -> Model:
 
 
 def fit(docs: DataFrame) -> Model:
-    """Baum-Welch over all texts of ``docs``, from a first guess made on a few of them."""
+    """Baum-Welch over all texts of ``docs`` until it converges, from a first guess made on a few of them."""
     texts = docs.select("text")
     order = F.xxhash64(F.col("doc_id").cast("long"))
     model = _first_guess(docs.orderBy(order, "doc_id").limit(FIRST_GUESS).select("text").toArrow()["text"].combine_chunks())
-    for _ in range(ROUNDS):
+    before = -np.inf
+    while True:
         shared = docs.sparkSession.sparkContext.broadcast(model)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((STATES, 1 + STATES + CLASSES))
+            total = np.zeros((STATES, 2 + STATES + CLASSES))
             for batch in batches:
                 for at in range(0, batch.num_rows, _SLICE):
                     _, classes, offsets = tokens(batch.column(0).slice(at, _SLICE))
                     found = expected_counts(shared.value, classes, offsets)
-                    total += np.concatenate([found.start[:, None], found.move, found.emit], axis=1)
+                    likelihood = np.full((STATES, 1), found.likelihood)
+                    total += np.concatenate([found.start[:, None], found.move, found.emit, likelihood], axis=1)
             yield pa.record_batch([pa.array(range(STATES), pa.int32()), pa.array(list(total))], ["state", "counts"])
 
         def add(table: pa.Table) -> pa.Table:
@@ -157,10 +167,13 @@ def fit(docs: DataFrame) -> Model:
         rows = rows.withColumn("group", F.spark_partition_id() % 64).groupBy("state", "group").applyInArrow(add, "state int, counts array<double>")
         rows = sorted(rows.groupBy("state").applyInArrow(add, "state int, counts array<double>").collect())
         if not rows:
-            break
+            return model
         total = np.array([row.counts for row in rows])
-        model = normalized(Model(total[:, 0], total[:, 1 : 1 + STATES], total[:, 1 + STATES :]))
-    return model
+        model = normalized(Model(total[:, 0], total[:, 1 : 1 + STATES], total[:, 1 + STATES : -1]))
+        likelihood = total[0, -1]
+        if likelihood - before <= LEAST_GAIN * abs(likelihood):
+            return model
+        before = likelihood
 
 
 def _asked(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from accesslens.llm import hmm
 from accesslens.llm.hmm import CLASSES, STATES, Model, expected_counts, log_likelihoods, normalized, score_texts
@@ -39,6 +40,24 @@ def test_training_never_lowers_the_likelihood():
         before, model = now, normalized(counts)
 
 
+def test_a_long_text_starts_once():
+    classes = np.random.default_rng(4).integers(0, 40, 1_000).astype(np.int32)
+    counts = expected_counts(_model(3), classes, np.array([0, 990, 1_000]))
+    assert np.isclose(counts.start.sum(), 2) and np.isclose(counts.emit.sum(), 1_000)
+
+
+def test_training_goes_on_until_all_texts_fit(spark, monkeypatch):
+    draw = random.Random(8)
+    tongues = [[f"{c}{i:02d}" for i in range(40)] for c in "abcdef"]
+    texts = [" ".join(draw.choices(tongues[n % 6], k=30)) for n in range(300)]
+    monkeypatch.setattr(hmm, "FIRST_GUESS", 3)
+    model = hmm.fit(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    _, classes, offsets = hmm.tokens(pa.array(texts))
+    more = normalized(expected_counts(model, classes, offsets))
+    now, later = (log_likelihoods(m, classes, offsets).sum() for m in (model, more))
+    assert later - now < 2e-4 * abs(now)
+
+
 def test_scores(spark, monkeypatch):
     draw = random.Random(5)
     tongues = [[f"{c}{i:02d}" for i in range(40)] for c in "abcd"]
