@@ -19,8 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from accesslens.llm.bpe import packed
-from accesslens.llm.tokens import id_and_text, packed_ids, slices
+from accesslens.llm.tokens import blocks, id_and_text, tokenizer
 
 COLUMNS = {
     "doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(),
@@ -116,12 +115,13 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, size: int = 40
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, end = SumOfSquares(size), packed([end_id])
+        packer, end = SumOfSquares(size), np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 32
-        for ids, texts in slices(batches):
+        for ids, texts in blocks(batches):
             done: list[list[Piece]] = []
-            for doc_id, tokens in zip(ids.to_pylist(), packed_ids(texts, definition)):
-                tokens += end
+            found, start = tokenizer(definition).encode_texts(texts.to_pylist())
+            for doc_id, a, b in zip(ids.to_pylist(), start, start[1:]):
+                tokens = found[a:b].tobytes() + end
                 done += packer.add(Piece(doc_id, 0, memoryview(tokens), len(tokens) // 4))
             yield _rows(done, sequence)
             sequence += len(done)

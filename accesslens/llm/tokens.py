@@ -1,9 +1,8 @@
 """Token counts, encodings and decodings of whole texts.
 
-White space separates words for good, so a text's tokens are those of its
-words in turn. Each worker encodes a word once and keeps the result, in a cache
-of bounded size; new words are encoded in order, so that they share prefixes. The tokenizer file is read where the job is started and sent
-along with the tasks.
+Tasks take a few megabytes of text at a time, find the different pieces in it
+(words, mostly) and encode each of them once. The tokenizer file is read where
+the job is started and sent along with the tasks.
 """
 
 from __future__ import annotations
@@ -12,14 +11,16 @@ import hashlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.llm.bpe import CACHE_ENTRIES, BpeTokenizer, packed
+from accesslens.llm.bpe import BpeTokenizer
+from accesslens.llm.columns import text_bytes
 
-# Rows handled between two outputs, which bounds what a task holds besides its input.
-_SLICE = 512
+# Bytes of text handled at once. A longer text is handled alone.
+BLOCK_BYTES = 8 << 20
 
 
 @lru_cache(maxsize=2)
@@ -28,120 +29,64 @@ def tokenizer(definition: str) -> BpeTokenizer:
     return BpeTokenizer(definition)
 
 
-class Words:
-    """What ``make`` finds for words, looked up by word.
+class PrefixCounts:
+    """Token counts of texts at every prefix, for tokenizers that keep white space.
 
-    ``make`` takes texts and returns a value for each. Where the tokenizer
-    keeps white space, an entry stands for the word after one space. Emptied
-    when full.
+    The count of a prefix of a text is that of the whole pieces in it plus that
+    of a prefix of one piece, and each different piece is counted once.
     """
 
-    def __init__(self, codec: BpeTokenizer, make: Callable[[list[str]], list]):
-        self.codec, self.make, self.known = codec, make, {}
-
-    def split(self, texts: list[str]) -> list[tuple[str, list[str]] | None]:
-        """Each text's start and its words, all of them known from now on; None if it has no safe cut."""
-        parts = list(map(self.codec.words, texts))
-        if self.codec.drops_space:
-            found = [None if p is None else ("", p) for p in parts]
-        else:
-            found = [None if p is None else (p[0], p[1:]) for p in parts]
-        if len(self.known) > CACHE_ENTRIES:
-            self.known.clear()
-        new = list(set().union(*(p[1] for p in found if p)).difference(self.known))
-        space = "" if self.codec.drops_space else " "
-        self.known.update(zip(new, self.make([space + word for word in new])))
-        return found
-
-
-@lru_cache(maxsize=2)
-def _counts(definition: str) -> Words:
-    codec = tokenizer(definition)
-    known: dict[str, int] = {}
-
-    def make(texts: list[str]) -> list[int]:
-        split = list(map(codec.pieces, texts))
-        if len(known) > CACHE_ENTRIES:
-            known.clear()
-        new = sorted({p for pieces in split for p in pieces if p not in known and not isinstance(p, int)})
-        known.update((piece, count[-1]) for piece, (_, count) in zip(new, codec.merges.in_order(new)))
-        return [sum(1 if isinstance(p, int) else known[p] for p in pieces) for pieces in split]
-
-    return Words(codec, make)
-
-
-def prefix_counts(codec: BpeTokenizer, piece: str) -> list[int]:
-    """Token count of every prefix of one piece of base symbols."""
-    return codec.merges.prefixes(piece)[1]
-
-
-def count_tokens(texts: list[str], definition: str, limit: int) -> list[tuple[int, int]]:
-    """Exact number of tokens of each text, and the bytes that its first ``limit`` tokens cover.
-
-    For byte-level files that keep white space.
-    """
-    words = _counts(definition)
-    split = words.split(texts)
-    starts = words.make([text if parts is None else parts[0] for text, parts in zip(texts, split)])
-    found = []
-    for text, parts, start in zip(texts, split, starts):
-        counts = list(map(words.known.__getitem__, parts[1])) if parts else []
-        total = start + sum(counts)
-        if total <= limit:
-            covered = len(text.encode())
-        elif parts is None or start > limit:
-            covered = bytes_within(text if parts is None else parts[0], limit, words.codec)
-        else:
-            left, n = limit - start, 0
-            while counts[n] <= left:
-                left -= counts[n]
-                n += 1
-            covered = len(" ".join([parts[0], *parts[1][:n]]).encode())
-            covered += bytes_within(" " + parts[1][n], left, words.codec)
-        found.append((total, covered))
-    return found
-
-
-def bytes_within(text: str, budget: int, codec: BpeTokenizer) -> int:
-    """UTF-8 bytes of ``text`` that its first ``budget`` tokens cover.
-
-    Whole pieces are counted; in the piece that passes the budget, the prefix
-    counts name the place.
-    """
-    covered, names = 0, {i: len(t.encode()) for t, i in codec.special.items()}
-    for piece in codec.pieces(text):
-        if isinstance(piece, int):
-            if budget < 1:
-                break
-            budget, covered = budget - 1, covered + names[piece]
-            continue
-        last, counts = codec.merges.prefixes(piece)
-        end = len(piece)
-        while counts[end] > budget:
-            end -= len(last[end])
-        covered += end
-        if end < len(piece):
-            break
-        budget -= counts[end]
-    return covered
+    def __init__(self, codec: BpeTokenizer, texts: list[str]):
+        pieces = codec.pieces(texts)
+        sizes, counts, ends = [], [], []
+        for group in codec.groups(pieces):
+            found = codec.merges.prefixes(*group)
+            border = found.borders(found.end)
+            sizes.append(group[1])
+            counts.append(found.count[found.end])
+            # Where each token of the piece ends, in bytes from the piece's start.
+            ends.append((np.arange(len(border)) - np.repeat(found.start, group[1] + 1))[border])
+        self._sizes = np.concatenate([*sizes, codec.special_sizes])
+        tokens = np.concatenate([*counts, np.ones(len(codec.special_ids), np.int64)])
+        self._ends = np.concatenate([*ends, codec.special_sizes])
+        self._first = np.cumsum(tokens) - tokens
+        self._which, self._texts = pieces.which, pieces.texts
+        # Tokens and bytes before each piece.
+        self._tokens = np.concatenate([[0], np.cumsum(tokens[pieces.which])])
+        self._bytes = np.concatenate([[0], np.cumsum(self._sizes[pieces.which])])
+        #: Exact number of tokens of each text.
+        self.totals = np.diff(self._tokens[pieces.texts])
+
+    def bytes_within(self, limit: int) -> np.ndarray:
+        """UTF-8 bytes of each text that its first ``limit`` tokens cover."""
+        begin, stop = self._texts[:-1], self._texts[1:]
+        budget = self._tokens[begin] + limit
+        # The last piece that starts within the budget.
+        piece = np.minimum(np.searchsorted(self._tokens, budget, side="right") - 1, stop)
+        covered = self._bytes[piece] - self._bytes[begin]
+        left = budget - self._tokens[piece]
+        inside = np.flatnonzero((piece < stop) & (left > 0))
+        covered[inside] += self._ends[self._first[self._which[piece[inside]]] + left[inside] - 1]
+        return covered
 
 
 def token_counts(docs: DataFrame, definition: str, limit: int = 512) -> DataFrame:
     """Exact token count of every text, and how much of it fits ``limit`` tokens.
 
-    Returns ``doc_id, n_bytes, n_tokens, over_limit, fit_bytes``, one row per
-    input row; ``fit_bytes`` is the size of the longest run of whole tokens
-    from the start that stays within the limit. A null or empty text has no
-    tokens. Repeated rows and null ids stay as they are.
+    For byte-level files that keep white space. Returns ``doc_id, n_bytes,
+    n_tokens, over_limit, fit_bytes``, one row per input row; ``fit_bytes`` is
+    the size of the longest run of whole tokens from the start that stays
+    within the limit. A null or empty text has no tokens. Repeated rows and
+    null ids stay as they are.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in slices(batches):
-            sizes = [len(t.encode()) for t in texts]
-            tokens, fit = zip(*count_tokens(texts, definition, limit))
+        for ids, texts in blocks(batches):
+            found = PrefixCounts(tokenizer(definition), texts.to_pylist())
+            sizes = np.diff(text_bytes(texts)[1])
             yield pa.record_batch(
-                [ids, pa.array(sizes, pa.int64()), pa.array(tokens, pa.int64()),
-                 pa.array([n > limit for n in tokens], pa.bool_()), pa.array(fit, pa.int64())],
+                [ids, pa.array(sizes), pa.array(found.totals), pa.array(found.totals > limit),
+                 pa.array(found.bytes_within(limit))],
                 ["doc_id", "n_bytes", "n_tokens", "over_limit", "fit_bytes"],
             )
 
@@ -149,41 +94,6 @@ def token_counts(docs: DataFrame, definition: str, limit: int = 512) -> DataFram
     return id_and_text(docs).mapInArrow(count, schema)
 
 
-@lru_cache(maxsize=2)
-def _encodings(definition: str) -> Words:
-    codec = tokenizer(definition)
-    return Words(codec, lambda texts: [(packed(i), "".join(codec.decode(i))) for i in codec.encode_each(texts)])
-
-
-def encode_and_decode(texts: list[str], definition: str) -> Iterator[tuple[bytes, str]]:
-    """Packed token ids of each text, and the text that decoding them gives."""
-    words, codec = _encodings(definition), tokenizer(definition)
-    split = words.split(texts) if codec.drops_space else [None] * len(texts)
-    for text, parts in zip(texts, split):
-        if parts is None:
-            ids = codec.encode(text)
-            yield packed(ids), "".join(codec.decode(ids))
-        elif not parts[1]:
-            yield b"", ""
-        else:
-            ids, decoded = zip(*map(words.known.__getitem__, parts[1]))
-            yield b"".join(ids), " ".join(filter(None, decoded))
-
-
-@lru_cache(maxsize=2)
-def _ids(definition: str) -> Words:
-    codec = tokenizer(definition)
-    return Words(codec, lambda texts: list(map(packed, codec.encode_each(texts))))
-
-
-def packed_ids(texts: list[str], definition: str) -> Iterator[bytes]:
-    """Token ids of each text as packed 32-bit integers."""
-    words, codec = _ids(definition), tokenizer(definition)
-    split = words.split(texts) if codec.drops_space else [None] * len(texts)
-    for text, parts in zip(texts, split):
-        yield packed(codec.encode(text)) if parts is None else b"".join(map(words.known.__getitem__, parts[1]))
-
-
 def encodings(docs: DataFrame, definition: str) -> DataFrame:
     """Token ids of every text, and the text they decode to.
 
@@ -206,14 +116,18 @@ def encoding_digests(docs: DataFrame, definition: str) -> DataFrame:
 
 
 def _encoded(docs: DataFrame, definition: str, columns: str, row: Callable) -> DataFrame:
-    names = ["doc_id", *(c.split()[0] for c in columns.split(", "))]
+    schema = f"doc_id long, {columns}"
+    names = [c.split()[0] for c in schema.split(", ")]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in slices(batches):
-            found = zip(*(row(*x) for x in encode_and_decode(texts, definition)))
+        codec = tokenizer(definition)
+        for ids, texts in blocks(batches):
+            tokens, start = codec.encode_texts(texts.to_pylist())
+            each = (tokens[a:b] for a, b in zip(start, start[1:]))
+            found = zip(*(row(t.tobytes(), "".join(codec.decode(t.tolist()))) for t in each))
             yield pa.record_batch([ids, *map(pa.array, found)], names)
 
-    return id_and_text(docs).mapInArrow(encode, f"doc_id long, {columns}")
+    return id_and_text(docs).mapInArrow(encode, schema)
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
@@ -223,9 +137,13 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     )
 
 
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
-    """Ids and texts of a few rows at a time."""
+def blocks(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """The first two columns, ids and texts, of as many rows at a time as hold about ``size`` bytes."""
     for batch in batches:
-        for at in range(0, batch.num_rows, _SLICE):
-            part = batch.slice(at, _SLICE)
-            yield part.column(0), part.column(1).to_pylist()
+        ends = np.cumsum(np.diff(text_bytes(batch.column(1))[1]))
+        at = 0
+        while at < batch.num_rows:
+            before = ends[at - 1] if at else 0
+            stop = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
+            yield batch.column(0).slice(at, stop - at), batch.column(1).slice(at, stop - at)
+            at = stop

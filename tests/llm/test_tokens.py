@@ -6,9 +6,13 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from accesslens.llm.bpe import BpeTokenizer, packed
+from accesslens.llm.bpe import BpeTokenizer
 from accesslens.llm.packing import Piece, SumOfSquares, pack_documents
-from accesslens.llm.tokens import bytes_within, encoding_digests, encodings, prefix_counts, token_counts
+from accesslens.llm.tokens import PrefixCounts, encoding_digests, encodings, token_counts
+
+
+def packed(ids) -> bytes:
+    return np.array(ids, "<u4").tobytes()
 
 
 @pytest.fixture(scope="module")
@@ -28,30 +32,28 @@ def test_encodes_and_decodes_like_the_tokenizers_library(name, texts, request):
         assert "".join(ours.decode(ids)) == theirs.decode(ids, skip_special_tokens=False)
 
 
-def test_stream_emits_before_the_end_and_equals_the_whole_encoding(byte_bpe):
-    merges = BpeTokenizer(byte_bpe).merges
-    draw, read = random.Random(1), []
-    piece = "".join(draw.choice("thean") for _ in range(3_000))
-
-    def symbols():
-        for c in piece:
-            read.append(c)
-            yield c
-
-    tokens = merges.stream(symbols())
-    first = next(tokens)
-    assert len(read) <= 5 * merges.lookahead
-    assert [first, *tokens] == merges._walk(merges.prefixes(piece)[0], len(piece))
+def test_windows_give_the_whole_encoding(byte_bpe, word_bpe):
+    draw = random.Random(1)
+    for definition in (byte_bpe, word_bpe):
+        codec = BpeTokenizer(definition)
+        words = ["".join(draw.choice("thean") for _ in range(n)) for n in (3_000, 5, 700, 1)]
+        assert 4 * codec.merges.lookahead < 700
+        theirs = Tokenizer.from_str(definition)
+        ids, start = codec.encode_texts(words)
+        for n, word in enumerate(words):
+            assert ids[start[n] : start[n + 1]].tolist() == theirs.encode(word, add_special_tokens=False).ids
 
 
 def test_prefix_counts_equal_encoding_each_prefix(byte_bpe):
     codec = BpeTokenizer(byte_bpe)
     word = "antidisestablishmentarianism"
-    assert prefix_counts(codec, word) == [len(codec.encode(word[:n])) for n in range(len(word) + 1)]
+    symbols = np.frombuffer(word.encode(), np.uint8).astype(np.int64)
+    found = codec.merges.prefixes(symbols, np.array([len(word)]))
+    assert found.count.tolist() == [len(codec.encode(word[:n])) for n in range(len(word) + 1)]
 
 
 def test_token_counts(spark, odd_docs, byte_bpe):
-    theirs = Tokenizer.from_str(byte_bpe)
+    theirs, codec = Tokenizer.from_str(byte_bpe), BpeTokenizer(byte_bpe)
     rows = token_counts(odd_docs, byte_bpe, limit=4).collect()
     assert len(rows) == odd_docs.count()
     by_id = {r.doc_id: r for r in rows}
@@ -59,22 +61,19 @@ def test_token_counts(spark, odd_docs, byte_bpe):
         text, row = doc.text or "", by_id[doc.doc_id]
         ids = theirs.encode(text, add_special_tokens=False).ids
         assert (row.n_bytes, row.n_tokens, row.over_limit) == (len(text.encode()), len(ids), len(ids) > 4)
-        assert row.fit_bytes == len(b"".join(map(_token_bytes(byte_bpe), ids[:4])))
-
-
-def _token_bytes(definition):
-    codec = BpeTokenizer(definition)
-    special = {i: t.encode() for t, i in codec.special.items()}
-    return lambda i: special.get(i) or bytes(map(codec._of_character.get, codec._names[i]))
+        assert row.fit_bytes == len(b"".join(map(codec.token_bytes, ids[:4])))
 
 
 def test_budget_is_answered_inside_a_piece(byte_bpe):
     codec = BpeTokenizer(byte_bpe)
     text = "some antidisestablishmentarianism"
     ids = codec.encode(text)
+    counts = PrefixCounts(codec, ["", text, "x"])
+    assert counts.totals.tolist() == [0, len(ids), 1]
     for budget in range(len(ids) + 2):
-        covered = bytes_within(text, budget, codec)
-        assert text[:covered] == "".join(codec.decode(ids[:budget]))
+        covered = counts.bytes_within(budget)
+        assert text[: covered[1]] == "".join(codec.decode(ids[:budget]))
+        assert (covered[0], covered[2]) == (0, min(budget, 1))
 
 
 def test_encoding_digests(spark, odd_docs, word_bpe):
