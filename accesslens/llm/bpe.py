@@ -29,7 +29,7 @@ from accesslens.llm.columns import word_hashes
 
 # Unicode white space. ``\s`` of Python's regex also takes the separators 0x1C-0x1F.
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_OTHER, _LETTER, _NUMBER, _SPACE = range(4)
+_OTHER, _LETTER, _NUMBER, SPACE = range(4)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _NONE = np.uint64(2**64 - 1)
 _NEVER = 1 << 40
@@ -57,12 +57,27 @@ def _kinds() -> np.ndarray:
     """For every code point: letter, number, white space or other."""
     every = "".join(map(chr, range(0x110000)))
     kinds = np.zeros(len(every), np.uint8)
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, f"[{_WHITE}]+")):
+    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (SPACE, f"[{_WHITE}]+")):
         for run in regex.finditer(pattern, every):
             kinds[run.start() : run.end()] = kind
     return kinds
 
 
+def characters(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A text's UTF-8 bytes, its code points, and the kind of each."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    codes = data if len(data) == len(text) else np.frombuffer(text.encode("utf-32-le"), "<u4")
+    return data, codes, _kinds()[codes]
+
+
+def byte_places(data: np.ndarray, codes: np.ndarray, *places: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Places of characters as places in the text's bytes."""
+    if len(codes) == len(data):
+        return places
+    width = np.concatenate([[0], np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF))])
+    return tuple(width[p] for p in places)
+
+
 def ragged(first: np.ndarray, size: np.ndarray) -> np.ndarray:
     """The places ``first, first + 1, ...`` of each range in turn, ``size`` of them."""
     total = np.cumsum(size)
@@ -319,11 +334,12 @@ class BpeTokenizer:
     white space dropped, or with white space kept in the tokens.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special: bool = True):
+        """``special=False`` takes special tokens' strings inside texts for plain text."""
         spec = json.loads(definition)
         model = spec["model"]
         self.merges = Merges(model["vocab"], map(tuple, model["merges"]), model["end_of_word_suffix"] or "")
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"] if special}
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         #: Ids and byte lengths of the special tokens, in the order in which ``Pieces`` number them.
         self.special_ids = np.array(list(self.special.values()), np.int64)
@@ -370,8 +386,8 @@ class BpeTokenizer:
         start[mark[long] + 3] = True
         start = start[: len(codes)]
         if not self.drops_space:
-            after = np.flatnonzero(start & (kind != _SPACE) & ~border[:-1])
-            after = after[kind[after - 1] == _SPACE]
+            after = np.flatnonzero(start & (kind != SPACE) & ~border[:-1])
+            after = after[kind[after - 1] == SPACE]
             start[after - 1] = True
             start[after[codes[after - 1] == 32]] = False
         return start
@@ -388,19 +404,15 @@ class BpeTokenizer:
                 owner.append(n)
         parts = list(map(self._normalized, parts)) if self._steps else parts
         text = "".join(parts)
-        data = np.frombuffer(text.encode(), np.uint8)
-        codes = data if len(data) == len(text) else np.frombuffer(text.encode("utf-32-le"), "<u4")
+        data, codes, kind = characters(text)
         borders = np.concatenate([[0], np.cumsum(list(map(len, parts)), dtype=np.int64)]).astype(np.int64)
-        kind = _kinds()[codes]
         first = np.flatnonzero(self._starts(codes, kind, borders))
         end = np.append(first[1:], len(codes))[: len(first)]
         if self.drops_space:
-            kept = kind[first] != _SPACE
+            kept = kind[first] != SPACE
             first, end = first[kept], end[kept]
         before = np.searchsorted(first, borders)
-        if codes is not data:
-            width = np.concatenate([[0], np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF))])
-            first, end = width[first], width[end]
+        first, end = byte_places(data, codes, first, end)
         _, unique, which = np.unique(word_hashes(data, first, end), return_index=True, return_inverse=True)
         for part, token in special.items():
             which[before[part]] = len(unique) + token

@@ -49,13 +49,15 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def word_bounds(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(
+    data: np.ndarray, starts: np.ndarray, gaps: np.ndarray = _SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte and end of every word, and how many words precede each text.
 
-    Texts' borders end words.
+    Texts' borders end words, and so do the bytes marked in ``gaps``.
     """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~gaps[data]
     begins = inside[1:] & ~inside[:-1]
     ends = inside[:-1] & ~inside[1:]
     borders = starts[1:-1]

@@ -2,7 +2,7 @@
 
 ``<folder>/documents.parquet`` holds ``doc_id, text``; ``pages.parquet``
 ``page_id, url``; ``labels.parquet`` ``doc_id, toxic``; ``embeddings.parquet``
-``vec_id, embedding``. Tokenizer files are taken from the folder that the
+``vec_id, embedding``; ``benchmark.parquet`` ``item_id, text``. Tokenizer files are taken from the folder that the
 environment variable TOKENIZER_DIR names where the job is started.
 """
 
@@ -13,8 +13,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from accesslens.llm.alignment import aligned_documents
 from accesslens.llm.fingerprints import document_fingerprints
 from accesslens.llm.hmm import score_texts
+from accesslens.llm.lexical import ranked_documents
+from accesslens.llm.multiindex import near_vectors
 from accesslens.llm.neardup import near_duplicate_classes
 from accesslens.llm.packing import pack_documents
 from accesslens.llm.suffixes import repeated_passages
@@ -99,3 +102,19 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
 def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What repeated passages leave of every document."""
     return repeated_passages(_table(spark, folder, "documents"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    model = (Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model").read_bytes()
+    return aligned_documents(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), model)
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """About the ten nearest vectors of every hundredth embedding."""
+    return near_vectors(_table(spark, folder, "embeddings"))
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
