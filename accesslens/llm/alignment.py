@@ -20,7 +20,7 @@ import heapq
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -38,8 +38,11 @@ from accesslens.sources.store import stage
 
 # Parts that pairs are dealt over, whatever the corpus' size.
 PARTS = 256
-# Blocks of documents whose pairs are counted together before they are spilled.
-_CHUNK_BLOCKS = 8
+# Bytes of text aligned at once, and how many such blocks count their pairs together before they are spilled.
+_BLOCK_BYTES = 4 << 20
+_CHUNK_BLOCKS = 16
+# Words handed to the sentencepiece model at once.
+_WORDS = 1 << 15
 # Runs merged at once.
 _FAN_IN = 64
 _RUN, _BLOCK = 0, 1
@@ -93,10 +96,14 @@ class _Pair:
         ids, start = self._a.encode_texts(texts)
         yield ids.astype(np.int64), np.diff(start)
         # The model puts the first space itself, but not before nothing.
-        found = self._b.encode([t[1:] for t in texts], num_threads=1)
-        found = [ids if len(t) > 1 else [self._space] for t, ids in zip(texts, found)]
-        size = np.array(list(map(len, found)), np.int64)
-        yield np.fromiter((i for ids in found for i in ids), np.int64, size.sum()), size
+        every, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for at in range(0, len(texts), _WORDS):
+            part = texts[at : at + _WORDS]
+            found = self._b.encode([t[1:] for t in part], num_threads=1)
+            found = [ids if len(t) > 1 else [self._space] for t, ids in zip(part, found)]
+            every.append(np.fromiter(chain.from_iterable(found), np.int64))
+            sizes.append(np.array(list(map(len, found)), np.int64))
+        yield np.concatenate(every), np.concatenate(sizes)
 
 
 @lru_cache(maxsize=1)
@@ -204,7 +211,7 @@ def _spill(definition: str, model: bytes) -> Callable:
     def spill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = _pair(definition, model)
         chunk, counted = TaskContext.get().partitionId() << 32, []
-        for n, (ids, texts) in enumerate(blocks(batches)):
+        for n, (ids, texts) in enumerate(blocks(batches, _BLOCK_BYTES)):
             texts = texts.to_pylist()
             words = _Words(pair, texts)
             bad = np.bincount(np.repeat(np.arange(len(texts)), words.size), ~words.good[words.which], len(texts)) > 0

@@ -1,6 +1,6 @@
 """Toxicity scores from subword embeddings.
 
-A word is a bag of its character n-grams, each with an embedding; a run of
+A word is a bag of its n-grams (of UTF-8 bytes), each with an embedding; a run of
 words is the mean of its n-grams, and a linear softmax over that mean tells
 toxic from clean. A document is as toxic as its most toxic run of a few words,
 so one insult counts as much in a long text as in a short one. Misspelt and
@@ -30,6 +30,8 @@ THRESHOLD = 0.7
 EPOCHS = 60
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SLICE = 256
+# Different words handled at once in training, which bounds its memory.
+_WORDS = 1 << 15
 
 
 def _grams(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -105,42 +107,84 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(best + self.bias, -30, 30)))
 
 
-def train(texts: pa.Array, toxic: np.ndarray, epochs: int = EPOCHS, rate: float = 2.0) -> ToxicityModel:
+@dataclass
+class Sample:
+    """Texts as their different words, each with the buckets of its n-grams.
+
+    ``word`` names the word at every place and ``before`` counts the words
+    before each text. ``number`` is how many n-grams each word has, and
+    ``bucket`` lists their buckets word by word.
+    """
+
+    word: np.ndarray
+    before: np.ndarray
+    number: np.ndarray
+    bucket: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Sample:
+        data, starts = text_bytes(texts)
+        first, end, before = word_bounds(data, starts)
+        lower = lower_ascii(data)
+        _, place, word = np.unique(word_hashes(lower, first, end), return_index=True, return_inverse=True)
+        number, bucket = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+        for at in range(0, len(place), _WORDS):
+            part = place[at : at + _WORDS]
+            # The words as one text with a blank around each.
+            words = b" " + b"".join(lower[a:b].tobytes() + b" " for a, b in zip(first[part], end[part]))
+            begins, found = (np.concatenate(x) for x in zip(*_grams(np.frombuffer(words, np.uint8))))
+            owner = np.searchsorted(np.cumsum((end - first)[part] + 1), begins, side="right")
+            number.append(np.bincount(owner, minlength=len(part)).astype(np.int32))
+            bucket.append(found[np.argsort(owner, kind="stable")])
+        return cls(word.astype(np.int32), before, np.concatenate(number), np.concatenate(bucket))
+
+    def sums(self, weight: np.ndarray) -> np.ndarray:
+        """Sum of the n-grams' weights for each different word."""
+        found, end = [np.zeros(0)], np.cumsum(self.number, dtype=np.int64)
+        for at in range(0, len(end), _WORDS):
+            own = end[at : at + _WORDS]
+            begin = own[0] - self.number[at]
+            total = np.concatenate([[0], np.cumsum(weight[self.bucket[begin : own[-1]]])])
+            found.append(total[own - begin] - total[own - begin - self.number[at : at + _WORDS]])
+        return np.concatenate(found)
+
+    def worst_runs(self, sums: np.ndarray) -> tuple[np.ndarray, ...]:
+        """:func:`_worst_runs` of all texts, a few hundred thousand words at a time."""
+        found, at, last = [], 0, len(self.before) - 1
+        while at < last:
+            stop = int(np.searchsorted(self.before, self.before[at] + 4 * _WORDS, side="right")) - 1
+            stop = min(last, max(at + 1, stop))
+            begin = self.before[at]
+            word = self.word[begin : self.before[stop]]
+            best, first, end, size = _worst_runs(sums[word], self.number[word], self.before[at : stop + 1] - begin)
+            found.append((best, first + begin, end + begin, size))
+            at = stop
+        return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0), *np.zeros((3, 0), np.int64))
+
+
+def train(sample: Sample, toxic: np.ndarray, epochs: int = EPOCHS, rate: float = 2.0) -> ToxicityModel:
     """Fit embeddings and softmax together, by full-batch steps with adapted rates.
 
     With labels of one class only, every text gets about that class's score.
     """
     draw = np.random.default_rng(0)
-    data, starts = text_bytes(texts)
-    first, end, before = word_bounds(data, starts)
-    lower = lower_ascii(data)
-    _, place, word = np.unique(word_hashes(lower, first, end), return_index=True, return_inverse=True)
-    # The distinct words as one text: n-grams are looked up once for each.
-    words = b" " + b"".join(lower[a:b].tobytes() + b" " for a, b in zip(first[place], end[place]))
-    size = (end - first)[place]
-    at, bucket = (np.concatenate(x) for x in zip(*_grams(np.frombuffer(words, np.uint8))))
-    owner = np.searchsorted(np.cumsum(size + 1), at, side="right")
-    order = np.argsort(owner, kind="stable")
-    owner, bucket = owner[order], bucket[order]
-    number = np.bincount(owner, minlength=len(place))
-    from_ = np.cumsum(number) - number
+    word, number, bucket = sample.word, sample.number, sample.bucket
+    from_ = np.cumsum(number, dtype=np.int64) - number
     embed = draw.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSIONS))
     softmax = draw.normal(0, 0.1, (DIMENSIONS, 2))
     bias, seen, seen_softmax, seen_bias = np.zeros(2), np.full(1 << BUCKET_BITS, 1e-8), 1e-8, 1e-8
     share = np.where(toxic == 1, 0.5 / max(1, (toxic == 1).sum()), 0.5 / max(1, (toxic == 0).sum()))
     for _ in range(epochs):
         side = softmax[:, 1] - softmax[:, 0]
-        weight = embed @ side
-        sums = np.bincount(owner, weight[bucket], len(place))
-        best, begin, stop, n = _worst_runs(sums[word], number[word], before)
+        best, begin, stop, n = sample.worst_runs(sample.sums(embed @ side))
         error = (1 / (1 + np.exp(-np.clip(best + bias[1] - bias[0], -30, 30))) - toxic) * share
         rows = np.repeat(np.arange(len(toxic)), stop - begin)
         at = np.arange(len(rows)) - np.repeat(np.cumsum(stop - begin) - (stop - begin), stop - begin) + begin[rows]
-        per_word = np.bincount(word[at], (error / np.maximum(n, 1))[rows], len(place))
+        per_word = np.bincount(word[at], (error / np.maximum(n, 1))[rows], len(number))
         used = np.flatnonzero(per_word)
         begins = np.cumsum(number[used]) - number[used]
         hit = np.arange(number[used].sum()) + np.repeat(from_[used] - begins, number[used])
-        slope = np.bincount(bucket[hit], per_word[owner[hit]], 1 << BUCKET_BITS)
+        slope = np.bincount(bucket[hit], np.repeat(per_word[used], number[used]), 1 << BUCKET_BITS)
         hit = np.flatnonzero(slope)
         slope = slope[hit]
         step = slope @ embed[hit]
@@ -171,7 +215,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     sample = F.broadcast(drawn[0].union(drawn[1]))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(sample, "doc_id")
     rows = rows.dropDuplicates(["doc_id"]).select("text", "toxic").toArrow()
-    return train(rows["text"].combine_chunks(), rows["toxic"].to_numpy().astype(np.int64))
+    toxic, words = rows["toxic"].to_numpy().astype(np.int64), Sample.of(rows["text"].combine_chunks())
+    # The texts aren't needed any more; training takes much longer than reading them.
+    del rows
+    return train(words, toxic)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
