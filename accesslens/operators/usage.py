@@ -7,7 +7,7 @@ repeats: each log row is one event.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions.text import statement_template
@@ -240,11 +240,9 @@ def daily_volume_outliers(daily: DataFrame, threshold: float = 3.0) -> DataFrame
     # Read by every later step: cut it from the log's lineage once instead of
     # re-parsing the log per branch.
     daily = daily.checkpoint(eager=True)
-    # The set of dates has one entry per calendar day, so it is small.
-    all_dates = sorted(r[0] for r in daily.select("event_date").distinct().collect())
-    n_dates = len(all_dates)
-    if n_dates == 0:
-        return daily.select("orig_h", "event_date", "n_events", F.lit(0.0).alias("z")).limit(0)
+    # One entry per calendar day on which anyone was active.
+    all_dates = daily.agg(F.sort_array(F.collect_set("event_date"))).scalar()
+    n_dates = F.size(all_dates)
     # Squares of daily counts pass 64 bits for very busy clients.
     n = F.col("n_events").cast("decimal(19,0)")
     stats = daily.groupBy("orig_h").agg(
@@ -265,9 +263,7 @@ def daily_volume_outliers(daily: DataFrame, threshold: float = 3.0) -> DataFrame
         stats.where(F.abs(z_of(F.lit(0))) > threshold)
         .select(
             "orig_h",
-            F.explode(
-                F.array_except(F.array(*[F.lit(d) for d in all_dates]), F.col("_active"))
-            ).alias("event_date"),
+            F.explode(F.array_except(all_dates, F.col("_active"))).alias("event_date"),
             F.lit(0).cast("bigint").alias("n_events"),
             z_of(F.lit(0)).alias("z"),
         )
@@ -339,3 +335,94 @@ def sample_rows(df: DataFrame, fraction: float, seed: int, row_id: list[str]) ->
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in row_id])
     u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
     return df.where(u < F.lit(fraction))
+
+
+def _split_by_cost(n: Column, total: Column, penalty: float) -> Column:
+    """The cheapest split of days 1..D into stretches: the days before each stretch, the first (0) included.
+
+    ``n`` and ``total`` hold D + 1 running sums, from 0 on. A stretch costs
+    ``penalty - N * ln(N / T)``. The cheapest split of the first j days extends
+    that of some shorter i by the stretch between them.
+    """
+
+    def stretch(i: Column, j: Column) -> Column:
+        own, all_ = n[j] - n[i], total[j] - total[i]
+        gain = F.when(own > 0, own * F.ln(own / all_)).otherwise(F.lit(0.0))
+        return F.lit(float(penalty)) - gain
+
+    def extend(best: Column, j: Column) -> Column:
+        ways = F.transform(
+            F.sequence(F.lit(0), j - 1),
+            lambda i: F.struct(
+                (best[i]["cost"] + stretch(i, j)).alias("cost"),
+                F.array_append(best[i]["starts"], i).alias("starts"),
+            ),
+        )
+        return F.array_append(best, F.array_min(ways))
+
+    none = F.array(F.struct(F.lit(0.0).alias("cost"), F.array().cast("array<int>").alias("starts")))
+    days = F.sequence(F.lit(1), F.size(n) - 1)
+    return F.element_at(F.aggregate(days, none.cast("array<struct<cost:double,starts:array<int>>>"), extend), -1)["starts"]
+
+
+def _running(values: Column) -> Column:
+    """Running sums of an array of numbers, from 0 on."""
+    start = F.array(F.lit(0).cast("bigint"))
+    return F.aggregate(values, start, lambda sums, v: F.array_append(sums, F.element_at(sums, -1) + v))
+
+
+def client_volume_breaks(events: DataFrame, penalty: float = 10.0) -> DataFrame:
+    """Dates on which a client's usual share of all events changes: ``orig_h, break_date, share_before, share_after``.
+
+    Each client's days are split into the stretches that explain its counts
+    best, each stretch costing ``penalty`` (see :func:`_split_by_cost`).
+    Shares, not counts, are compared, so that weekends and other cycles of
+    all clients cancel out. A client is one row with a number for each day;
+    the work for it grows with the square of the days. Needs the session's
+    checkpoint folder.
+    """
+    rows = events.where(F.col("ts").isNotNull() & F.col("orig_h").isNotNull())
+    daily = rows.groupBy("orig_h", utc_date("ts").alias("d")).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    # One entry per calendar day.
+    totals = daily.groupBy("d").agg(F.sum("n").alias("n")).agg(F.sort_array(F.collect_list(F.struct("d", "n")))).scalar()
+    clients = daily.groupBy("orig_h").agg(F.map_from_entries(F.collect_list(F.struct("d", "n"))).alias("_own"))
+    own = F.transform("_all.d", lambda d: F.coalesce(F.col("_own")[d], F.lit(0).cast("bigint")))
+    sums = F.struct(F.col("_all.d").alias("_days"), _running(own).alias("_n"), _running(F.col("_all.n")).alias("_t"))
+    # Values come out of one-row inlines, so that the many uses below don't compute them anew.
+    clients = clients.select("*", totals.alias("_all")).select("orig_h", F.inline(F.array(sums)))
+    starts = F.struct(_split_by_cost(F.col("_n"), F.col("_t"), penalty).alias("_starts"))
+    split = clients.select("*", F.inline(F.array(starts))).where(F.size("_starts") > 1)
+    edges = F.array_append("_starts", F.size("_days"))
+
+    def share(i: Column) -> Column:
+        begin, end = edges[i], edges[i + 1]
+        return (F.col("_n")[end] - F.col("_n")[begin]) / (F.col("_t")[end] - F.col("_t")[begin])
+
+    breaks = F.transform(
+        F.sequence(F.lit(1), F.size("_starts") - 1),
+        lambda i: F.struct(
+            F.col("_days")[F.col("_starts")[i]].alias("break_date"), share(i - 1).alias("share_before"), share(i).alias("share_after")
+        ),
+    )
+    return split.select("orig_h", F.inline(breaks))
+
+
+def daily_client_sketches(events: DataFrame) -> DataFrame:
+    """Per UTC date and node, a mergeable sketch of the clients that read it: ``event_date, node_id, clients``."""
+    rows = events.where(F.col("ts").isNotNull() & F.col("node_id").isNotNull() & F.col("orig_h").isNotNull())
+    return rows.groupBy(utc_date("ts").alias("event_date"), "node_id").agg(F.hll_sketch_agg("orig_h", 12).alias("clients"))
+
+
+def clients_in_periods(sketches: DataFrame, periods: list[tuple]) -> DataFrame:
+    """About how many distinct clients read each node in each period, from daily sketches alone.
+
+    ``periods`` lists first and last dates. Returns ``period_start, period_end,
+    node_id, approx_clients``, with a standard error under 2 %.
+    """
+    spans = F.array(*[F.struct(F.lit(a).alias("period_start"), F.lit(b).alias("period_end")) for a, b in periods])
+    inside = F.filter(spans, lambda p: F.col("event_date").between(p["period_start"], p["period_end"]))
+    return (
+        sketches.select("node_id", "clients", F.inline(inside))
+        .groupBy("period_start", "period_end", "node_id")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("clients")).alias("approx_clients"))
+    )

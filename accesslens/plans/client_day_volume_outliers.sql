@@ -1,3 +1,4 @@
+-- log: gateway_log
 WITH e AS (SELECT orig_h, CAST(ts AS DATE) AS event_date FROM events WHERE ts IS NOT NULL AND orig_h IS NOT NULL),
 dates AS (SELECT DISTINCT event_date FROM e),
 clients AS (SELECT DISTINCT orig_h FROM e),

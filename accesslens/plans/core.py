@@ -114,15 +114,15 @@ def catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_events(
-    spark: SparkSession, data_dir: str, store: TableStore, strict: bool = False
+    spark: SparkSession, data_dir: str, store: TableStore, strict: bool = False, log: DataFrame | None = None
 ) -> DataFrame:
-    """Query log → access events, overwriting ``dynamic_data``.
+    """Query log (or another ``log``) → access events, overwriting ``dynamic_data``.
 
     With ``strict=True`` every statement is checked first, in a pass that
     reads only ``cmd``; one malformed statement raises and leaves the stored
     table untouched.
     """
-    log = InputTables(spark, data_dir).query_log()
+    log = InputTables(spark, data_dir).query_log() if log is None else log
     if strict:
         event_ops.check_statements(log)
     store.overwrite(EVENTS_TABLE, event_ops.access_events(log))
@@ -134,6 +134,12 @@ def access_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_events(spark, data_dir, TableStore.for_inputs(spark, data_dir, "access_events"), strict=True)
 
 
+def gateway_access_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access events of the gateway log, stored as dynamic_data; a malformed statement fails the job."""
+    store = TableStore.for_inputs(spark, data_dir, "gateway_access_events")
+    return build_events(spark, data_dir, store, strict=True, log=InputTables(spark, data_dir).gateway_log())
+
+
 def access_events_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Access events stored as dynamic_data; malformed statements give NULL node and list."""
     return build_events(spark, data_dir, TableStore.for_inputs(spark, data_dir, "access_events_lenient"))

@@ -1,7 +1,7 @@
 """Report jobs over the query log, the catalog and the stored history.
 
 "Events" are the lenient access events of the query log (one per log row,
-malformed statements kept with NULLs); "snapshot" is the catalog rolled up by
+malformed statements kept with NULLs), or of the gateway log where a job says so; "snapshot" is the catalog rolled up by
 node. Both are recomputed from the inputs, so each report is self-contained.
 """
 
@@ -119,9 +119,10 @@ def rolling_7day_node_access(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_day_volume_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Client-days more than three deviations from the client's mean daily volume."""
+    """Client-days more than three deviations from the client's mean daily volume in the gateway log."""
     TableStore.for_inputs(spark, data_dir).checkpoint_dir()
-    return usage.client_day_volume_outliers(_events(spark, data_dir), 3.0)
+    events = event_ops.access_events(InputTables(spark, data_dir).gateway_log())
+    return usage.client_day_volume_outliers(events, 3.0)
 
 
 def statement_templates(spark: SparkSession, data_dir: str) -> DataFrame:

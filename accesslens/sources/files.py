@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,40 @@ def _typed(name: str, found: T.DataType, declared: T.DataType):
     return F.col(name).cast(declared)
 
 
+def _files_lacking_columns(spark: SparkSession, path: str, schema: T.StructType, fmt: str, options: dict) -> list[str]:
+    """For each declared column, one of the files under ``path`` that lacks it while others have it.
+
+    Spark takes a folder's schema from some of its files and fills up the rest
+    with NULLs. To tell them apart each column is read once as a type that no
+    file can hold it under. Files that have the column fail at their first
+    rows and are skipped, which costs little more than opening them; what comes
+    back is from files without it. All of it is one job.
+    """
+    wrong = [T.ArrayType(T.BooleanType()), T.BooleanType()]
+    if fmt == "parquet":
+        wrong = [T.BooleanType(), T.ArrayType(T.BooleanType())]
+    lacking = []
+    for field in schema.fields:
+        probe = T.StructType([T.StructField(field.name, wrong[isinstance(field.dataType, T.ArrayType)])])
+        rows = spark.read.schema(probe).options(**options).option("ignoreCorruptFiles", "true").format(fmt).load(path)
+        file = F.when(F.col(field.name).isNull(), F.col("_metadata.file_path"))
+        lacking.append(rows.agg(F.lit(field.name).alias("name"), F.min(file).alias("file")))
+    found = reduce(DataFrame.union, lacking).where(F.col("file").isNotNull()).collect()
+    return [f"missing column {r.name} in {r.file}" for r in found]
+
+
+def _json_files_lacking_columns(spark: SparkSession, path: str, schema: T.StructType) -> list[str]:
+    """As :func:`_files_lacking_columns`, for files with a JSON object on each line.
+
+    A file lacks a column if none of its objects has the key.
+    """
+    keys = F.json_object_keys("value")
+    has = [F.max(F.coalesce(F.array_contains(keys, f.name), F.lit(False))).alias(f.name) for f in schema.fields]
+    files = spark.read.text(path).groupBy(F.col("_metadata.file_path").alias("_file")).agg(*has)
+    worst = files.agg(*[F.min(F.when(~F.col(f.name), F.col("_file"))).alias(f.name) for f in schema.fields]).first()
+    return [f"missing column {name} in {file}" for name, file in worst.asDict().items() if file]
+
+
 def read_typed(
     spark: SparkSession,
     path: str,
@@ -71,6 +106,9 @@ def read_typed(
     options = dict(options or {})
     if fmt in ("csv", "json"):
         # Text formats carry no types of their own: declare them and fail fast.
+        if fmt == "json" and str(options.get("multiLine", "false")).lower() != "true":
+            if problems := _json_files_lacking_columns(spark, path, schema):
+                raise SchemaMismatchError(f"{path}: " + "; ".join(problems))
         reader = spark.read.schema(schema).options(mode="FAILFAST", **options)
         return reader.format(fmt).load(path).select(*[f.name for f in schema.fields])
     df = spark.read.options(**options).format(fmt).load(path)
@@ -85,6 +123,8 @@ def read_typed(
                 f"column {field.name} is {by_name[field.name].simpleString()}, "
                 f"expected {field.dataType.simpleString()}"
             )
+    if not problems and fmt in ("parquet", "orc") and len(df.inputFiles()) > 1:
+        problems = _files_lacking_columns(spark, path, schema, fmt, options)
     if problems:
         raise SchemaMismatchError(f"{path}: " + "; ".join(problems))
     cols = [_typed(f.name, by_name[f.name], f.dataType).alias(f.name) for f in schema.fields]
@@ -120,7 +160,7 @@ def scan_stored_snapshot(spark: SparkSession, path: str, fmt: str = "parquet", *
 
 @dataclass(frozen=True)
 class InputTables:
-    """The four inputs of one run, read from ``<folder>/<name>.parquet``."""
+    """The inputs of one run, read from ``<folder>/<name>.parquet``."""
 
     spark: SparkSession
     folder: str
@@ -131,6 +171,10 @@ class InputTables:
     def query_log(self, with_position: bool = False) -> DataFrame:
         return scan_query_log(self.spark, self.path("query_log"), with_position=with_position)
 
+    def gateway_log(self) -> DataFrame:
+        """The log of prepared statements, under the query log's columns."""
+        return scan_query_log(self.spark, self.path("gateway_log"))
+
     def catalog(self) -> DataFrame:
         return scan_catalog(self.spark, self.path("column_catalog"))
 

@@ -48,6 +48,23 @@ def _hadoop_path(spark: SparkSession, path: str):
     return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def files_under(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of all files below ``folder``; none if there is no such folder."""
+    path, files = _hadoop_path(spark, folder)
+    found: list[str] = []
+    if files.exists(path):
+        listed = files.listFiles(path, True)
+        while listed.hasNext():
+            found.append(listed.next().getPath().toString())
+    return found
+
+
+def mark_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which shows that something is complete."""
+    marker, files = _hadoop_path(spark, path)
+    files.create(marker, False).close()
+
+
 def _write_apart(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -140,8 +157,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self._folder(table, write))
-        done, files = _hadoop_path(self.spark, _join(self.path(table), "_writes", str(write)))
-        files.create(done, False).close()
+        mark_file(self.spark, _join(self.path(table), "_writes", str(write)))
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read

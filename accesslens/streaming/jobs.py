@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from accesslens.functions.timestamps import parse_log_timestamp
 from accesslens.operators.events import access_events
-from accesslens.schemas import EVENT_COLUMNS, EVENTS_SCHEMA, LOG_COLUMNS, QUERY_LOG_SCHEMA
+from accesslens.schemas import EVENT_COLUMNS, LOG_COLUMNS, QUERY_LOG_SCHEMA
 
 # Rows may arrive up to 48 hours late; state is kept for 3 days of event time.
 ALLOWED_LATENESS = "3 days"
@@ -120,48 +119,19 @@ def read_hourly_node_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dedup_events(
-    spark: SparkSession,
-    source: str,
-    root: str,
-    available_now: bool = True,
-    max_files_per_trigger: int | None = None,
-    timed: bool = True,
+    spark: SparkSession, source: str, root: str, available_now: bool = True, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Drop capture retries (identical log rows) before turning rows into events.
 
-    Two queries share the work, each with its own watermark, progress and
-    folder, since a query advances only as its slowest watermark does. With
-    ``timed`` rows are deduplicated within the allowed lateness of their event
-    time, and rows later than that are dropped. Without it the query takes the
-    rows that have no readable time, or one over an hour ahead of the clock,
-    which would make all others late; they are placed by their arrival. Either
-    way keys leave the state once the watermark passes them. Run both;
-    :func:`read_dedup_events` joins their results.
+    Retries arrive soon after the first copy, whatever time the row names, so
+    rows are placed by their arrival: none is ever too late, and a key leaves
+    the state once it is older than the allowed lateness.
     """
-    log = access_events_time(log_stream(spark, source, max_files_per_trigger))
-    usable = F.coalesce(F.col("_t") <= F.current_timestamp() + F.expr("INTERVAL 1 HOUR"), F.lit(False))
-    rows = log.where(usable) if timed else log.where(~usable).withColumn("_t", F.current_timestamp())
-    unique = rows.withWatermark("_t", ALLOWED_LATENESS).dropDuplicatesWithinWatermark(LOG_COLUMNS)
-    folder = _path(root, "timed" if timed else "untimed")
-    writer = (
-        access_events(unique.select(*LOG_COLUMNS))
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", _path(folder, "dynamic_data"))
-    )
-    return _start(writer, folder, available_now)
-
-
-def read_dedup_events(spark: SparkSession, root: str) -> DataFrame:
-    """Events of both queries of :func:`stream_dedup_events`."""
-    folders = [_path(root, name, "dynamic_data") for name in ("timed", "untimed")]
-    parts = [spark.read.schema(EVENTS_SCHEMA).parquet(folder).select(*EVENT_COLUMNS) for folder in folders]
-    return parts[0].unionByName(parts[1])
-
-
-def access_events_time(log: DataFrame) -> DataFrame:
-    """The log with ``_t``, its parsed event time, used as the watermark column."""
-    return log.withColumn("_t", parse_log_timestamp("timestamp"))
+    log = log_stream(spark, source, max_files_per_trigger).withColumn("_arrived", F.current_timestamp())
+    unique = log.withWatermark("_arrived", ALLOWED_LATENESS).dropDuplicatesWithinWatermark(LOG_COLUMNS)
+    events = access_events(unique.select(*LOG_COLUMNS))
+    writer = events.writeStream.format("parquet").outputMode("append").option("path", _path(root, "dynamic_data"))
+    return _start(writer, root, available_now)
 
 
 # --- sessions -------------------------------------------------------------------------------

@@ -10,14 +10,14 @@ from decimal import Decimal
 
 import duckdb
 
-from accesslens.plans import analytics, core, maintenance, reports, streams
+from accesslens.plans import analytics, audits, core, maintenance, reports, streams
 from accesslens.plans.reference import reference_sql
 
-TABLES = ["query_log", "column_catalog", "stored_events", "stored_snapshot"]
+TABLES = ["query_log", "column_catalog", "stored_events", "stored_snapshot", "gateway_log"]
 
 
 def job(name: str):
-    for module in (core, reports, maintenance, analytics, streams):
+    for module in (core, reports, maintenance, analytics, audits, streams):
         fn = getattr(module, name, None)
         if fn is not None:
             return fn

@@ -129,3 +129,24 @@ def test_job_stores_are_separate(spark, sf001, sf0001):
     c = TableStore.for_inputs(spark, sf0001, "catalog_snapshot").root
     assert len({a, b, c}) == 3
     assert a == TableStore.for_inputs(spark, sf001, "catalog_snapshot").root
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "orc", "json"])
+@pytest.mark.parametrize("column", ["host", "port"])
+def test_one_file_without_a_column_fails_the_read_wherever_it_lies(spark, tmp_path, fmt, column):
+    whole = spark.createDataFrame([("h", 1, "d", "t", "c")] * 3, CATALOG_SCHEMA).coalesce(1)
+    for lacking in range(3):
+        path = str(tmp_path / f"{fmt}-{lacking}")
+        for n in range(3):
+            (whole.drop(column) if n == lacking else whole).write.format(fmt).mode("append").save(path)
+        with pytest.raises(SchemaMismatchError, match=column):
+            scan_catalog(spark, path, fmt=fmt)
+    whole.write.format(fmt).mode("append").save(str(tmp_path / "good"))
+    whole.write.format(fmt).mode("append").save(str(tmp_path / "good"))
+    assert scan_catalog(spark, str(tmp_path / "good"), fmt=fmt).count() == 6
+
+
+def test_columns_of_nulls_are_not_missing(spark, tmp_path):
+    rows = spark.createDataFrame([("h", None, None, "t", "c")] * 3, CATALOG_SCHEMA)
+    rows.repartition(3).write.parquet(str(tmp_path / "t"))
+    assert scan_catalog(spark, str(tmp_path / "t")).count() == 3

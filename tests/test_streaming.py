@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
@@ -67,30 +68,27 @@ def test_access_events_restart(spark, data_root, split_log):
 
 
 def test_dedup_restart(spark, data_root, split_log):
-    def both(spark, source, root):
-        jobs.stream_dedup_events(spark, source, root, timed=False).awaitTermination()
-        return jobs.stream_dedup_events(spark, source, root)
-
-    got = _run_in_steps(spark, split_log, both, jobs.read_dedup_events)
+    got = _run_in_steps(spark, split_log, jobs.stream_dedup_events, jobs.read_stream_events)
     want = event_ops.dedup_access_events(InputTables(spark, f"{data_root}/sf0.01").query_log())
     assert _rows(got) == _rows(want)
 
 
-def test_dedup_state_shrinks_as_time_goes_on(spark, tmp_path):
-    # Made-up log: one file a day for ten days, all times readable.
+def test_rows_of_any_time_are_kept_once(spark, tmp_path):
+    # Made-up log: times around the clock, far behind and ahead of it, and unreadable, sent again in a second run.
     source, root = tmp_path / "log", str(tmp_path / "out")
     source.mkdir()
-    for day in range(1, 11):
-        rows = [(f"2026-10-{day:02d}/0{h}:00:00.000", "c", 1, "s", 2, "SELECT a FROM b.c;") for h in (1, 1, 2, 3)]
-        names = ["timestamp", "orig_h", "orig_p", "resp_h", "resp_p", "cmd"]
-        table = pa.table([pa.array(c, pa.int32() if isinstance(c[0], int) else pa.string()) for c in zip(*rows)], names)
-        pq.write_table(table, source / f"{day:02d}.parquet")
-        query = jobs.stream_dedup_events(spark, str(source), root)
-        query.awaitTermination()
-    jobs.stream_dedup_events(spark, str(source), root, timed=False).awaitTermination()
-    # The watermark is three days behind, and a key stays until it is three days past the key's time.
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 3 * 6
-    assert jobs.read_dedup_events(spark, root).count() == 3 * 10
+    now = dt.datetime.now(dt.timezone.utc)
+    ahead = [now + dt.timedelta(hours=h, seconds=25) for h in (-2000, -1, 0, 1, 2, 2000)]
+    times = [t.strftime("%Y-%m-%d/%H:%M:%S.000") for t in ahead] + ["-", None]
+    table = pa.table(
+        [pa.array(times), *(pa.array([v] * len(times), t) for v, t in (("c", pa.string()), (1, pa.int32()), ("s", pa.string()), (2, pa.int32())))]
+        + [pa.array(["SELECT a FROM b.c;"] * len(times))],
+        ["timestamp", "orig_h", "orig_p", "resp_h", "resp_p", "cmd"],
+    )
+    for run in "12":
+        pq.write_table(table, source / f"{run}.parquet")
+        jobs.stream_dedup_events(spark, str(source), root).awaitTermination()
+    assert jobs.read_stream_events(spark, root).count() == len(times)
 
 
 def test_sessions_restart(spark, data_root, split_log):
