@@ -356,6 +356,14 @@ def _repeats(part: pa.Table) -> pa.Table:
     return pa.table([part["block"], pa.array(packed, pa.binary())], ["block", "ranges"])
 
 
+def _whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """``gone`` widened so that a character of which any byte goes, goes as a whole."""
+    character = np.cumsum((data & 0xC0) != 0x80)
+    hit = np.zeros(len(data) + 1, bool)
+    hit[character[gone]] = True
+    return hit[character]
+
+
 def _cut(block: pa.Table, ranges: list[bytes], with_text: bool) -> pa.Table:
     data, starts = text_bytes(block["text"])
     change = np.zeros(len(data) + 1, np.int32)
@@ -364,6 +372,8 @@ def _cut(block: pa.Table, ranges: list[bytes], with_text: bool) -> pa.Table:
         np.add.at(change, begin, 1)
         np.add.at(change, end, -1)
     gone = np.cumsum(change[:-1], dtype=np.int32) > 0
+    if with_text:
+        gone = _whole_characters(data, gone)
     edge = gone.copy()
     edge[1:] &= ~gone[:-1]
     inner = starts[:-1][np.diff(starts) > 0]
@@ -374,8 +384,7 @@ def _cut(block: pa.Table, ranges: list[bytes], with_text: bool) -> pa.Table:
     rest = [kept[a:b] for a, b in zip(ends, ends[1:])]
     columns = [block["doc_id"], pa.array(np.diff(starts)), pa.array(removed), pa.array(total(edge))]
     if with_text:
-        # A cut inside a character leaves bytes that are no text; they go too.
-        last = [block["text"].cast(pa.string()), pa.array([r.decode("utf-8", "ignore") for r in rest], pa.string())]
+        last = [block["text"].cast(pa.string()), pa.array([r.decode() for r in rest], pa.string())]
         return pa.table([*columns, *last], ["doc_id", "n_bytes", "n_removed", "n_spans", "text", "kept"])
     digests = pa.array([hashlib.sha256(r).hexdigest() for r in rest], pa.string())
     return pa.table([*columns, digests], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])

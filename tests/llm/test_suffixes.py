@@ -78,6 +78,17 @@ def test_texts_lose_their_repeats(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_cuts_inside_characters_take_them_whole(spark):
+    # The shared bytes end inside é and ł, whose other halves would join to another character.
+    shared = "x" * 60
+    docs = spark.createDataFrame([(1, "è" + shared + "ń"), (2, "abé" + shared + "łcd"), (3, "日本" + shared)], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in drop_repeated_passages(docs).collect()}
+    assert found[2] in ("abécd", "abcd", "abéłcd", "abłcd") and found[3] == "日本"
+    data, gone = np.frombuffer("abéxłcd".encode(), np.uint8), np.zeros(9, bool)
+    gone[3:6] = True
+    assert data[~suffixes._whole_characters(data, gone)].tobytes() == b"abcd"
+
+
 def test_merge_keeps_order_and_shared_lengths():
     draw = random.Random(4)
     for runs in range(1, 9):
