@@ -34,7 +34,7 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _NONE = np.uint64(2**64 - 1)
 _NEVER = 1 << 40
 # Symbols of pieces that are encoded side by side, which bounds the arrays' size.
-_SIDE_BY_SIDE = 1 << 20
+_SIDE_BY_SIDE = 1 << 18
 _MEMO_BITS = 20
 
 

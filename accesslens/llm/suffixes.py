@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from accesslens.llm.columns import text_bytes
 
@@ -384,8 +385,7 @@ def _cut(block: pa.Table, ranges: list[bytes], with_text: bool) -> pa.Table:
     rest = [kept[a:b] for a, b in zip(ends, ends[1:])]
     columns = [block["doc_id"], pa.array(np.diff(starts)), pa.array(removed), pa.array(total(edge))]
     if with_text:
-        last = [block["text"].cast(pa.string()), pa.array([r.decode() for r in rest], pa.string())]
-        return pa.table([*columns, *last], ["doc_id", "n_bytes", "n_removed", "n_spans", "text", "kept"])
+        return pa.table([block["row"], pa.array([r.decode() for r in rest], pa.string())], ["row", "kept"])
     digests = pa.array([hashlib.sha256(r).hexdigest() for r in rest], pa.string())
     return pa.table([*columns, digests], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
@@ -396,7 +396,12 @@ def _in_blocks(rows: DataFrame, parts: int) -> DataFrame:
 
 
 def _deduplicated(docs: DataFrame, with_text: bool) -> DataFrame:
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = [F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")]
+    if with_text:
+        # The other columns come along, so that the new texts needn't be joined to them.
+        others = [F.col(c) for c in docs.columns if c != "text"]
+        rows.append(F.struct(F.struct(*others).alias("others"), F.col("text").isNotNull().alias("has_text")).alias("row"))
+    rows = docs.select(*rows)
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, -(-total // BLOCK_BYTES))
     # The texts are dealt out once; the three steps that read them share that exchange.
@@ -415,7 +420,9 @@ def _deduplicated(docs: DataFrame, with_text: bool) -> DataFrame:
     marks = hashes.groupBy("part").applyInArrow(lambda part: _mark_shared(part, most), "block int, part int, marks binary")
     suffixes = rows.groupBy("block").cogroup(marks.groupBy("block")).applyInArrow(runs, sent)
     ranges = suffixes.groupBy("part").applyInArrow(_repeats, "block int, ranges binary")
-    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, " + ("text string, kept string" if with_text else "kept_sha256 string")
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    if with_text:
+        schema = T.StructType([rows.schema["row"], T.StructField("kept", T.StringType())])
     return rows.groupBy("block").cogroup(ranges.groupBy("block")).applyInArrow(
         lambda table, found: _cut(_ordered(table), found["ranges"].to_pylist(), with_text), schema
     )
@@ -438,11 +445,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 
     Characters of which a part is removed go as a whole.
     """
-    kept = _deduplicated(docs, with_text=True).where("n_removed > 0")
-    kept = kept.select("doc_id", F.md5("text").alias("key"), "kept").dropDuplicates(["doc_id", "key"])
-    rows = docs.select(F.struct("*").alias("row"))
-    same = F.col("row.doc_id").eqNullSafe(kept["doc_id"]) & (F.md5(F.coalesce("row.text", F.lit(""))) == kept["key"])
-    text = F.coalesce(kept["kept"], F.col("row.text"))
-    return rows.join(kept, same, "left").select(*(
-        (text if name == "text" else F.col("row").getField(name)).alias(name) for name in docs.columns
-    ))
+    text = F.when(F.col("row.has_text"), F.col("kept"))
+    return _deduplicated(docs, with_text=True).select(
+        *((text if name == "text" else F.col("row.others").getField(name)).alias(name) for name in docs.columns)
+    )
