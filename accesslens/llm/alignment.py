@@ -42,7 +42,7 @@ PARTS = 256
 _BLOCK_BYTES = 4 << 20
 _CHUNK_BLOCKS = 16
 # Words handed to the sentencepiece model at once.
-_WORDS = 1 << 15
+_WORDS = 1 << 13
 # Runs merged at once.
 _FAN_IN = 64
 _RUN, _BLOCK = 0, 1
@@ -125,13 +125,13 @@ def _written(groups: tuple[np.ndarray, np.ndarray], ids: tuple[np.ndarray, np.nd
     order = np.argsort(run, kind="stable")
     run, number = run[order], np.concatenate(ids)[order]
     width = len(str(number.max(initial=0)))
-    power = 10 ** np.arange(width)[::-1]
-    signs = np.zeros((len(number), width + 1), np.uint8)
-    signs[:, :-1] = number[:, None] // power % 10 + ord("0")
+    signs, shown = np.zeros((len(number), width + 1), np.uint8), np.ones((len(number), width + 1), bool)
+    for place in range(width):
+        rest = number // 10 ** (width - 1 - place)
+        signs[:, place] = rest % 10 + ord("0")
+        shown[:, place] = (rest > 0) | (place == width - 1)
     last = np.append(run[1:] != run[:-1], True)
     signs[:, -1] = np.where(last, np.where(run % 2, ord(";"), ord("|")), ord(","))
-    shown = np.ones(signs.shape, bool)
-    shown[:, : width - 1] = number[:, None] >= power[:-1]
     return signs[shown].tobytes(), np.bincount(run // 2, shown.sum(axis=1)).astype(np.int64)
 
 
