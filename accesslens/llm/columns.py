@@ -100,3 +100,10 @@ def shingles(words: np.ndarray, before: np.ndarray, width: int) -> tuple[np.ndar
     for k in range(width):
         h = h * _ODD_1 + np.where(at + k < stop, padded[at + k], np.uint64(0))
     return mix(h), offsets
+
+
+def dealt(part: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that puts the entries of each part together, the parts that have any, and where each begins but the first."""
+    order = np.argsort(part, kind="stable")
+    some, first = np.unique(part[order], return_index=True)
+    return order, some, first[1:]

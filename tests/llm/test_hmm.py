@@ -79,3 +79,24 @@ def test_scores(spark, monkeypatch):
     assert sum(r.score for r in apart) > sum(r.base_score for r in apart)
     assert all(r.score < 0 for r in found)
     assert score_texts(docs.limit(0)).count() == 0
+
+
+def test_segments_count_what_whole_texts_do(monkeypatch):
+    classes, offsets = np.random.default_rng(6).integers(0, 40, 1_000).astype(np.int32), np.array([0, 1, 950, 1_000])
+    monkeypatch.setattr(hmm, "SEGMENT", 10_000)
+    whole = expected_counts(_model(3), classes, offsets)
+    monkeypatch.setattr(hmm, "SEGMENT", 100)
+    cut = expected_counts(_model(3), classes, offsets)
+    assert np.isclose(whole.likelihood, log_likelihoods(_model(3), classes, offsets).sum())
+    assert np.isclose(cut.likelihood, whole.likelihood)
+    assert all(np.allclose(a, b) for a, b in [(cut.start, whole.start), (cut.move, whole.move), (cut.emit, whole.emit)])
+
+
+def test_frequent_words_have_their_own_class(spark):
+    texts = ["prefix1 prefix2 prefix1", "prefix2 prefix3 prefix4 PREFIX1", "", None]
+    frequent, room, learned, distinct = hmm.vocabulary(spark.createDataFrame([(t,) for t in texts], "text string"), 2)
+    _, classes, _ = hmm.tokens(pa.array(texts), frequent)
+    one, two, three, four = classes[[0, 1, 5, 6]]
+    assert {one, two} == {0, 1} and three == four >= hmm.OWN_CLASSES
+    assert (learned, distinct) == (11, 5)
+    assert room[three] == 5  # two words seen once, and one place for the unseen
