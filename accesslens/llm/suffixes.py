@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from accesslens.llm.columns import text_bytes
+from accesslens.llm.columns import dealt, text_bytes
 
 WINDOW = 50
 ANCHOR = 20
@@ -125,10 +125,10 @@ def _anchor_hashes(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 def _sent_hashes(block: pa.Table, number: int, parts: int) -> pa.Table:
     """The hashes of a block's anchors for each part, odd if documents share them, and their suffixes' counts."""
     distinct, several, counts = _anchor_hashes(_ordered(block))
-    of, value = _part(distinct, parts), distinct | several
-    runs = [value[of == p].tobytes() for p in range(parts)]
-    counts = [_pack(counts[of == p]) for p in range(parts)]
-    columns = [pa.array([number] * parts, pa.int32()), pa.array(range(parts), pa.int32()), pa.array(runs, pa.binary()), pa.array(counts, pa.binary())]
+    order, some, cuts = dealt(_part(distinct, parts))
+    value, counts = (distinct | several)[order], counts[order]
+    runs, counts = ([f(x) for _, x in zip(some, np.split(y, cuts))] for f, y in ((np.ndarray.tobytes, value), (_pack, counts)))
+    columns = [pa.array([number] * len(some), pa.int32()), pa.array(some.astype(np.int32)), pa.array(runs, pa.binary()), pa.array(counts, pa.binary())]
     return pa.table(columns, ["block", "part", "run", "counts"])
 
 
@@ -233,9 +233,10 @@ def _suffix_runs(block: pa.Table, marks: dict[int, np.ndarray], parts: int) -> I
     """For each part, the block's sorted suffixes and where they occur, as one packed run."""
     data, starts = text_bytes(block["text"])
     distinct, _, _ = _anchor_hashes(block)
-    of, (wanted, many) = _part(distinct, parts), np.zeros((2, len(distinct)), bool)
-    for part, bits in marks.items():
-        mine = np.flatnonzero(of == part)
+    wanted, many = np.zeros((2, len(distinct)), bool)
+    order, some, cuts = dealt(_part(distinct, parts))
+    for part, mine in zip(some.tolist(), np.split(order, cuts)):
+        bits = marks[part]
         wanted[mine], many[mine] = np.unpackbits(bits.reshape(2, -1), axis=1, count=len(mine)).astype(bool)
     many, wanted, ids, text = many[wanted], distinct[wanted], _ids(block), data.tobytes()
     found: dict[int, dict[bytes, list[int]]] = {}
