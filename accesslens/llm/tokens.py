@@ -20,7 +20,7 @@ from accesslens.llm.bpe import BpeTokenizer
 from accesslens.llm.columns import text_bytes
 
 # Bytes of text handled at once. A longer text is handled alone.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 
 
 @lru_cache(maxsize=2)
