@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from accesslens.operators import events as event_ops
+from accesslens.operators import mining
 from accesslens.operators.catalog import catalog_snapshot
 from accesslens.plans import analytics, reports
 from accesslens.sources.files import InputTables
@@ -320,3 +322,35 @@ def test_suggestions_for_a_very_long_item(spark):
     snapshot = spark.createDataFrame([("n", ["email", "id"])], SNAPSHOT_SCHEMA)
     found = unknown_column_suggestions(spark.createDataFrame(events, EVENTS_SCHEMA), snapshot).collect()
     assert [(r.col_name, r.suggestion, r.distance) for r in found] == [("emial", "email", 2)]
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_similar_tables_equal_brute_force_with_copies_and_near_copies(spark):
+    rng = random.Random(5)
+    names = [f"c{i}" for i in range(60)]
+    lists = [rng.sample(names, rng.choice([4, 5, 9, 10, 11, 19, 20, 21, 40])) for _ in range(40)]
+    for base in lists[:25]:
+        lists += [base, base[1:], base + ["extra"], base[2:] + ["other"]]
+    nodes = [(f"n{i:03}", cols) for i, cols in enumerate(lists)]
+    want = set()
+    for (x, a), (y, b) in itertools.combinations(nodes, 2):
+        a, b = set(a), set(b)
+        if min(len(a), len(b)) >= 5 and len(a & b) * 10 >= len(a | b) * 9:
+            want.add((x, y, len(a & b)))
+    snapshot = spark.createDataFrame(nodes, "node_id string, col_name_list array<string>")
+    pairs = mining.similar_tables(snapshot)
+    got = [(r.node_a, r.node_b, r.shared) for r in pairs.collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+    # Node pairs are results only: none are gathered to be told apart.
+    assert "Aggregate [node_a" not in _plan(pairs)
+
+
+def test_similar_tables_pair_all_blocks_of_a_common_column_set(spark, monkeypatch):
+    monkeypatch.setattr(mining, "_NODES_PER_BLOCK", 7)
+    nodes = [(f"n{i:03}", list("abcdef")) for i in range(50)]
+    snapshot = spark.createDataFrame(nodes, "node_id string, col_name_list array<string>")
+    got = [(r.node_a, r.node_b) for r in mining.similar_tables(snapshot).collect()]
+    assert sorted(got) == list(itertools.combinations([n for n, _ in nodes], 2))
