@@ -107,23 +107,28 @@ def client_access_summary(parsed: DataFrame) -> DataFrame:
 
 
 def client_table_matrix(events: DataFrame) -> DataFrame:
-    """Per (client, node): events, distinct columns read, first and last time."""
+    """Per (client, node): events, distinct columns read, first and last time.
+
+    Most pairs have few events, so combining them before the shuffle saves
+    little: events move once, by pair, and all counting happens where they lie.
+    """
     keys = ["orig_h", "node_id"]
     pairs = events.where(F.col("orig_h").isNotNull() & F.col("node_id").isNotNull())
-    shapes = _shapes(pairs.drop("orig_p"), ["node_id"])
-    counts = shapes.groupBy(*keys).agg(
-        F.sum("_n").cast("bigint").alias("n_events"),
+    # Position 0 stands for the event itself, the others for the columns it read.
+    names = F.concat(F.array(F.lit(None).cast("string")), F.coalesce("col_name_list", F.array().cast("array<string>")))
+    columns = (
+        pairs.select(*keys, "ts", "col_name_list")
+        .repartition(*keys)
+        .select(*keys, "ts", F.posexplode(names).alias("_i", "_column"))
+        .groupBy(*keys, "_column")
+        .agg(F.count_if(F.col("_i") == 0).alias("_n"), F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+    )
+    return columns.groupBy(*keys).agg(
+        F.sum("_n").alias("n_events"),
+        F.count("_column").alias("n_columns"),
         F.min("_first").alias("first_ts"),
         F.max("_last").alias("last_ts"),
     )
-    columns = _distinct_elements(shapes, keys, "n_columns")
-    return counts.join(columns, keys, "left").select(
-        *keys,
-        "n_events",
-        F.coalesce("n_columns", F.lit(0)).alias("n_columns"),
-        "first_ts",
-        "last_ts",
-    )
 
 
 def server_access_summary(parsed: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from accesslens.operators import events as event_ops
-from accesslens.operators import mining
+from accesslens.operators import mining, usage
 from accesslens.operators.catalog import catalog_snapshot
 from accesslens.plans import analytics, reports
 from accesslens.sources.files import InputTables
@@ -354,3 +354,22 @@ def test_similar_tables_pair_all_blocks_of_a_common_column_set(spark, monkeypatc
     snapshot = spark.createDataFrame(nodes, "node_id string, col_name_list array<string>")
     got = [(r.node_a, r.node_b) for r in mining.similar_tables(snapshot).collect()]
     assert sorted(got) == list(itertools.combinations([n for n, _ in nodes], 2))
+
+
+def test_client_table_matrix_moves_events_once(spark):
+    day = dt.datetime(2026, 1, 1)
+    rows = [
+        (day, "n1", "h1", 1, ["a", "b", "a"]),
+        (day + dt.timedelta(hours=1), "n1", "h1", 2, ["b", None]),
+        (None, "n1", "h1", 3, None),
+        (None, "n2", "h1", 1, []),
+        (day, None, "h1", 1, ["a"]),
+        (day, "n1", None, 1, ["a"]),
+    ]
+    events = spark.createDataFrame(
+        rows, "ts timestamp, node_id string, orig_h string, orig_p int, col_name_list array<string>"
+    )
+    matrix = usage.client_table_matrix(events)
+    got = {(r.orig_h, r.node_id): (r.n_events, r.n_columns) for r in matrix.collect()}
+    assert got == {("h1", "n1"): (3, 2), ("h1", "n2"): (1, 0)}
+    assert matrix._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
