@@ -7,6 +7,8 @@ repeats: each log row is one event.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -286,11 +288,16 @@ def statement_templates(log: DataFrame) -> DataFrame:
 
 
 def approx_distinct_clients_per_node(events: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per node: HyperLogLog++ estimate of distinct client hosts (fixed-size sketches)."""
+    """Per node: HyperLogLog estimate of distinct client hosts, with relative deviation ``rsd`` at most.
+
+    The sketches grow with a node's clients up to a fixed size, so the many
+    nodes with few clients take little room.
+    """
+    log_size = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
     return (
         events.where(F.col("node_id").isNotNull() & F.col("orig_h").isNotNull())
         .groupBy("node_id")
-        .agg(F.approx_count_distinct("orig_h", rsd).alias("approx_clients"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("orig_h", log_size)).alias("approx_clients"))
     )
 
 

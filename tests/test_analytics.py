@@ -373,3 +373,11 @@ def test_client_table_matrix_moves_events_once(spark):
     got = {(r.orig_h, r.node_id): (r.n_events, r.n_columns) for r in matrix.collect()}
     assert got == {("h1", "n1"): (3, 2), ("h1", "n2"): (1, 0)}
     assert matrix._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+
+
+def test_client_estimates_use_sketches_that_start_small(spark):
+    rows = [("n1", f"h{i}") for i in range(3000)] + [("n2", "h1"), ("n2", "h1"), ("n2", None), (None, "h1")]
+    estimates = usage.approx_distinct_clients_per_node(spark.createDataFrame(rows, "node_id string, orig_h string"))
+    got = {r.node_id: r.approx_clients for r in estimates.collect()}
+    assert set(got) == {"n1", "n2"} and got["n2"] == 1 and abs(got["n1"] - 3000) < 300
+    assert "hll_sketch_agg" in _plan(estimates)
