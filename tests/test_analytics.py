@@ -10,9 +10,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from accesslens.operators import events as event_ops
-from accesslens.operators import mining, usage
+from accesslens.operators import coverage, mining, usage
 from accesslens.operators.catalog import catalog_snapshot
 from accesslens.plans import analytics, reports
 from accesslens.sources.files import InputTables
@@ -381,3 +382,16 @@ def test_client_estimates_use_sketches_that_start_small(spark):
     got = {r.node_id: r.approx_clients for r in estimates.collect()}
     assert set(got) == {"n1", "n2"} and got["n2"] == 1 and abs(got["n1"] - 3000) < 300
     assert "hll_sketch_agg" in _plan(estimates)
+
+
+def test_only_unknown_names_are_counted(spark):
+    events = spark.createDataFrame(
+        [("n1", "h1", ["a", "x", "x", "*"]), ("n1", None, ["x", None]), ("n2", "h1", ["a"]), ("n3", "h1", ["a"])],
+        "node_id string, orig_h string, col_name_list array<string>",
+    ).withColumn("ts", F.lit(None).cast("timestamp"))
+    snapshot = spark.createDataFrame(
+        [("n1", ["a"]), ("n1", ["b"]), ("n2", [])], "node_id string, col_name_list array<string>"
+    )
+    unknown = coverage.unknown_column_access(events, snapshot)
+    assert sorted(map(tuple, unknown.collect())) == [("n1", "x", 2, 1), ("n2", "a", 1, 1)]
+    assert "explode(array_except(" in _plan(unknown)
