@@ -395,3 +395,15 @@ def test_only_unknown_names_are_counted(spark):
     unknown = coverage.unknown_column_access(events, snapshot)
     assert sorted(map(tuple, unknown.collect())) == [("n1", "x", 2, 1), ("n2", "a", 1, 1)]
     assert "explode(array_except(" in _plan(unknown)
+
+
+def test_frequent_triples_meet_on_the_transaction_alone(spark, sf0001):
+    analytics._with_checkpoints(spark, sf0001)
+    events = spark.createDataFrame(
+        [("n", ["a", "b", "c"])] * 6 + [("n", ["a", "b", "rare"])] * 4 + [("few", ["a", "b"])],
+        "node_id string, col_name_list array<string>",
+    )
+    sets = mining.frequent_column_sets(events, min_support=0.5, min_events=10)
+    got = {tuple(r["items"]): r["n_events"] for r in sets.collect()}
+    assert got == {("a", "b"): 10, ("a", "c"): 6, ("b", "c"): 6, ("a", "b", "c"): 6}
+    assert not [line for line in _plan(sets).splitlines() if "Join" in line and "node_id#" in line and "_t#" in line]
