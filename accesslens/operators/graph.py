@@ -102,80 +102,84 @@ def node_coaccess_rank(
 
     The co-access weight w(a, b) counts clients that read both a and b, and
     W(b) = sum over x of w(b, x). Written per client c that reads node b:
-    W(b) = sum over c of (deg(c) - 1), and the rank flowing into a is
-    sum over clients c of a of (S_c - r(a)/W(a)), with S_c the sum of
-    r(b)/W(b) over c's nodes. Each round is therefore two aggregates over
-    the (client, node) edges, linear in their number, however many nodes a
-    client reads. Rank of nodes with W = 0 is spread evenly. Iterates to a
-    maximum relative change below ``tol``; the remaining error is at most
-    about ``tol / (1 - damping)`` relative.
+    W(b) = sum over c of (deg(c) - 1), and what flows into a is the sum over
+    clients c of a of (S_c - y(a)), with y = rank / W and S_c the sum of y over
+    c's nodes. Each round is therefore two aggregates over the (client, node)
+    edges, linear in their number, however many nodes a client reads.
+
+    Nodes with W = 0 all have the same rank, known in advance, and so is what
+    they pass on. The ranks of the others solve a symmetric system in y, by
+    conjugate gradients: far fewer rounds than passing rank on until it
+    settles. Stops when another round of passing on would change no rank by
+    more than ``tol`` relative; the remaining error is at most about
+    ``tol / (1 - damping)`` relative. Needs the session's checkpoint folder.
     """
     edges = access_edges(events).checkpoint(eager=True)
     parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    degree = edges.groupBy("client").agg(F.count(F.lit(1)).alias("_deg"))
-    nodes = (
-        edges.join(degree, "client")
-        .groupBy("node")
-        .agg(F.sum(F.col("_deg") - 1).alias("_w"), F.count(F.lit(1)).alias("_k"))
-        .repartition(parts, "node")
-        .checkpoint(eager=True)
-    )
-    n = nodes.count()
+    # Clients and nodes get numbers, so that rounds don't carry their names.
+    number = F.monotonically_increasing_id()
+    clients = edges.groupBy("client").agg(F.count(F.lit(1)).alias("_deg"))
+    clients = clients.withColumn("_client", number).checkpoint(eager=True)
+    named = edges.join(clients, "client").select("node", "_client", "_deg")
+    named = named.repartition(parts, "node").persist(StorageLevel.MEMORY_AND_DISK)
+    nodes = named.groupBy("node").agg(F.sum(F.col("_deg") - 1).alias("_w"), F.count(F.lit(1)).alias("_k"))
+    nodes = nodes.withColumn("_node", number).checkpoint(eager=True)
+    n, n_alone, total_w = nodes.agg(F.count(F.lit(1)), F.count_if(F.col("_w") == 0), F.sum("_w")).first()
     if n == 0:
+        named.unpersist()
         return nodes.select(F.col("node").alias("node_id"), F.lit(0.0).alias("rank")).limit(0)
     # The edges are placed once, by node and by client, and stay put: each
     # round joins them where they lie and shuffles only partial sums (one row
     # per client or node and task), never the edges themselves.
-    by_node = edges.repartition(parts, "node").persist(StorageLevel.MEMORY_AND_DISK)
-    by_client = edges.repartition(parts, "client").persist(StorageLevel.MEMORY_AND_DISK)
-    total_w = nodes.agg(F.sum("_w")).first()[0] or 0
-    base = (1.0 - damping) / n
-    # Start near the answer: a walk on a symmetric weighted graph settles
-    # in proportion to weighted degree.
-    if total_w > 0:
-        start = F.lit(base) + F.lit(damping) * F.col("_w") / F.lit(float(total_w))
-    else:
-        start = F.lit(1.0 / n)
-    ranks = nodes.select("node", "_w", "_k", start.alias("rank")).checkpoint(eager=True)
-    dangling = ranks.where(F.col("_w") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    fresh = ranks
-    for round_no in range(max_rounds):
-        previous = fresh
-        ranks = ranks.withColumn(
-            "_c", F.when(F.col("_w") > 0, F.col("rank") / F.col("_w")).otherwise(F.lit(0.0))
-        )
-        per_client = by_node.join(ranks.select("node", "_c"), "node").groupBy("client").agg(
-            F.sum("_c").alias("_s")
+    pairs = named.join(nodes, "node").where(F.col("_w") > 0).select("_client", "_node")
+    by_node = pairs.repartition(parts, "_node").persist(StorageLevel.MEMORY_AND_DISK)
+    by_client = pairs.repartition(parts, "_client").persist(StorageLevel.MEMORY_AND_DISK)
+    # What every node gets regardless of its neighbours; all that a node with W = 0 has.
+    base = (1.0 - damping) / (n - damping * n_alone)
+    # Start near the answer, with ranks in proportion to W. What is missing then follows without a round.
+    start = (n - n_alone) * base / ((1.0 - damping) * total_w) if total_w else 0.0
+    state = nodes.where(F.col("_w") > 0).select(
+        "_node",
+        "_w",
+        "_k",
+        F.lit(start).alias("_y"),
+        (F.lit(base) - F.lit((1.0 - damping) * start) * F.col("_w")).alias("_missing"),
+        F.lit(0.0).alias("_step"),
+    )
+    kept = last = None
+    for round_no in range(max_rounds + 1):
+        size, excess = state.agg(
+            F.sum(F.col("_missing") * F.col("_missing") / F.col("_w")),
+            F.max(F.abs("_missing") - F.lit(tol) * F.col("_w") * F.abs("_y")),
+        ).first()
+        if excess is None or excess <= 0:
+            break
+        if round_no == max_rounds:
+            raise RuntimeError(f"ranks did not converge in {max_rounds} rounds")
+        turn = F.lit(size / last if last else 0.0)
+        state = state.withColumn("_step", F.col("_missing") / F.col("_w") + turn * F.col("_step"))
+        per_client = by_node.join(state.select("_node", "_step"), "_node").groupBy("_client").agg(
+            F.sum("_step").alias("_s")
         )
-        inflow = by_client.join(per_client, "client").groupBy("node").agg(F.sum("_s").alias("_in"))
-        fresh = ranks.join(inflow, "node", "left").select(
-            "node",
+        inflow = by_client.join(per_client, "_client").groupBy("_node").agg(F.sum("_s").alias("_in"))
+        effect = (F.col("_w") + F.lit(damping) * F.col("_k")) * F.col("_step") - F.lit(damping) * F.col("_in")
+        previous, kept = kept, _keep(state.join(inflow, "_node").withColumn("_effect", effect).drop("_in"), round_no)
+        length = F.lit(size / kept.agg(F.sum(F.col("_step") * F.col("_effect"))).first()[0])
+        if previous:
+            previous.unpersist()
+        state = kept.select(
+            "_node",
             "_w",
             "_k",
-            "rank",
-            (
-                F.lit(base)
-                + F.lit(damping)
-                * (
-                    F.coalesce(F.col("_in"), F.lit(0.0))
-                    - F.col("_k") * F.col("_c")
-                    + F.lit(dangling / n)
-                )
-            ).alias("_new"),
+            (F.col("_y") + length * F.col("_step")).alias("_y"),
+            (F.col("_missing") - length * F.col("_effect")).alias("_missing"),
+            "_step",
         )
-        fresh = _keep(fresh, round_no)
-        # One pass gives the change of this round and the dangling mass of the next.
-        delta, dangling = fresh.agg(
-            F.max(F.abs(F.col("_new") - F.col("rank")) / F.col("_new")),
-            F.coalesce(F.sum(F.when(F.col("_w") == 0, F.col("_new"))), F.lit(0.0)),
-        ).first()
-        previous.unpersist()
-        ranks = fresh.select("node", "_w", "_k", F.col("_new").alias("rank"))
-        if delta is None or delta < tol:
-            break
-    else:
-        raise RuntimeError(f"ranks did not converge in {max_rounds} rounds")
-    result = ranks.select(F.col("node").alias("node_id"), "rank").checkpoint(eager=True)
-    for cached in (by_node, by_client, fresh):
-        cached.unpersist()
+        last = size
+    ranks = nodes.join(state.select("_node", (F.col("_w") * F.col("_y")).alias("rank")), "_node", "left")
+    result = ranks.select(F.col("node").alias("node_id"), F.coalesce("rank", F.lit(base)).alias("rank"))
+    result = result.checkpoint(eager=True)
+    for cached in (named, by_node, by_client, kept):
+        if cached:
+            cached.unpersist()
     return result

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from accesslens.operators import events as event_ops
-from accesslens.operators import coverage, mining, usage
+from accesslens.operators import coverage, graph, mining, usage
 from accesslens.operators.catalog import catalog_snapshot
 from accesslens.plans import analytics, reports
 from accesslens.sources.files import InputTables
@@ -407,3 +407,18 @@ def test_frequent_triples_meet_on_the_transaction_alone(spark, sf0001):
     got = {tuple(r["items"]): r["n_events"] for r in sets.collect()}
     assert got == {("a", "b"): 10, ("a", "c"): 6, ("b", "c"): 6, ("a", "b", "c"): 6}
     assert not [line for line in _plan(sets).splitlines() if "Join" in line and "node_id#" in line and "_t#" in line]
+
+
+def test_coaccess_rank_of_a_chain_needs_few_rounds(spark, sf0001):
+    analytics._with_checkpoints(spark, sf0001)
+    size = 8
+    # Client i reads tables i and i + 1; one more table has a client of its own.
+    reads = [(f"n{i + j}", f"h{i}") for i in range(size - 1) for j in (0, 1)] + [("alone", "h")]
+    events = spark.createDataFrame(reads, "node_id string, orig_h string")
+    got = {r.node_id: r["rank"] for r in graph.node_coaccess_rank(events, max_rounds=size).collect()}
+    w = np.eye(size, k=1) + np.eye(size, k=-1)
+    passed = np.zeros((size + 1, size + 1))
+    passed[:size, :size] = w / w.sum(axis=0)
+    passed[:, size] = 1 / (size + 1)
+    want = np.linalg.solve(np.eye(size + 1) - 0.85 * passed, np.full(size + 1, 0.15 / (size + 1)))
+    assert np.allclose([got[f"n{i}"] for i in range(size)] + [got["alone"]], want, rtol=1e-4, atol=0)
