@@ -37,7 +37,9 @@ def client_profile_clusters(
         .agg(F.count(F.lit(1)).alias("_n"))
         .checkpoint(eager=True)
     )
-    table_tokens = reads_by_shape.select("orig_h", F.col("node_id").alias("token"))
+    table_tokens = reads_by_shape.select(
+        "orig_h", F.col("node_id").alias("token"), F.lit(1).alias("_table"), F.lit(0).alias("_column")
+    )
     reads = reads_by_shape.where(F.col("col_name_list").isNotNull()).select(
         "orig_h", "node_id", F.explode(F.array_distinct("col_name_list")).alias("col_name")
     )
@@ -50,37 +52,36 @@ def client_profile_clusters(
         .join(columns, "node_id")
     )
     column_tokens = direct.unionByName(star.select("orig_h", "node_id", "col_name")).select(
-        "orig_h", F.concat_ws("/", "node_id", "col_name").alias("token")
+        "orig_h", F.concat_ws("/", "node_id", "col_name").alias("token"), F.lit(0).alias("_table"), F.lit(1).alias("_column")
     )
     # A profile records which tokens a client read, not how often: one busy
-    # job must not outweigh what the application reads.
+    # job must not outweigh what the application reads. Its tables and columns
+    # are counted on the way, since expanding the lists again moves as much data.
     bags = (
         table_tokens.unionByName(column_tokens)
-        .distinct()
+        .groupBy("orig_h", "token")
+        .agg(F.max("_table").alias("_table"), F.max("_column").alias("_column"))
         .groupBy("orig_h")
-        .agg(F.collect_list("token").alias("tokens"))
+        .agg(
+            F.collect_list("token").alias("tokens"),
+            F.sum("_table").alias("n_nodes"),
+            F.sum("_column").alias("n_columns"),
+        )
     )
     bags = bags.checkpoint(eager=True)
     tf = HashingTF(inputCol="tokens", outputCol="_tf", numFeatures=num_features, binary=True).transform(bags)
     idf = IDF(inputCol="_tf", outputCol="_tfidf").fit(tf).transform(tf)
-    features = Normalizer(inputCol="_tfidf", outputCol="features").transform(idf).select("orig_h", "features")
+    features = Normalizer(inputCol="_tfidf", outputCol="features").transform(idf).select(
+        "orig_h", "n_nodes", "n_columns", "features"
+    )
     # One row per client: cut the lineage once so the k-means passes read the
     # vectors instead of re-running the parse and joins behind them.
     features = features.checkpoint(eager=True)
     n_clients = features.count()
     model = KMeans(k=max(1, min(k, n_clients)), seed=seed, featuresCol="features").fit(features)
-    assigned = model.transform(features).select("orig_h", F.col("prediction").cast("int").alias("cluster"))
-    stats = reads_by_shape.groupBy("orig_h").agg(
-        F.sum("_n").alias("n_events"), F.countDistinct("node_id").alias("n_nodes")
-    )
-    col_stats = column_tokens.groupBy("orig_h").agg(F.countDistinct("token").alias("n_columns"))
-    return (
-        assigned.join(stats, "orig_h")
-        .join(col_stats, "orig_h", "left")
-        .select(
-            "orig_h", "cluster", "n_events", "n_nodes", F.coalesce("n_columns", F.lit(0)).alias("n_columns")
-        )
-    )
+    assigned = model.transform(features).withColumn("cluster", F.col("prediction").cast("int"))
+    n_events = reads_by_shape.groupBy("orig_h").agg(F.sum("_n").alias("n_events"))
+    return assigned.join(n_events, "orig_h").select("orig_h", "cluster", "n_events", "n_nodes", "n_columns")
 
 
 def _client_days(events: DataFrame) -> DataFrame:

@@ -77,3 +77,14 @@ def test_clusters_group_clients_of_one_application(spark):
     billing = {got[f"10.0.0.{i}"] for i in range(6)}
     hr = {got[f"10.0.1.{i}"] for i in range(6)}
     assert len(billing) == 1 and len(hr) == 1 and billing != hr
+
+
+def test_client_profiles_count_tables_and_columns_without_repeats(spark):
+    rows = [(BASE, "a", "h1", 1, ["x", "y", "x"]), (BASE, "a", "h1", 2, ["x", "other"]), (BASE, "b", "h1", 1, ["*"])]
+    rows += [(BASE, "c", "h2", 1, None)]
+    snapshot = spark.createDataFrame([("a", ["x", "y"]), ("b", ["p", "q", "q"])], SNAPSHOT_SCHEMA)
+    profiles = client_profile_clusters(_events(spark, rows), snapshot, k=2)
+    got = {r.orig_h: (r.n_events, r.n_nodes, r.n_columns) for r in profiles.collect()}
+    assert got == {"h1": (3, 2, 4), "h2": (1, 1, 0)}
+    # The counts come with the profile; only the number of events is joined to it.
+    assert profiles._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
