@@ -37,6 +37,8 @@ def arrival_lateness(log_with_position: DataFrame, chunk_rows: int = 100) -> Dat
     within = Window.partitionBy("_file", "_block").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     clock = medians.withColumn("_before", F.max("_median").over(within)).join(blocks, ["_file", "_block"])
     clock = clock.select("_file", "_chunk", F.greatest("_before", "_carry").alias("_clock"))
+    # A chunk has one clock row: those are looked up, so that no task sorts rows of the log.
+    clock = clock.hint("shuffle_hash")
     late = F.greatest(F.unix_micros("_clock") - F.unix_micros("ts"), F.lit(0))
     return rows.join(clock, ["_file", "_chunk"]).withColumn("lateness_us", F.when(F.col("ts").isNotNull(), late))
 

@@ -422,3 +422,16 @@ def test_coaccess_rank_of_a_chain_needs_few_rounds(spark, sf0001):
     passed[:, size] = 1 / (size + 1)
     want = np.linalg.solve(np.eye(size + 1) - 0.85 * passed, np.full(size + 1, 0.15 / (size + 1)))
     assert np.allclose([got[f"n{i}"] for i in range(size)] + [got["alone"]], want, rtol=1e-4, atol=0)
+
+
+def _joins(df) -> list[str]:
+    return [line for line in df._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join" in line]
+
+
+def test_late_rows_are_joined_to_their_clock_unsorted(spark):
+    from accesslens.operators.arrival import arrival_lateness
+
+    columns = "timestamp string, orig_h string, resp_h string, resp_p int, _file string, _row long"
+    joins = _joins(arrival_lateness(spark.createDataFrame([], columns)))
+    assert [j for j in joins if "_chunk" in j and "ShuffledHashJoin" in j]
+    assert not [j for j in joins if "_chunk" in j and "SortMergeJoin" in j]
