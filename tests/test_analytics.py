@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 import math
 import random
+import tempfile
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -435,3 +436,15 @@ def test_late_rows_are_joined_to_their_clock_unsorted(spark):
     joins = _joins(arrival_lateness(spark.createDataFrame([], columns)))
     assert [j for j in joins if "_chunk" in j and "ShuffledHashJoin" in j]
     assert not [j for j in joins if "_chunk" in j and "SortMergeJoin" in j]
+
+
+def test_suggestions_never_send_the_catalog_to_every_task(spark, sf0001):
+    analytics._with_checkpoints(spark, sf0001)
+    events = spark.createDataFrame([("n", "h", ["emial", "id"])], "node_id string, orig_h string, col_name_list array<string>")
+    events = events.withColumn("ts", F.lit(None).cast("timestamp"))
+    # A file's size is known, and this one is small enough for a broadcast.
+    folder = f"{tempfile.mkdtemp(prefix='accesslens-test-')}/snapshot"
+    spark.createDataFrame([("n", ["email", "id"])], "node_id string, col_name_list array<string>").write.parquet(folder)
+    found = mining.unknown_column_suggestions(events, spark.read.parquet(folder))
+    assert [tuple(r) for r in found.collect()] == [("n", "emial", "email", 2)]
+    assert not [j for j in _joins(found) if "_v#" in j and "Broadcast" in j]
