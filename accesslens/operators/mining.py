frequent_column_sets: move whole column sets instead of their pairs

Symptom: the query shuffled about ten times the size of its input, and more with every column that statements read together.
Evidence: stage counters showed each set's pairs moved twice to find frequent ones and three more times to build triples, and the sets themselves moved three times to meet a table's frequent columns.
Fix: sets are reduced to frequent columns once and kept; for triples each column travels once with the columns after it and meets its frequent partners. Sets of very busy tables are dealt into blocks, so no task gets all of them.
Effect: at 1 GB of input CPU 1503 -> 989 s, shuffle 7.94 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 32 -> 35 s, peak JVM execution memory of a task 839 -> 403 MB; at 6 GB of input CPU 7874 -> 4502 s, shuffle 50.28 -> 26.43 GB, spill 0.00 -> 0.00 GB, read 9.44 -> 9.44 GB, longest task 45 -> 43 s, peak JVM execution memory of a task 806 -> 539 MB; with hot keys, at 1 GB of input CPU 1669 -> 1029 s, shuffle 7.95 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 37 -> 32 s, peak JVM execution memory of a task 839 -> 403 MB.

@@ -16,6 +16,7 @@ from accesslens.functions.text import normalize_name
 from accesslens.operators.coverage import catalog_columns, catalog_nodes, unknown_columns
 
 _NODES_PER_BLOCK = 1000
+_EVENTS_PER_BLOCK = 1_000_000
 
 
 def _pairs_of(items):
@@ -41,10 +42,11 @@ def frequent_column_sets(
 
     Apriori over distinct column sets ("transactions", each weighted by how
     many events read exactly that set). Pairs are formed only from a
-    transaction's frequent single columns, and triples only from pairs of
-    the transaction that are frequent themselves, with all three sub-pairs
-    frequent. Pairs are tested by equi-joins keyed by node or transaction, so
-    no task holds a node's whole list of frequent sets.
+    transaction's frequent single columns. For triples, each column of a
+    transaction meets the columns that it forms frequent pairs with, and those
+    among the transaction's later columns are paired. So whole sets move, not
+    their pairs, and no task holds a node's whole list of frequent sets. The
+    sets of a busy node are dealt into blocks that meet its lists separately.
     Nodes with fewer than ``min_events`` events are skipped. Needs the
     session's checkpoint folder.
     """
@@ -54,13 +56,9 @@ def frequent_column_sets(
     weighted = sets.groupBy("node_id", "items").agg(F.count(F.lit(1)).alias("_w"))
     totals = weighted.groupBy("node_id").agg(F.sum("_w").alias("_n")).where(F.col("_n") >= min_events)
     # Distinct sets with weights are far fewer than events and feed every
-    # later step: cut them from the log's lineage once (which also fixes the
-    # transaction ids) instead of re-reading and re-parsing the log per branch.
-    transactions = (
-        weighted.join(totals, "node_id")
-        .withColumn("_t", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    # later step: cut them from the log's lineage once instead of re-reading
+    # and re-parsing the log per branch.
+    transactions = weighted.join(totals, "node_id").checkpoint(eager=True)
     # Support test in integers: count / n >= min_support.
     scale = 10_000
     need = F.lit(int(round(min_support * scale)))
@@ -73,20 +71,25 @@ def frequent_column_sets(
         items.groupBy("node_id", "_n", "item")
         .agg(F.sum("_w").alias("_c"))
         .where(frequent(F.col("_c")))
-        .select("node_id", "item")
     )
+    blocks = F.ceil(F.col("_n") / F.lit(_EVENTS_PER_BLOCK)).cast("int")
+    own_block = F.pmod(F.xxhash64("items"), blocks).cast("int").alias("_block")
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_block")
     # Few columns of a node can be frequent: no more than its mean list length / min_support.
-    kept_items = singles.groupBy("node_id").agg(F.collect_list("item").alias("_frequent"))
-    reduced = transactions.join(kept_items, "node_id").select(
-        "node_id", "_t", "_n", "_w", F.array_intersect("items", "_frequent").alias("items")
+    kept_items = singles.groupBy("node_id", "_n").agg(F.collect_list("item").alias("_frequent"))
+    reduced = (
+        transactions.select("node_id", own_block, "_w", "items")
+        .join(kept_items.select("*", every_block), ["node_id", "_block"])
+        .select("node_id", "_n", "_w", F.array_intersect("items", "_frequent").alias("items"))
+        .where(F.size("items") >= 2)
+        .checkpoint(eager=True)
     )
-    pairs = reduced.select(
-        "node_id", "_t", "_n", "_w", F.explode(_pairs_of(F.col("items"))).alias("p")
-    ).select("node_id", "_t", "_n", "_w", F.col("p.a").alias("a"), F.col("p.b").alias("b"))
     pair_counts = (
-        pairs.groupBy("node_id", "_n", "a", "b")
+        reduced.select("node_id", "_n", "_w", F.explode(_pairs_of(F.col("items"))).alias("p"))
+        .groupBy("node_id", "_n", F.col("p.a").alias("a"), F.col("p.b").alias("b"))
         .agg(F.sum("_w").alias("n_events"))
         .where(frequent(F.col("n_events")))
+        .checkpoint(eager=True)
     )
     pairs_out = pair_counts.select(
         "node_id",
@@ -94,15 +97,17 @@ def frequent_column_sets(
         "n_events",
         (F.col("n_events") / F.col("_n")).alias("support"),
     )
-    kept = pairs.join(pair_counts.select("node_id", "a", "b"), ["node_id", "a", "b"], "left_semi")
-    ab = kept.select("node_id", "_t", "_n", "_w", "a", "b")
-    # A transaction belongs to one node, so its id is enough to meet on.
-    ac = kept.select("_t", "a", F.col("b").alias("c"))
-    bc = kept.select("_t", F.col("a").alias("b"), F.col("b").alias("c"))
+    partners = pair_counts.groupBy("node_id", "_n", "a").agg(F.collect_list("b").alias("_partners"))
+    # Each column but the last two, with the columns after it.
+    heads = (
+        reduced.where(F.size("items") >= 3)
+        .select("node_id", own_block, "_w", "items", F.posexplode(F.slice("items", 1, F.size("items") - 2)).alias("_i", "a"))
+        .select("node_id", "_block", "_w", "a", F.slice("items", F.col("_i") + 2, F.size("items")).alias("_later"))
+    )
     triples = (
-        ab.join(ac, ["_t", "a"])
-        .where(F.col("b") < F.col("c"))
-        .join(bc, ["_t", "b", "c"], "left_semi")
+        heads.join(partners.select("*", every_block), ["node_id", "_block", "a"])
+        .select("node_id", "_n", "_w", "a", F.explode(_pairs_of(F.array_intersect("_later", "_partners"))).alias("p"))
+        .select("node_id", "_n", "_w", "a", F.col("p.a").alias("b"), F.col("p.b").alias("c"))
     )
     triples_out = (
         triples.groupBy("node_id", "_n", "a", "b", "c")

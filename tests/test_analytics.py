@@ -410,6 +410,23 @@ def test_frequent_triples_meet_on_the_transaction_alone(spark, sf0001):
     assert not [line for line in _plan(sets).splitlines() if "Join" in line and "node_id#" in line and "_t#" in line]
 
 
+def test_column_sets_move_whole_and_busy_tables_in_blocks(spark, sf0001, monkeypatch):
+    analytics._with_checkpoints(spark, sf0001)
+    monkeypatch.setattr(mining, "_EVENTS_PER_BLOCK", 3)
+    lists = [["d", "c", "b", "a"]] * 5 + [["a", "b", "b", None]] * 4 + [["a", "c", "d", "x"], ["b", "c", "d"], [], [None]]
+    rows = [("n", names) for names in lists] + [("n", None), (None, ["a", "b"]), ("few", ["a", "b"])]
+    sets = mining.frequent_column_sets(
+        spark.createDataFrame(rows, "node_id string, col_name_list array<string>"), min_support=0.4, min_events=13
+    )
+    counts = Counter()
+    for names in lists:
+        for k in (2, 3):
+            counts.update(itertools.combinations(sorted(set(names) - {None}), k))
+    want = {("n", items): (c, c / 13) for items, c in counts.items() if c >= 0.4 * 13}
+    assert {(r.node_id, tuple(r["items"])): (r.n_events, r.support) for r in sets.collect()} == want
+    assert len(_joins(sets)) == 1
+
+
 def test_coaccess_rank_of_a_chain_needs_few_rounds(spark, sf0001):
     analytics._with_checkpoints(spark, sf0001)
     size = 8
