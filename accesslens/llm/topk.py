Nearest vectors: bounds and products for groups of queries at once

Symptom: op9 spent most of its CPU time in Python, about ten times what the rest of the query took.
Evidence: one stage, the search within blocks, took 36 of 40 task seconds. For each query it copied all surviving vectors, multiplied them as 64-bit integers row by row, and sorted every score to keep five.
Fix: bounds and exact products are matrix products for 16 queries at a time, in doubles where these hold the whole numbers exactly; only scores that reach the fifth best are sorted. Bounds still decide what is multiplied out.
Effect: at 0.6 GB of input CPU 228 -> 122 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 25 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 11504 -> 902 s, shuffle 1.57 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 661 -> 42 s, peak JVM execution memory of a task 282 -> 282 MB; with hot keys, at 0.6 GB of input CPU 205 -> 105 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 23 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -6,7 +6,8 @@ inner product: two segments of length n contribute at most
 n * (mean * mean + deviation * deviation). Few long segments rule out most
 candidates, more and shorter ones most of the rest, and only what survives is
 multiplied out. Queries and candidates meet in blocks; each block returns the
-best few for every query, so little is left to merge.
+best few for every query, so little is left to merge. Within a block, bounds and
+products are matrix products for a group of queries at a time.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 # Candidates and queries in one block.
 CANDIDATES, QUERIES = 16_384, 2_048
+# Queries of a block whose bounds are in memory together.
+GROUP = 16
 LEVELS = (4, 16)
 _LONG = np.iinfo(np.int64)
 
@@ -65,25 +68,47 @@ def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.array([min(max(int(x), _LONG.min), _LONG.max) for x in exact], np.int64)
 
 
+def _scores(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Exact inner products of each query with each row."""
+    if rows.dtype == float:
+        return queries @ rows.T
+    return np.stack([_products(np.broadcast_to(query, rows.shape), rows) for query in queries])
+
+
 def best_in_block(query_ids, queries, ids, rows, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The k best candidates of each query: query ids, candidate ids and scores."""
     found = []
     coarse, fine = ((_segments(queries, n), _segments(rows, n)) for n in LEVELS)
     norms = np.linalg.norm(rows.astype(float), axis=1).max(initial=0)
-    for q, query_id in enumerate(query_ids):
-        # Rounding in the bounds stays far below this.
-        slack = 1e-9 * np.linalg.norm(queries[q].astype(float)) * norms + 1e-6
-        bound = coarse[1] @ coarse[0][q] + slack
-        bound[ids == query_id] = -np.inf
-        first = np.argpartition(-bound, min(4 * k, len(bound) - 1))[: 4 * k]
-        first = first[bound[first] > -np.inf]
-        scores = np.sort(_products(np.broadcast_to(queries[q], (len(first), rows.shape[1])), rows[first]))
-        least = scores[-k] if len(scores) >= k else -np.inf
-        live = np.flatnonzero((bound >= least) & (bound > -np.inf))
-        live = live[fine[1][live] @ fine[0][q] + slack >= least]
-        scores = _products(np.broadcast_to(queries[q], (len(live), rows.shape[1])), rows[live])
-        top = np.lexsort((ids[live], -scores.astype(object) if len(scores) and scores.min() == _LONG.min else -scores))[:k]
-        found.append((np.full(len(top), query_id), ids[live][top], scores[top]))
+    # Rounding in the bounds stays far below this.
+    slack = 1e-9 * np.linalg.norm(queries.astype(float), axis=1, keepdims=True) * norms + 1e-6
+    most = [max(abs(float(x.max(initial=0))), abs(float(x.min(initial=0)))) for x in (queries, rows)]
+    if most[0] * most[1] * rows.shape[1] < 2**53:
+        # Doubles hold these whole numbers and their sums exactly.
+        queries, rows = queries.astype(float), rows.astype(float)
+    few = min(4 * k, len(ids))
+    for start in range(0, len(query_ids), GROUP):
+        group = slice(start, start + GROUP)
+        bound = coarse[0][group] @ coarse[1].T + slack[group]
+        bound[query_ids[group, None] == ids] = -np.inf
+        first = np.argpartition(bound, len(ids) - few, axis=1)[:, len(ids) - few :]
+        least = np.full((len(bound), 1), -np.inf)
+        for q, at in enumerate(first):
+            at = at[bound[q, at] > -np.inf]
+            if len(at) >= k:
+                least[q] = np.sort(_scores(queries[start + q][None], rows[at])[0])[-k]
+        live = (bound >= least) & (bound > -np.inf)
+        some = np.flatnonzero(live.any(axis=0))
+        live = live[:, some] & (fine[0][group] @ fine[1][some].T + slack[group] >= least)
+        some, live = some[live.any(axis=0)], live[:, live.any(axis=0)]
+        for query_id, scores, kept in zip(query_ids[group], _scores(queries[group], rows[some]), live):
+            at, scores = some[kept], scores[kept].astype(np.int64)
+            if len(at) > k:
+                best = scores >= np.partition(scores, -k)[-k]
+                at, scores = at[best], scores[best]
+            # ~x falls as x rises, also for the least number, which has no negative.
+            top = np.lexsort((ids[at], ~scores))[:k]
+            found.append((np.full(len(top), query_id), ids[at][top], scores[top]))
     return tuple(map(np.concatenate, zip(*found)))
 
 

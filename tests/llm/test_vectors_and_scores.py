@@ -31,6 +31,28 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     assert nearest_vectors(vectors.limit(0)).count() == 0
 
 
+def test_vectors_are_multiplied_out_for_groups_of_queries(monkeypatch):
+    draw = np.random.default_rng(2)
+    calls = []
+    scores = topk._scores
+    monkeypatch.setattr(topk, "_scores", lambda queries, rows: calls.append(len(queries)) or scores(queries, rows))
+    small = draw.integers(-200, 200, (300, 12))
+    huge = small.copy()
+    huge[5], huge[6] = 2**60, -(2**63)
+    for rows in (small, huge, np.zeros_like(small)):
+        ids = draw.permutation(900)[:300]
+        asked = np.arange(0, 300, 7)
+        found = list(zip(*(x.tolist() for x in topk.best_in_block(ids[asked], rows[asked], ids, rows, 5))))
+        want = []
+        for q in asked:
+            exact = [sum(x * y for x, y in zip(rows[q].tolist(), row)) for row in rows.tolist()]
+            exact = [min(max(x, -(2**63)), 2**63 - 1) for x in exact]
+            best = sorted((-x, i) for x, i in zip(exact, ids.tolist()) if i != ids[q])[:5]
+            want += [(ids[q], i, -x) for x, i in best]
+        assert found == want
+    assert max(calls) == topk.GROUP
+
+
 def test_fingerprints_follow_the_next_document(spark, odd_texts):
     rows = [(3 * n, t, "x") for n, t in enumerate(odd_texts)] + [(None, "no id", "x"), (None, "no id", "x"), (6, "second of its id", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, part string").repartition(5)
